@@ -98,7 +98,7 @@ def capacity_factors(keys: DataFrame, long: DataFrame) -> DataFrame:
 
 def scale_profiles(week: DataFrame, zones: DataFrame, long: DataFrame) -> DataFrame:
     """Typical weeks scaled so each averages to the year's capacity factor."""
-    s = zone_series(week, zones)
+    s = zone_series(week.drop("year"), zones)
     s = s.withColumn("_mean", F.avg("shape").over(Window.partitionBy("shape_name", "plant_type")))
     s = s.where(F.col("_mean") != 0)
     cf = capacity_factors(s, long)

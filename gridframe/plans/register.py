@@ -120,7 +120,7 @@ def _decide(register: DataFrame, upd: DataFrame, new: DataFrame, decisions: Data
     same = nkey_new.groupBy("batch_id", "_nkey").count().where("count > 1").select("batch_id").distinct() \
         .withColumn("_same", F.lit(True))
     new_ok = decisions.select("batch_id").join(hits, "batch_id", "left").join(same, "batch_id", "left").select(
-        "batch_id", ~(F.coalesce("_hit", F.lit(False)) | F.coalesce("_same", F.lit(False))).alias("new_ok"))
+        "batch_id", (~(F.coalesce("_hit", F.lit(False)) | F.coalesce("_same", F.lit(False)))).alias("new_ok"))
     out = decisions.select("batch_id").join(upd_ok, "batch_id", "left").join(new_ok, "batch_id").select(
         "batch_id", F.coalesce("upd_ok", F.lit(True)).alias("upd_ok"), "new_ok")
     return out, guess_upd, numbered

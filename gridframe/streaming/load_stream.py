@@ -30,10 +30,13 @@ CHANNEL_HOUR_COLUMNS = ["channel_id", "ts", "loaded_at", "reading_id", "demand_m
 OUTPUT_COLUMNS = ["zone", "zone_id", "ts", "demand_mw", "channels"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def _exists(spark: SparkSession, path: str, committed: bool = True) -> bool:
+    """Whether ``path`` holds a table.  A plain write leaves ``_SUCCESS`` on
+    commit; a dynamic partition overwrite does not (its marker goes to a
+    staging folder), so partitioned tables are tested by their folder."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path
+    fs = jpath(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath(path + "/_SUCCESS" if committed else path))
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: D
             "year": F.year("ts").cast("int"), "month": F.month("ts").cast("int"),
         }).select(*CHANNEL_HOUR_COLUMNS)
         months = marked.select("year", "month").distinct()
-        if _exists(spark, hours_path):
+        if _exists(spark, hours_path, committed=False):
             old = spark.read.parquet(hours_path).join(F.broadcast(months), ["year", "month"], "left_semi")
             merged = old.select(*CHANNEL_HOUR_COLUMNS).unionByName(marked)
         else:
