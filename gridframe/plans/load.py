@@ -356,3 +356,131 @@ def annual_peak_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_forecast_job(spark, data_dir)
+
+
+# ------------------------------------------------------------- reference SQL
+# Independent DuckDB statements of what the load jobs return, over views named
+# as the input tables.  The tests compare each job with its statement.
+
+_KEY = "lower(trim(replace({c}, chr(160), ' ')))"
+
+_HOURLY_CTE = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY channel_id, ts
+                               ORDER BY loaded_at DESC, reading_id DESC) AS rn
+  FROM load_readings),
+usable AS (
+  SELECT z.zone, z.zone_id, k.ts, k.demand_mw
+  FROM ranked k JOIN grid_zones z ON {_KEY.format(c='k.area')} = {_KEY.format(c='z.zone')}
+  WHERE k.rn = 1 AND k.demand_mw IS NOT NULL),
+hourly AS (
+  SELECT zone, zone_id, ts, sum(demand_mw) AS demand_mw, count(*)::INT AS channels,
+         year(ts)::INT AS year, month(ts)::INT AS month, day(ts)::INT AS day,
+         hour(ts)::INT AS hour_of_day, isodow(ts)::INT AS day_of_week,
+         ((dayofyear(ts) - 1) * 24 + hour(ts) + 1)::INT AS hour_of_year
+  FROM usable GROUP BY zone, zone_id, ts),
+monthly AS (
+  SELECT zone, zone_id, year, month, avg(demand_mw) AS mean_mw, max(demand_mw) AS peak_mw,
+         count(*)::INT AS hours
+  FROM hourly GROUP BY zone, zone_id, year, month)
+"""
+
+HOURLY_LOAD_SQL = _HOURLY_CTE + """
+SELECT zone, zone_id, ts, demand_mw, channels, year, month, day, hour_of_day, day_of_week,
+       hour_of_year FROM hourly
+"""
+
+DEMAND_MONTHLY_PEAK_SQL = _HOURLY_CTE + "SELECT * FROM monthly"
+
+DEMAND_MONTHLY_SQL = _HOURLY_CTE + """,
+yearly AS (SELECT zone, year, avg(mean_mw) AS m, max(peak_mw) AS peak FROM monthly GROUP BY zone, year)
+SELECT m.zone, m.year, m.month, CASE WHEN y.m <> 0 THEN m.mean_mw / y.m END AS value
+FROM monthly m JOIN yearly y USING (zone, year)
+UNION ALL SELECT zone, year, 13, m FROM yearly
+UNION ALL SELECT zone, year, 14, peak FROM yearly
+"""
+
+DEMAND_HOURLY_SHAPE_SQL = _HOURLY_CTE + """,
+base AS (SELECT * FROM hourly WHERE year = 2023),
+peaks AS (SELECT zone, max(demand_mw) AS zmax FROM base GROUP BY zone),
+grid AS (SELECT zone, zmax, h::INT AS hour_of_year,
+                (CASE WHEN h > 8760 THEN h - 8760 ELSE h END)::INT AS src
+         FROM peaks, range(1, 8760 + 192 + 1) t(h))
+SELECT g.zone, g.hour_of_year, coalesce(b.demand_mw / g.zmax, 0.0) AS value
+FROM grid g LEFT JOIN base b ON b.zone = g.zone AND b.hour_of_year = g.src
+"""
+
+_REFERENCE_CTE = _HOURLY_CTE + """,
+latest AS (SELECT zone, max(year) AS year FROM hourly GROUP BY zone),
+rows AS (SELECT h.* FROM hourly h JOIN latest USING (zone, year)),
+peak AS (SELECT zone, max(demand_mw) AS mx FROM rows GROUP BY zone),
+ref AS (
+  SELECT r.zone, r.year, r.ts, r.hour_of_year, r.demand_mw,
+         CASE WHEN p.mx > 0 THEN r.demand_mw / p.mx END AS shape
+  FROM rows r JOIN peak p USING (zone))
+"""
+
+REFERENCE_LOAD_SQL = _REFERENCE_CTE + "SELECT * FROM ref"
+
+_FORECAST_CTE = _REFERENCE_CTE + f""",
+complete AS (
+  SELECT zone, min(year) AS shape_year, count(*) AS r_len FROM ref GROUP BY zone
+  HAVING count(*) = (CASE WHEN (min(year) % 4 = 0 AND min(year) % 100 <> 0) OR min(year) % 400 = 0
+                     THEN 8784 ELSE 8760 END)),
+shape AS (SELECT ref.zone, ref.hour_of_year - 1 AS idx, ref.demand_mw AS d, c.r_len,
+                 isodow(make_date(c.shape_year, 1, 1)) AS r_dow
+          FROM ref JOIN complete c USING (zone)),
+outlook AS (
+  SELECT o.*, z.zone FROM demand_outlook o
+  JOIN grid_zones z ON {_KEY.format(c='o.area')} = {_KEY.format(c='z.zone')}
+  WHERE {_KEY.format(c='o.sector')} = 'total'),
+newest AS (SELECT * FROM outlook WHERE update_cycle = (SELECT max(update_cycle) FROM outlook x WHERE x.zone = outlook.zone)),
+long AS (
+  SELECT zone, {_KEY.format(c='metric')} AS metric, CAST(substr(name, 2) AS INT) AS year, value
+  FROM (UNPIVOT newest ON COLUMNS('^y[0-9]{{4}}$') INTO NAME name VALUE value)),
+targets AS (
+  SELECT zone, year, avg(value) FILTER (WHERE metric = 'energy') AS gwh,
+         avg(value) FILTER (WHERE metric = 'loadfactor') AS lf
+  FROM long GROUP BY zone, year
+  HAVING gwh IS NOT NULL AND lf IS NOT NULL AND lf > 0 AND year >= 2000),
+tgt AS (
+  SELECT t.*, s.r_len, s.r_dow,
+         (CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 8784 ELSE 8760 END) AS n,
+         isodow(make_date(year, 1, 1)) AS w
+  FROM targets t JOIN (SELECT DISTINCT zone, r_len, r_dow FROM shape) s USING (zone)),
+"""
+
+_HOURS = "hours AS (SELECT tgt.*, h, {src} AS src FROM tgt, range(0, 8784) t(h) WHERE h < n)\n"
+
+_CURVE_BODY = """,
+picked AS (SELECT hours.*, s.d FROM hours JOIN shape s ON s.zone = hours.zone AND s.idx = hours.src),
+stats AS (SELECT zone, year, max(d) AS dmax, avg(d) AS dmean FROM picked GROUP BY zone, year),
+curve AS (
+  SELECT p.zone, p.year::INT AS year, (p.h + 1)::INT AS hour_of_year, p.h,
+         (p.gwh / 8.76 / p.lf) - ((p.gwh / 8.76 / p.lf) - p.gwh * 1000.0 / p.n)
+           * (s.dmax - p.d) / (s.dmax - s.dmean) AS demand_mw
+  FROM picked p JOIN stats s USING (zone, year) WHERE s.dmax <> s.dmean)
+"""
+
+LOAD_CURVE_FACTOR_SQL = _FORECAST_CTE + _HOURS.format(src="h % r_len") + _CURVE_BODY + """
+SELECT zone, year, hour_of_year, demand_mw FROM curve
+"""
+
+_ALIGNED_SRC = """(CASE WHEN (w - 1) * 24 + h < (r_dow - 1) * 24
+        THEN 168 - (r_dow - 1) * 24 + (w - 1) * 24 + h
+      WHEN (w - 1) * 24 + h < (r_dow - 1) * 24 + r_len
+        THEN (w - 1) * 24 + h - (r_dow - 1) * 24
+      ELSE (w - 1) * 24 + h - (r_dow - 1) * 24 - 168 END)"""
+
+LOAD_FORECAST_SQL = _FORECAST_CTE + _HOURS.format(src=_ALIGNED_SRC) + _CURVE_BODY + """
+SELECT zone, year, hour_of_year,
+       month(make_timestamp(year, 1, 1, 0, 0, 0) + h * INTERVAL 1 HOUR)::INT AS month,
+       day(make_timestamp(year, 1, 1, 0, 0, 0) + h * INTERVAL 1 HOUR)::INT AS day,
+       hour(make_timestamp(year, 1, 1, 0, 0, 0) + h * INTERVAL 1 HOUR)::INT AS hour_of_day,
+       demand_mw
+FROM curve
+"""
+
+ANNUAL_PEAK_SQL = _FORECAST_CTE + _HOURS.format(src=_ALIGNED_SRC) + _CURVE_BODY + """
+SELECT zone, year, max(demand_mw) AS peak_mw FROM curve GROUP BY zone, year
+"""
