@@ -111,3 +111,64 @@ def assign_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridframe.plans.plants import existing_plants_job
 
     return assign_attributes(existing_plants_job(spark, data_dir), ingest_assumptions_job(spark, data_dir))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what the assumption jobs return, over views named as the
+# input tables.  ``rid`` only identifies a sheet row while carrying forward.
+
+from gridframe.plans.sqltext import blank_null, clean, key  # noqa: E402
+
+ASSUMPTIONS_CTE = f"""
+WITH src AS (SELECT *, row_number() OVER () AS rid FROM assumption_sheets),
+lab AS (
+  SELECT rid, replace({clean('level')}, ' ', '') AS level, {clean('level_name')} AS level_name,
+         {blank_null('plant_type')} AS plant_type,
+         coalesce({blank_null('plant_tech')}, {blank_null('plant_type')}) AS plant_tech,
+         CASE WHEN {blank_null('pollutant')} IS NOT NULL
+              THEN {clean('sheet')} || '_' || {blank_null('pollutant')} ELSE {clean('sheet')} END AS attribute,
+         COLUMNS('^y[0-9]{{4}}$')
+  FROM src),
+wide AS (
+  SELECT *, CASE WHEN plant_type IS NULL THEN NULL WHEN plant_type = plant_tech THEN plant_type
+                 ELSE plant_type || '-' || plant_tech END AS type_key
+  FROM lab),
+filled AS (
+  SELECT rid, level, level_name, plant_type, plant_tech, type_key, attribute,
+         CAST(substr(name, 2) AS INT) AS year,
+         last_value(value IGNORE NULLS) OVER (
+           PARTITION BY rid ORDER BY CAST(substr(name, 2) AS INT)
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+  FROM wide UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS('^y[0-9]{{4}}$')))),
+assumptions AS (SELECT * FROM filled WHERE value IS NOT NULL)
+"""
+
+DUPLICATE_ASSUMPTIONS_SQL = ASSUMPTIONS_CTE + """
+SELECT attribute, level, lower(level_name) AS level_name, type_key, year,
+       count(*) AS rows, count(DISTINCT value) AS distinct_values
+FROM assumptions GROUP BY attribute, level, lower(level_name), type_key, year
+HAVING count(*) > 1
+"""
+
+
+def resolve_sql(rows: str, attributes: dict[str, str], levels: list[tuple[str, str]], match: str) -> str:
+    """SQL resolving ``attributes`` for each row of the CTE ``rows`` (keyed by
+    ``rid``): the narrowest of ``levels`` (level, expression on ``r`` giving
+    its name) with a value, the mean where a level holds several rows.
+    ``match`` adds the rule keys (type_key, year) to the join."""
+    ranks = " ".join(f"WHEN '{lv}' THEN {i}" for i, (lv, _) in enumerate(levels))
+    conds = " OR ".join(
+        f"(g.level = '{lv}' AND g.lk = {key(expr)})" if expr else f"g.level = '{lv}'"
+        for lv, expr in levels)
+    names = ", ".join(f"'{a}'" for a in attributes)
+    return f""",
+rules AS (
+  SELECT level, CASE WHEN level = 'All' THEN '*' ELSE {key('level_name')} END AS lk,
+         type_key, year, attribute, avg(value) AS v
+  FROM assumptions WHERE attribute IN ({names})
+  GROUP BY level, CASE WHEN level = 'All' THEN '*' ELSE {key('level_name')} END, type_key, year, attribute),
+cand AS (
+  SELECT r.rid, g.attribute, g.v, CASE g.level {ranks} END AS rnk
+  FROM {rows} r JOIN rules g ON {match} AND ({conds})),
+best AS (SELECT rid, attribute, arg_min(v, rnk) AS v FROM cand GROUP BY rid, attribute)
+"""

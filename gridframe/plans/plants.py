@@ -225,3 +225,122 @@ EXISTING_COLUMNS = [
 def existing_plants_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing fleet in its published columns."""
     return existing_plants_job(spark, data_dir).select(*EXISTING_COLUMNS)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what the plant jobs return, over views named as the
+# input tables.
+
+from gridframe.plans.assumptions import ASSUMPTIONS_CTE, resolve_sql  # noqa: E402
+from gridframe.plans.sqltext import clean, key  # noqa: E402
+
+_EXISTING = f"""
+existing AS (
+  SELECT p.plant_id, p.name,
+         CASE WHEN coalesce(p.plant_tech, p.plant_type) IN ('CC', 'CHP_Gas', 'STCoal', 'CHP_Coal')
+              THEN p.plant_type || '-' || coalesce(p.plant_tech, p.plant_type) ELSE p.plant_type END AS type_key,
+         p.plant_type, coalesce(p.plant_tech, p.plant_type) AS plant_tech, p.fuel, p.second_fuel,
+         z.zone, z.zone_id, p.market, p.country,
+         CASE WHEN p.start_date IS NOT NULL THEN greatest(year(p.start_date), 2000) END::INT AS start_year,
+         year(p.end_date)::INT AS end_year, p.available_mw, p.heat_rate,
+         year(p.start_date)::INT AS raw_start
+  FROM plant_register p JOIN grid_zones z ON {key('p.zone')} = {key('z.zone')}
+  WHERE p.status IS NOT NULL AND {key('p.status')} NOT IN ('frozen', 'temp shut down', 'cancelled'))
+"""
+
+EXISTING_PLANTS_SQL = "WITH" + _EXISTING + """
+SELECT plant_id, name, type_key, plant_type, plant_tech, fuel, second_fuel, zone, zone_id, market,
+       country, start_year, end_year, available_mw, heat_rate FROM existing
+"""
+
+_COHORTS = """,
+units AS (
+  SELECT *, CASE WHEN raw_start <= 2020 THEN 0 ELSE ceil((raw_start - 2020) / 1)::INT END AS block
+  FROM existing WHERE raw_start IS NOT NULL AND end_year IS NOT NULL AND raw_start <= 2060),
+bounded AS (
+  SELECT *, min(raw_start) OVER g AS c_start, max(end_year) OVER g AS c_end FROM units
+  WINDOW g AS (PARTITION BY type_key, plant_tech, fuel, zone, market, zone_id, plant_type, block)),
+cap AS (
+  SELECT type_key, plant_tech, fuel, zone, market, zone_id, plant_type, block, c_start, c_end,
+         y AS year, sum(coalesce(available_mw, 0)) AS capacity_mw
+  FROM bounded, generate_series(raw_start, end_year) t(y)
+  GROUP BY type_key, plant_tech, fuel, zone, market, zone_id, plant_type, block, c_start, c_end, y),
+kept AS (
+  SELECT *, greatest(c_start, 2000)::INT AS start_year,
+         'Existing_' || zone || '_' || fuel || '_' || type_key || '_' || greatest(c_start, 2000) AS name
+  FROM cap
+  WHERE year BETWEEN 2000 AND 2060
+    AND (capacity_mw <> 0 OR plant_type IN ('BA', 'BA_PV', 'BA_OW', 'BA_WT', 'Hydro_PS'))),
+ends AS (SELECT name, max(c_end)::INT AS end_year FROM kept GROUP BY name),
+cohorts AS (
+  SELECT k.name, k.zone, k.fuel, k.type_key, k.start_year, e.end_year, k.year::INT AS year,
+         max(k.capacity_mw) AS capacity_mw
+  FROM kept k JOIN ends e USING (name)
+  GROUP BY k.name, k.zone, k.fuel, k.type_key, k.start_year, e.end_year, k.year),
+typed AS (SELECT DISTINCT name, zone, fuel, type_key, plant_type FROM kept)
+"""
+
+AGGREGATE_VINTAGES_SQL = "WITH" + _EXISTING + _COHORTS + "SELECT * FROM cohorts"
+
+COHORT_STORAGE_SQL = "WITH" + _EXISTING + _COHORTS + """
+SELECT name, year, capacity_mw * CASE WHEN type_key = 'Hydro_PS' THEN 24 ELSE 4 END AS storage_mwh,
+       'yr_StorageMax_' || name AS series
+FROM cohorts WHERE type_key LIKE 'BA%' OR type_key = 'Hydro_PS'
+"""
+
+NEGATIVE_CAPACITY_SQL = "WITH" + _EXISTING + _COHORTS + """
+SELECT name, year, capacity_mw FROM cohorts WHERE capacity_mw < 0
+"""
+
+RESOURCE_GROUPS_SQL = "WITH" + _EXISTING + _COHORTS + """,
+classed AS (
+  SELECT zone, CASE WHEN plant_type = 'PV_D' THEN 'Sun_Dist'
+                    WHEN plant_type IN ('Wind_Onshore', 'WT_BA') THEN 'Wind_Onshore'
+                    WHEN plant_type IN ('Wind_Offshore', 'OW_BA') THEN 'Wind_Offshore'
+                    ELSE fuel END AS fuel_class
+  FROM typed)
+SELECT fuel_class || '_' || zone AS group_name, min(fuel_class) AS fuel_class, min(zone) AS zone, 0 AS report
+FROM classed GROUP BY fuel_class || '_' || zone
+"""
+
+STORAGE_DURATION_SERIES_SQL = ASSUMPTIONS_CTE + "," + _EXISTING + _COHORTS + """,
+batteries AS (
+  SELECT row_number() OVER () AS rid, c.*, z.country
+  FROM cohorts c LEFT JOIN grid_zones z ON z.zone = c.zone WHERE c.type_key LIKE 'BA%')
+""" + resolve_sql(
+    "batteries", {"StorageDuration": "duration_h"}, [("Country", "r.country"), ("All", "")],
+    "g.type_key = r.type_key AND g.year = r.year",
+) + """
+SELECT b.name, b.year, s.v AS duration_h, b.capacity_mw * s.v AS storage_mwh,
+       'yr_StorageMax_' || b.name AS series
+FROM batteries b JOIN best s USING (rid)
+"""
+
+ASSIGN_ATTRIBUTES_SQL = ASSUMPTIONS_CTE + "," + _EXISTING + """,
+plants AS (SELECT plant_id AS rid, * FROM existing)
+""" + resolve_sql(
+    "plants", {"PlantLife": "life", "VOM": "vom", "HeatRate": "heat_rate_assumed",
+               "CapacityFactor": "capacity_factor"},
+    [("Plant", "r.name"), ("ModelZone", "r.zone"), ("ModelMarket", "r.market"),
+     ("Country", "r.country"), ("All", "")],
+    "g.type_key = r.type_key AND g.year = r.start_year",
+) + """
+SELECT p.plant_id,
+       max(b.v) FILTER (WHERE b.attribute = 'PlantLife') AS life,
+       max(b.v) FILTER (WHERE b.attribute = 'VOM') AS vom,
+       max(b.v) FILTER (WHERE b.attribute = 'HeatRate') AS heat_rate_assumed,
+       max(b.v) FILTER (WHERE b.attribute = 'CapacityFactor') AS capacity_factor
+FROM plants p LEFT JOIN best b USING (rid) GROUP BY p.plant_id
+"""
+
+CAPACITY_OUTLOOK_SQL = f"""
+WITH p AS (
+  SELECT {clean('zone')} AS zone, plant_type, start_date, end_date, coalesce(available_mw, 0) AS mw
+  FROM plant_register
+  WHERE (status IS NULL OR {key('status')} <> 'cancelled')
+    AND start_date IS NOT NULL AND end_date IS NOT NULL)
+SELECT zone, y::INT AS year, plant_type, sum(mw) AS capacity_mw, count(*) AS plants
+FROM p, generate_series(year(start_date), year(end_date)) t(y)
+WHERE start_date <= make_date(y, 1, 1) AND make_date(y, 1, 1) <= end_date
+GROUP BY zone, y, plant_type
+"""
