@@ -189,3 +189,106 @@ def hourly_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_pointers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_pointers(scale_profiles_job(spark, data_dir))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what the profile jobs return, over views named as the
+# input tables.
+
+from gridframe.plans.assumptions import ASSUMPTIONS_CTE, resolve_sql  # noqa: E402
+from gridframe.plans.sqltext import hours_in_year as sql_hours_in_year, key  # noqa: E402
+
+_PROFILES = """
+profiles AS (
+  SELECT shape_name, level, level_name, shape_type, ts, shape, year(ts)::INT AS year,
+         month(ts)::INT AS month, day(ts)::INT AS day, hour(ts)::INT AS hour_of_day,
+         isodow(ts)::INT AS day_of_week, dayname(ts) AS day_name,
+         row_number() OVER (PARTITION BY shape_name ORDER BY ts) AS hour_number
+  FROM renewable_shapes),
+newest AS (SELECT * FROM profiles QUALIFY year = max(year) OVER (PARTITION BY shape_name)),
+week AS (
+  SELECT shape_name, shape_type, level, level_name, year, month, day_of_week, hour_of_day,
+         ((day_of_week - 1) * 24 + hour_of_day + 1)::INT AS hour_of_week, avg(shape) AS shape
+  FROM newest WHERE shape IS NOT NULL
+  GROUP BY shape_name, shape_type, level, level_name, year, month, day_of_week, hour_of_day),
+plant_types AS (
+  SELECT * FROM (VALUES ('Sun', 'PV'), ('Sun', 'PV_BA'), ('Sun_Dist', 'PV_D'),
+                        ('Wind_Onshore', 'Wind_Onshore'), ('Wind_Offshore', 'Wind_Offshore')) v(shape_type, plant_type))
+"""
+
+INGEST_PROFILES_SQL = "WITH" + _PROFILES + """
+SELECT shape_name, level, level_name, shape_type, ts, shape, year, month, day, hour_of_day,
+       day_of_week, day_name, hour_number FROM profiles
+"""
+
+PROFILE_GAPS_SQL = f"""
+SELECT shape_name, year(ts)::INT AS year, count(DISTINCT ts) AS hours_present,
+       {sql_hours_in_year('year(ts)')}::INT AS hours_expected,
+       {sql_hours_in_year('year(ts)')} - count(DISTINCT ts) AS missing,
+       count(*) FILTER (WHERE shape IS NULL) AS blank,
+       count(*) FILTER (WHERE shape < 0 OR shape > 1) AS out_of_range
+FROM renewable_shapes GROUP BY shape_name, year(ts)
+"""
+
+TYPICAL_WEEK_SQL = "WITH" + _PROFILES + "SELECT * FROM week"
+
+_SCALED = ASSUMPTIONS_CTE + "," + _PROFILES + f""",
+zs AS (
+  SELECT w.*, z.zone, z.country, pt.plant_type, avg(w.shape) OVER (PARTITION BY w.shape_name) AS m
+  FROM week w JOIN grid_zones z ON {key('w.level_name')} = {key('z.zone')}
+  JOIN plant_types pt ON pt.shape_type = w.shape_type
+  WHERE replace(w.level, ' ', '') = 'ModelZone'),
+keys AS (
+  SELECT row_number() OVER () AS rid, k.*, y AS year, k.plant_type AS type_key
+  FROM (SELECT DISTINCT zone, country, plant_type FROM zs) k, generate_series(2011, 2060) t(y))
+""" + resolve_sql(
+    "keys", {"CapacityFactor": "cf"}, [("ModelZone", "r.zone"), ("Country", "r.country"), ("All", "")],
+    "g.type_key = r.type_key AND g.year = r.year",
+) + """,
+cf AS (SELECT k.zone, k.country, k.plant_type, k.year, b.v AS cf FROM keys k JOIN best b USING (rid)),
+scaled AS (
+  SELECT zs.zone, zs.plant_type, cf.year::INT AS year, zs.month, zs.hour_of_week,
+         zs.shape / zs.m * cf.cf AS scaled
+  FROM zs JOIN cf USING (zone, country, plant_type) WHERE zs.m <> 0),
+series AS (
+  SELECT DISTINCT zone, plant_type, year, month,
+         year || '_' || zone || '_' || plant_type || '_' || strftime(make_date(2000, month, 1), '%b') AS series_id
+  FROM scaled)
+"""
+
+SCALE_PROFILES_SQL = _SCALED + "SELECT * FROM scaled"
+
+WEEKLY_SERIES_SQL = _SCALED + """
+SELECT s.series_id, h::INT AS hour_of_week, greatest(0.0, 100 * (1 - coalesce(v.scaled, 0))) AS value
+FROM series s CROSS JOIN range(1, 169) t(h)
+LEFT JOIN scaled v ON v.zone = s.zone AND v.plant_type = s.plant_type AND v.year = s.year
+  AND v.month = s.month AND v.hour_of_week = h
+"""
+
+MONTHLY_POINTERS_SQL = _SCALED + """
+SELECT zone || '_' || plant_type AS shape_key, year,
+""" + ",\n".join(
+    f"       max('wk_' || series_id) FILTER (WHERE month = {m}) AS m{m}" for m in range(1, 13)
+) + """
+FROM series GROUP BY zone || '_' || plant_type, year
+"""
+
+HOURLY_SERIES_SQL = ASSUMPTIONS_CTE + "," + _PROFILES + f""",
+hz AS (
+  SELECT n.*, z.zone, z.country, pt.plant_type, avg(n.shape) OVER (PARTITION BY n.shape_name) AS m
+  FROM newest n JOIN grid_zones z ON {key('n.level_name')} = {key('z.zone')}
+  JOIN plant_types pt ON pt.shape_type = n.shape_type
+  WHERE replace(n.level, ' ', '') = 'ModelZone'),
+keys AS (
+  SELECT row_number() OVER () AS rid, k.*, y AS year, k.plant_type AS type_key
+  FROM (SELECT DISTINCT zone, country, plant_type FROM hz) k, generate_series(2011, 2060) t(y))
+""" + resolve_sql(
+    "keys", {"CapacityFactor": "cf"}, [("ModelZone", "r.zone"), ("Country", "r.country"), ("All", "")],
+    "g.type_key = r.type_key AND g.year = r.year",
+) + """,
+cf AS (SELECT k.zone, k.country, k.plant_type, k.year, b.v AS cf FROM keys k JOIN best b USING (rid))
+SELECT cf.year || '_' || hz.zone || '_' || hz.plant_type || '_' || strftime(make_date(2000, hz.month, 1), '%b')
+         AS series_id,
+       hz.day, hz.hour_of_day, 100 * (1 - hz.shape / hz.m * cf.cf) AS value
+FROM hz JOIN cf USING (zone, country, plant_type) WHERE hz.m <> 0
+"""

@@ -91,8 +91,8 @@ def export_reports(
         target = f"{out_dir}/{name}"
         sinks.export_csv(df, target)
         back = spark.read.option("header", True).csv(target)
-        written.append(back.select(F.lit(name).alias("table_name")).groupBy("table_name").count()
-                       .select("table_name", F.col("count").alias("rows")))
+        written.append(back.agg(F.count(F.lit(1)).alias("rows"))
+                       .select(F.lit(name).alias("table_name"), "rows"))
     if not written:
         return spark.createDataFrame([], "table_name string, rows bigint")
     out = written[0]
@@ -119,3 +119,57 @@ def fuel_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_reports(spark, data_dir, session.run_dir(spark, "export_reports"))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what the report jobs return, over views named as the
+# result tables.
+
+_REDUCED = """
+WITH reduced AS (
+  SELECT run_id, name, condition, report_year, report_month, report_hour, max(price) AS price
+  FROM zone_prices GROUP BY run_id, name, condition, report_year, report_month, report_hour)
+"""
+
+ZONE_PRICE_MATRIX_SQL = _REDUCED + """
+SELECT run_id, report_year, report_month, report_hour, name AS zone, price
+FROM reduced WHERE condition = 'Average'
+"""
+
+ZONE_PRICE_SUMMARY_SQL = _REDUCED + """
+SELECT run_id, name AS zone, report_year, report_month,
+       avg(price) FILTER (WHERE condition = 'Average') AS avg_price,
+       avg(price) FILTER (WHERE condition = 'Peak') AS peak_price,
+       max(price) FILTER (WHERE condition = 'Average') AS max_price,
+       count(*) FILTER (WHERE condition = 'Average' AND price < 0) AS negative_hours
+FROM reduced GROUP BY run_id, name, report_year, report_month
+"""
+
+GROUP_REPORT_SQL = """
+WITH parts AS (
+  SELECT *, length(name) - length(replace(name, '_', '')) AS n, strpos(name, '_') AS p1
+  FROM group_output),
+split AS (
+  SELECT *, p1 + strpos(substr(name, p1 + 1), '_') AS p2 FROM parts)
+SELECT run_id, time_period, report_year, report_month,
+       CASE WHEN n >= 2 THEN substr(name, 1, p2 - 1) WHEN n = 1 THEN substr(name, 1, p1 - 1) ELSE name END
+         AS technology,
+       CASE WHEN n >= 2 THEN substr(name, p2 + 1) WHEN n = 1 THEN substr(name, p1 + 1) END AS zone,
+       sum(capacity_mw) AS capacity_mw, coalesce(sum(output_mwh), 0) AS output_mwh,
+       count(DISTINCT name) AS groups
+FROM split GROUP BY ALL
+"""
+
+FUEL_REPORT_SQL = """
+SELECT run_id, time_period, report_year, report_month, zone,
+       CASE WHEN primary_fuel = 'Sun_Dist' OR strpos(primary_fuel, '_') = 0 THEN primary_fuel
+            ELSE substr(primary_fuel, strpos(primary_fuel, '_') + 1) END AS base_fuel,
+       coalesce(sum(output_mwh), 0) AS generation_mwh, count(*) AS rows
+FROM group_output GROUP BY ALL
+"""
+
+EXPORT_REPORTS_SQL = """
+SELECT 'zone_prices' AS table_name, count(*) AS rows FROM zone_prices WHERE report_year IN (2030, 2040)
+UNION ALL
+SELECT 'group_output', count(*) FROM group_output WHERE report_year IN (2030, 2040)
+"""
