@@ -115,12 +115,13 @@ def assign_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- reference SQL
 # DuckDB statements of what the assumption jobs return, over views named as the
-# input tables.  ``rid`` only identifies a sheet row while carrying forward.
+# input tables.  ``rid`` is a sheet row's position; the sheet is small and read in
+# one piece, so scan order is file order.
 
 from gridframe.plans.sqltext import blank_null, clean, key  # noqa: E402
 
 ASSUMPTIONS_CTE = f"""
-WITH src AS (SELECT *, row_number() OVER () AS rid FROM assumption_sheets),
+WITH src AS (SELECT *, row_number() OVER () - 1 AS rid FROM assumption_sheets),
 lab AS (
   SELECT rid, replace({clean('level')}, ' ', '') AS level, {clean('level_name')} AS level_name,
          {blank_null('plant_type')} AS plant_type,
@@ -143,6 +144,11 @@ filled AS (
 assumptions AS (SELECT * FROM filled WHERE value IS NOT NULL)
 """
 
+INGEST_ASSUMPTIONS_SQL = ASSUMPTIONS_CTE + """
+SELECT rid AS row_no, level, level_name, plant_type, plant_tech, type_key, attribute, year, value
+FROM assumptions
+"""
+
 DUPLICATE_ASSUMPTIONS_SQL = ASSUMPTIONS_CTE + """
 SELECT attribute, level, lower(level_name) AS level_name, type_key, year,
        count(*) AS rows, count(DISTINCT value) AS distinct_values

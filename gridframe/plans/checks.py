@@ -107,3 +107,26 @@ def load_quality_report(readings: DataFrame, zones: DataFrame) -> DataFrame:
 def load_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_quality_report(read_table(spark, data_dir, "load_readings"), read_table(spark, data_dir, "grid_zones"))
 
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statement of the metered-load quality report.
+
+from gridframe.plans.sqltext import clean, key  # noqa: E402
+
+LOAD_QUALITY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT l.*, year(l.ts)::INT AS year, z.zk IS NOT NULL AS matched
+  FROM load_readings l LEFT JOIN (SELECT DISTINCT {key('zone')} AS zk FROM grid_zones) z
+    ON {key('l.area')} = z.zk)
+SELECT channel_id, year,
+       max({{'l': loaded_at, 'r': reading_id, 'a': {clean('area')}}}) FILTER (WHERE area IS NOT NULL).a AS area,
+       count(*) AS rows, count(*) - count(DISTINCT reading_id) AS repeated,
+       count(DISTINCT reading_id) - count(DISTINCT ts) AS revised,
+       count(*) FILTER (WHERE demand_mw IS NULL) AS null_values,
+       count(*) FILTER (WHERE demand_mw < 0) AS negative_values,
+       count(DISTINCT ts) AS hours,
+       CAST((epoch(max(ts)) - epoch(min(ts))) / 3600 AS BIGINT) + 1 - count(DISTINCT ts) AS missing_hours,
+       count(*) FILTER (WHERE NOT matched) AS unmatched
+FROM r GROUP BY channel_id, year
+"""

@@ -266,3 +266,91 @@ def register_search_job(spark: SparkSession, data_dir: str, keyword: str = "kest
 
 def register_page_job(spark: SparkSession, data_dir: str, page: int = 3, size: int = 50) -> DataFrame:
     return register_page(read_table(spark, data_dir, "plant_register"), page, size)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of the register jobs with their default parameters.
+
+from gridframe.plans.sqltext import key  # noqa: E402
+
+EDIT_BATCH_CHECKS_SQL = f"""
+WITH e AS (SELECT *, {key('action')} AS act FROM register_edits),
+upd_stats AS (
+  SELECT batch_id,
+         count(plant_id) - count(DISTINCT plant_id) AS repeated_ids,
+         count(*) FILTER (WHERE plant_id IS NOT NULL
+                          AND plant_id NOT IN (SELECT plant_id FROM plant_register)) AS unknown_ids
+  FROM e WHERE act = 'update' GROUP BY batch_id),
+new AS (
+  SELECT batch_id, {key('name')} AS nk,
+         count(*) OVER (PARTITION BY batch_id, {key('name')}) AS same
+  FROM e WHERE act = 'new'),
+new_stats AS (
+  SELECT batch_id,
+         count(*) FILTER (WHERE nk IN (SELECT {key('name')} FROM plant_register) OR same > 1) AS name_clashes
+  FROM new GROUP BY batch_id),
+base AS (
+  SELECT batch_id, count(*) FILTER (WHERE act = 'update') AS updates,
+         count(*) FILTER (WHERE act = 'update' AND plant_id IS NULL) AS null_ids,
+         count(*) FILTER (WHERE act = 'new') AS news,
+         count(*) FILTER (WHERE act IS NULL OR act NOT IN ('update', 'new')) AS ignored
+  FROM e GROUP BY batch_id)
+SELECT b.batch_id, b.updates, coalesce(u.repeated_ids, 0) AS repeated_ids, b.null_ids,
+       coalesce(u.unknown_ids, 0) AS unknown_ids,
+       coalesce(u.repeated_ids, 0) = 0 AND b.null_ids = 0 AND coalesce(u.unknown_ids, 0) = 0 AS updates_pass,
+       b.news, coalesce(n.name_clashes, 0) AS name_clashes, coalesce(n.name_clashes, 0) = 0 AS news_pass,
+       b.ignored
+FROM base b LEFT JOIN upd_stats u USING (batch_id) LEFT JOIN new_stats n USING (batch_id)
+"""
+
+MERGE_UPDATE_REGISTER_SQL = f"""
+WITH src AS (
+  SELECT * FROM register_edits WHERE {key('action')} = 'update' AND plant_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY plant_id ORDER BY submitted_at DESC, edit_id DESC) = 1)
+SELECT r.plant_id, r.name,
+       CASE WHEN s.plant_id IS NULL THEN r.available_mw ELSE s.available_mw END AS available_mw,
+       CASE WHEN s.plant_id IS NULL THEN r.status ELSE s.status END AS status,
+       CASE WHEN s.plant_id IS NULL THEN r.start_date ELSE s.start_date END AS start_date,
+       CASE WHEN s.plant_id IS NULL THEN r.end_date ELSE s.end_date END AS end_date
+FROM plant_register r LEFT JOIN src s ON r.plant_id = s.plant_id
+"""
+
+UPSERT_REGISTER_SQL = """
+WITH src AS (
+  SELECT * FROM register_edits WHERE plant_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY plant_id ORDER BY submitted_at DESC, edit_id DESC) = 1)
+SELECT coalesce(s.plant_id, r.plant_id) AS plant_id,
+       CASE WHEN s.plant_id IS NULL THEN r.name ELSE s.name END AS name,
+       CASE WHEN s.plant_id IS NULL THEN r.plant_type ELSE s.plant_type END AS plant_type,
+       CASE WHEN s.plant_id IS NULL THEN r.status ELSE s.status END AS status,
+       CASE WHEN s.plant_id IS NULL THEN r.available_mw ELSE s.available_mw END AS available_mw,
+       CASE WHEN s.plant_id IS NULL THEN r.zone ELSE s.zone END AS zone,
+       CASE WHEN s.plant_id IS NOT NULL AND r.plant_id IS NOT NULL THEN 'both'
+            WHEN r.plant_id IS NOT NULL THEN 'target' ELSE 'source' END AS origin
+FROM plant_register r FULL JOIN src s ON r.plant_id = s.plant_id
+"""
+
+ASSIGN_NEW_IDS_SQL = f"""
+WITH b AS (SELECT edit_id, name, plant_id FROM register_edits WHERE {key('action')} = 'new'),
+m AS (SELECT greatest(coalesce((SELECT max(plant_id) FROM plant_register), 0),
+                      coalesce((SELECT max(plant_id) FROM b), 0)) AS m)
+SELECT edit_id, name, plant_id FROM b WHERE plant_id IS NOT NULL
+UNION ALL
+SELECT edit_id, name, (SELECT m FROM m) + row_number() OVER (ORDER BY edit_id) FROM b WHERE plant_id IS NULL
+"""
+
+REGISTER_SEARCH_SQL = """
+SELECT plant_id, name, zone, status FROM plant_register
+WHERE list_bool_or([contains(lower(CAST(c AS VARCHAR)), 'kestrel') FOR c IN [
+  CAST(plant_id AS VARCHAR), name, plant_type, plant_tech, fuel, second_fuel, status,
+  CAST(start_date AS VARCHAR), CAST(end_date AS VARCHAR), CAST(available_mw AS VARCHAR),
+  CAST(heat_rate AS VARCHAR), province, zone, market, country, CAST(updated_at AS VARCHAR)]])
+"""
+
+REGISTER_PAGE_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY available_mw DESC NULLS FIRST, plant_id) AS position,
+         plant_id, name, available_mw
+  FROM plant_register)
+WHERE position BETWEEN 101 AND 150
+"""

@@ -27,3 +27,10 @@ def topology(zones: DataFrame, country: str = "China", extra_zones: Sequence[str
 def topology_job(spark: SparkSession, data_dir: str, country: str = "China",
                  extra_zones: Sequence[str] = ()) -> DataFrame:
     return topology(read_table(spark, data_dir, "grid_zones"), country, extra_zones)
+
+
+# DuckDB statement of the topology of China with no extra zones.
+TOPOLOGY_SQL = """
+SELECT DISTINCT zone_id, zone, market, country, zone_id AS area_number, zone_id AS demand_number
+FROM grid_zones WHERE country = 'China'
+"""
