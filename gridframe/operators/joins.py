@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
@@ -18,8 +23,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     small dimensions it is meant for; a side beyond the bound is returned
     unmarked and Spark plans a shuffle join for it instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def resolve_levels(
@@ -42,6 +46,8 @@ def resolve_levels(
     """
     out = df
     names = []
+    # One size check for the whole rule table; each level's side is a slice of it.
+    small = fits_broadcast(rules)
     for i, (level, key_expr) in enumerate(levels):
         side = rules.where(F.col("level") == level).drop("level")
         renamed = side.select(
@@ -52,7 +58,7 @@ def resolve_levels(
         cond = key_expr == F.col(f"_lk{i}")
         for j, (expr, _) in enumerate(keys):
             cond = cond & (expr == F.col(f"_k{i}_{j}"))
-        out = out.join(bounded_broadcast(renamed), cond, "left")
+        out = out.join(F.broadcast(renamed) if small else renamed, cond, "left")
         names.append(i)
     resolved = {
         f"{prefix}{v}": F.coalesce(*[F.col(f"_v{i}_{v}") for i in names]) for v in values

@@ -36,13 +36,15 @@ def zone_keys(zones: DataFrame) -> DataFrame:
     )
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
+def latest_readings(readings: DataFrame, keys=("channel_id", "ts")) -> DataFrame:
     """One row per (channel_id, ts): the reading loaded last, the greatest
-    reading_id on a tie.  Repeated copies of a reading collapse here too."""
-    best = F.max(F.struct("loaded_at", "reading_id", "demand_mw", "area")).alias("r")
-    return readings.groupBy("channel_id", "ts").agg(best).select(
-        "channel_id", "ts", "r.reading_id", "r.loaded_at", "r.demand_mw", "r.area"
-    )
+    reading_id on a tie.  Repeated copies of a reading collapse here too.
+
+    A ``row_number`` window needs one shuffle on the channel-hour and one sort
+    inside each partition; an aggregate over a struct would be sort-based on
+    both sides of the shuffle.  A hot zone spreads over its channels and hours."""
+    w = Window.partitionBy(*keys).orderBy(F.col("loaded_at").desc(), F.col("reading_id").desc())
+    return readings.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def split_usable(kept: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -118,24 +120,25 @@ def demand_monthly_peak(hourly: DataFrame) -> DataFrame:
 
 def demand_monthly(monthly: DataFrame) -> DataFrame:
     """Months 1-12 as ratios to the mean of monthly means (month 13), and the
-    annual peak as month 14, per zone and year."""
+    annual peak as month 14, per zone and year.
+
+    One grouping per zone-year gathers its (at most twelve) months with the
+    year's mean and peak, and one ``inline`` emits all fourteen rows, so the
+    hourly pipeline beneath runs once rather than once per output branch."""
     per_year = monthly.groupBy("zone", "year").agg(
-        F.avg("mean_mw").alias("m"), F.max("peak_mw").alias("peak")
-    )
-    ratios = monthly.join(per_year, ["zone", "year"]).select(
-        "zone", "year", "month",
-        F.when(F.col("m") != 0, F.col("mean_mw") / F.col("m")).alias("value"),
-    )
-    extra = per_year.select(
-        "zone", "year",
-        F.inline(F.array(
-            F.struct(F.lit(13).alias("month"), F.col("m").alias("value")),
-            F.struct(F.lit(14).alias("month"), F.col("peak").alias("value")),
-        )),
+        F.collect_list(F.struct(F.col("month").cast("int").alias("month"),
+                                F.col("mean_mw").alias("value"))).alias("ms"),
+        F.avg("mean_mw").alias("m"), F.max("peak_mw").alias("peak"),
     )
-    return ratios.unionByName(extra).select(
-        "zone", F.col("year").cast("int"), F.col("month").cast("int"), "value"
+    m = F.col("m")
+    ratios = F.transform("ms", lambda s: F.struct(
+        s["month"].alias("month"), F.when(m != 0, s["value"] / m).alias("value")))
+    extra = F.array(
+        F.struct(F.lit(13).alias("month"), m.alias("value")),
+        F.struct(F.lit(14).alias("month"), F.col("peak").alias("value")),
     )
+    return per_year.select("zone", F.col("year").cast("int").alias("year"),
+                           F.inline(F.concat(ratios, extra)))
 
 
 def demand_hourly_shape(hourly: DataFrame, base_year: int = 2023, pad_hours: int = 192) -> DataFrame:
@@ -225,8 +228,10 @@ def _curve(targets: DataFrame, shapes: DataFrame, aligned: bool) -> DataFrame:
         "zone", "n", "w", "shape_len", "shape_dow",
         F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("h"),
     ).withColumn("idx", src)
+    # The shape side holds at most one year of hours per zone of the zone table;
+    # the planner and adaptive execution size this join from the actual rows.
     d = shapes.select("zone", "idx", "d")
-    chosen = chosen.join(bounded_broadcast(d, 5_000_000), ["zone", "idx"])
+    chosen = chosen.join(d, ["zone", "idx"])
     stats = chosen.groupBy("zone", "n", "w").agg(F.max("d").alias("dmax"), F.avg("d").alias("dmean"))
     t = t.join(stats, ["zone", "n", "w"]).where(F.col("dmax") != F.col("dmean"))
     t = t.withColumns({

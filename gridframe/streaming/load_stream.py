@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridframe.plans.load import split_usable
+from gridframe.plans.load import latest_readings, split_usable
 from gridframe.sources.tables import SCHEMAS
 
 CHANNEL_HOUR_COLUMNS = ["channel_id", "ts", "loaded_at", "reading_id", "demand_mw", "area",
@@ -39,12 +39,6 @@ def _exists(spark: SparkSession, path: str, committed: bool = True) -> bool:
     return fs.exists(jpath(path + "/_SUCCESS" if committed else path))
 
 
-def _latest(df: DataFrame) -> DataFrame:
-    best = F.max(F.struct("loaded_at", "reading_id", "demand_mw", "area")).alias("r")
-    return df.groupBy("channel_id", "ts").agg(best).select(
-        "channel_id", "ts", "r.loaded_at", "r.reading_id", "r.demand_mw", "r.area")
-
-
 def _overwrite_months(df: DataFrame, path: str) -> None:
     (df.sortWithinPartitions("year", "month").write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
@@ -56,7 +50,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: D
     out_path = f"{out_dir}/zone_hours"
     stage = f"{out_dir}/_staging/batch={batch_id}"
     if not _exists(spark, f"{stage}/channel_hours"):
-        latest = _latest(batch)
+        latest = latest_readings(batch)
         usable, _ = split_usable(latest, zones)
         marked = latest.join(usable.select("channel_id", "ts", "reading_id", "zone", "zone_id"),
                              ["channel_id", "ts", "reading_id"], "left")
@@ -70,10 +64,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: D
             merged = old.select(*CHANNEL_HOUR_COLUMNS).unionByName(marked)
         else:
             merged = marked
-        best = F.max(F.struct("loaded_at", "reading_id", "demand_mw", "area", "zone", "zone_id", "usable")).alias("r")
-        merged = merged.groupBy("channel_id", "ts", "year", "month").agg(best).select(
-            "channel_id", "ts", "r.loaded_at", "r.reading_id", "r.demand_mw", "r.area",
-            "r.zone", "r.zone_id", "r.usable", "year", "month")
+        merged = latest_readings(merged).select(*CHANNEL_HOUR_COLUMNS)
         merged.write.mode("overwrite").parquet(f"{stage}/channel_hours")
     staged = spark.read.parquet(f"{stage}/channel_hours")
     if not _exists(spark, f"{stage}/zone_hours"):
