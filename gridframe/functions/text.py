@@ -75,3 +75,43 @@ def base_fuel(c: Column | str) -> Column:
         .when(name.contains("_"), F.regexp_extract(name, r"^[^_]*_(.*)$", 1))
         .otherwise(name)
     )
+
+
+def replace_text(c: Column | str, pairs, first_only: bool = False) -> Column:
+    """Literal replacements applied in order; with ``first_only`` only the first
+    occurrence of each (anchored at a match of the literal text)."""
+    import re
+
+    out = _col(c)
+    for old, new in pairs:
+        if first_only:
+            out = F.regexp_replace(out, "^(.*?)" + re.escape(old), "$1" + new.replace("$", "\\$"))
+        else:
+            out = F.replace(out, F.lit(old), F.lit(new))
+    return out
+
+
+def format_cell(c: Column | str, kind: str) -> Column:
+    """Report text of a value: numbers with thousands separators (two places,
+    integers none), dates as ISO, timestamps to the second; nulls blank."""
+    v = _col(c)
+    text = {
+        "int": F.format_number(v, 0),
+        "double": F.format_number(v, 2),
+        "date": F.date_format(v, "yyyy-MM-dd"),
+        "timestamp": F.date_format(v, "yyyy-MM-dd HH:mm:ss"),
+    }.get(kind, v.cast("string"))
+    return F.coalesce(text, F.lit(""))
+
+
+def round_values(c: Column | str, kind: str = "double") -> Column:
+    """Doubles rounded half-even to 8 places; timestamps to the nearest second."""
+    v = _col(c)
+    if kind == "timestamp":
+        return F.date_trunc("second", F.timestamp_add("MILLISECOND", F.lit(500), v))
+    return F.bround(v, 8)
+
+
+def first_non_null(actual: Column | str, assumed: Column | str) -> Column:
+    """The actual value where present, else the assumed one."""
+    return F.coalesce(_col(actual), _col(assumed))

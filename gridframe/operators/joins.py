@@ -65,3 +65,29 @@ def resolve_levels(
     }
     drop = [c for c in out.columns if c.startswith("_lk") or c.startswith("_k") or c.startswith("_v")]
     return out.withColumns(resolved).drop(*drop)
+
+
+def resolve_scoped_key(df: DataFrame, keys: DataFrame, col: str, scopes: Sequence[str],
+                       out: str | None = None) -> DataFrame:
+    """Resolve ``col`` (e.g. a fuel name ``x``) against the ID column ``id`` of
+    ``keys``: the first of ``<scope>_x`` over ``scopes`` (narrowest first, e.g.
+    plant, zone, market, country), then the global ``x``, that exists; a value
+    matching none is kept as it is.  One equi-join per candidate on a side
+    broadcast after a size check, so ``df`` is never shuffled."""
+    ids = keys.select(F.col("id")).distinct()
+    small = fits_broadcast(ids)
+    result = df
+    cands = [F.concat(F.col(s), F.lit("_"), F.col(col)) for s in scopes] + [F.col(col)]
+    for i, cand in enumerate(cands):
+        side = ids.select(F.col("id").alias(f"_id{i}"))
+        result = result.join(F.broadcast(side) if small else side, cand == F.col(f"_id{i}"), "left")
+    resolved = F.coalesce(*[F.col(f"_id{i}") for i in range(len(cands))], F.col(col))
+    return result.withColumn(out or col, resolved).drop(*[f"_id{i}" for i in range(len(cands))])
+
+
+def derived_self_join(df: DataFrame, name: str, rewrite, cols: Sequence[str], prefix: str = "sibling_") -> DataFrame:
+    """Attach to each row the columns ``cols`` of the row whose ``name`` equals
+    ``rewrite(name)`` (a Column function, e.g. a chain of ``regexp_replace``);
+    rows without such a sibling get nulls."""
+    sib = df.select(F.col(name).alias("_sib"), *[F.col(c).alias(f"{prefix}{c}") for c in cols]).dropDuplicates(["_sib"])
+    return df.join(sib, rewrite(F.col(name)) == F.col("_sib"), "left").drop("_sib")
