@@ -60,6 +60,8 @@ def with_row_number(df: DataFrame, name: str = "row_no") -> DataFrame:
     a small table of per-partition row counts (one row per partition) is
     summed into offsets and joined back, so the work stays distributed.
     For a single input file the position is its row position in the file.
+    The input is read twice, so it must give the same partitions each time:
+    a file scan does; a sort does not, so use ``number_rows`` for that.
     """
     tagged = df.withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
@@ -79,3 +81,19 @@ def with_row_number(df: DataFrame, name: str = "row_no") -> DataFrame:
         .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long"))
         .drop("_pid", "_mid", "_offset", "_first")
     )
+
+
+def number_rows(df: DataFrame, order: Sequence, name: str = "row_no") -> DataFrame:
+    """Add a 0-based position in ``order`` (which should be a total order).
+
+    The sorted rows are checkpointed to the session's checkpoint folder first:
+    numbering reads the input twice (per-partition counts, then positions),
+    and a re-run sort may split rows across partitions differently.  The
+    checkpoint fixes the partitions, so both reads agree and a lost executor
+    recomputes from the saved rows.  The sort is range-partitioned, so no task
+    holds all rows."""
+    from gridframe import session
+
+    session.checkpoint_dir(df.sparkSession)
+    fixed = df.orderBy(*order).checkpoint(eager=True)
+    return with_row_number(fixed, name)

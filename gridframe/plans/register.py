@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridframe import session
 from gridframe.functions.text import text_key
 from gridframe.operators.changes import latest_per_key, merge_update, upsert
-from gridframe.operators.reshape import with_row_number
+from gridframe.operators.reshape import number_rows
 from gridframe.sources import sinks
 from gridframe.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def _decide(register: DataFrame, upd: DataFrame, new: DataFrame, decisions: Data
 
     Returns (decisions, accepted updates, accepted new plants with IDs)."""
     acc_new = new.join(decisions.where("new_ok").select("batch_id"), "batch_id", "left_semi")
-    numbered = with_row_number(acc_new.orderBy("batch_id", "edit_id"), "_rank")
+    numbered = number_rows(acc_new, ["batch_id", "edit_id"], "_rank")
     numbered = numbered.withColumn("new_id", (F.lit(max_id) + F.col("_rank") + 1).cast("long"))
     per_batch = numbered.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_k"))
     k_before = decisions.select("batch_id").join(per_batch, "batch_id", "left").withColumn(
