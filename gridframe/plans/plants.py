@@ -10,7 +10,7 @@ landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridframe.functions.text import blank_to_null, clean_text, text_key
@@ -51,24 +51,27 @@ def existing_plants(register: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _cohort_years(plants: DataFrame, first: int, last: int, step: int) -> DataFrame:
-    """Capacity per cohort block, group and active year, with block bounds."""
+    """Capacity per cohort block, group and active year, with block bounds.
+
+    Units sharing group, block and lifetime are summed first, combining
+    map-side, so a hot zone is reduced before it moves.  The distinct
+    lifetimes are then hash-partitioned on (group, block) once: the bounds
+    window, the year explosion and the yearly sum all run in that
+    partitioning without another shuffle or a second scan."""
     p = plants.where(F.col("_start_raw").isNotNull() & F.col("end_year").isNotNull())
     s = F.col("_start_raw")
     block = F.when(s <= first, F.lit(0)).otherwise(F.ceil((s - first) / F.lit(step)).cast("int"))
     p = p.where(s <= last).withColumn("block", block)
-    # Units sharing group, block and lifetime are summed before years are generated.
     lifetimes = p.groupBy(*GROUP, "block", "_start_raw", "end_year").agg(
         F.sum(F.coalesce(F.col("available_mw"), F.lit(0.0))).alias("mw")
-    )
-    bounds = lifetimes.groupBy(*GROUP, "block").agg(
-        F.min("_start_raw").alias("c_start"), F.max("end_year").alias("c_end")
-    )
-    years = lifetimes.where(F.col("_start_raw") <= F.col("end_year")).select(
-        *GROUP, "block", "mw",
+    ).repartition(*GROUP, "block")
+    w = Window.partitionBy(*GROUP, "block")
+    bounded = lifetimes.withColumns({"c_start": F.min("_start_raw").over(w), "c_end": F.max("end_year").over(w)})
+    years = bounded.where(F.col("_start_raw") <= F.col("end_year")).select(
+        *GROUP, "block", "c_start", "c_end", "mw",
         F.explode(F.sequence(F.col("_start_raw"), F.col("end_year"))).alias("year"),
     )
-    cap = years.groupBy(*GROUP, "block", "year").agg(F.sum("mw").alias("capacity_mw"))
-    return cap.join(bounds, [*GROUP, "block"])
+    return years.groupBy(*GROUP, "block", "c_start", "c_end", "year").agg(F.sum("mw").alias("capacity_mw"))
 
 
 def aggregate_vintages_with_type(
@@ -84,14 +87,17 @@ def aggregate_vintages_with_type(
         F.concat_ws("_", F.lit(prefix), F.col("zone"), F.col("fuel"), F.col("type_key"),
                     F.col("start_year").cast("string")),
     )
-    # A name shared by several groups keeps the greatest end and the per-year maximum.
-    per_year = c.groupBy("name", "zone", "fuel", "type_key", "plant_type", "start_year", "year").agg(
-        F.max("capacity_mw").alias("capacity_mw"), F.max("c_end").alias("_end")
+    # A name shared by several groups keeps the greatest end and the per-year
+    # maximum.  One shuffle by name serves both the per-year grouping and the
+    # per-name end; a name holds at most one row per group and year.
+    per_year = c.repartition("name").groupBy("name", "year").agg(
+        F.min("zone").alias("zone"), F.min("fuel").alias("fuel"), F.min("type_key").alias("type_key"),
+        F.min("plant_type").alias("plant_type"), F.min("start_year").alias("start_year"),
+        F.max("capacity_mw").alias("capacity_mw"), F.max("c_end").alias("_end"),
     )
-    ends = per_year.groupBy("name").agg(F.max("_end").alias("end_year"))
-    return per_year.join(ends, "name").select(
-        "name", "zone", "fuel", "type_key", "plant_type", "start_year",
-        F.col("end_year").cast("int"), F.col("year").cast("int"), "capacity_mw",
+    return per_year.withColumn("end_year", F.max("_end").over(Window.partitionBy("name")).cast("int")).select(
+        "name", "zone", "fuel", "type_key", "plant_type", "start_year", "end_year",
+        F.col("year").cast("int"), "capacity_mw",
     )
 
 
