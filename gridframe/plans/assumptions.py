@@ -32,10 +32,12 @@ def normalise_level(c) -> F.Column:
     return F.regexp_replace(clean_text(c), " ", "")
 
 
-def ingest_assumptions(sheets: DataFrame) -> DataFrame:
-    """Long assumptions with carried-forward years, type keys and attributes."""
+def ingest_assumptions(sheets: DataFrame, numbered: bool = True) -> DataFrame:
+    """Long assumptions with carried-forward years, type keys and attributes.
+    ``numbered=False`` leaves ``row_no`` null, for lookups that do not need
+    sheet positions (numbering reads the sheet twice)."""
     years = year_columns(sheets)
-    numbered = with_row_number(sheets)
+    numbered = with_row_number(sheets) if numbered else sheets.withColumn("row_no", F.lit(None).cast("long"))
     ptype = blank_to_null("plant_type")
     tech = F.coalesce(blank_to_null("plant_tech"), ptype)
     pollutant = blank_to_null("pollutant")
@@ -99,18 +101,18 @@ def assign_attributes(plants: DataFrame, long: DataFrame) -> DataFrame:
     return out.select("plant_id", *PLANT_ATTRIBUTES.values())
 
 
-def ingest_assumptions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_assumptions(read_table(spark, data_dir, "assumption_sheets"))
+def ingest_assumptions_job(spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:
+    return ingest_assumptions(read_table(spark, data_dir, "assumption_sheets"), numbered)
 
 
 def duplicate_assumptions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicate_assumptions(ingest_assumptions_job(spark, data_dir))
+    return duplicate_assumptions(ingest_assumptions_job(spark, data_dir, False))
 
 
 def assign_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridframe.plans.plants import existing_plants_job
 
-    return assign_attributes(existing_plants_job(spark, data_dir), ingest_assumptions_job(spark, data_dir))
+    return assign_attributes(existing_plants_job(spark, data_dir), ingest_assumptions_job(spark, data_dir, False))
 
 
 # ------------------------------------------------------------- reference SQL

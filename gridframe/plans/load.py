@@ -143,18 +143,24 @@ def demand_monthly(monthly: DataFrame) -> DataFrame:
 
 def demand_hourly_shape(hourly: DataFrame, base_year: int = 2023, pad_hours: int = 192) -> DataFrame:
     """Normalised load of ``base_year`` per zone over hours 1..N, gaps 0, with
-    the first ``pad_hours`` hours repeated after hour N."""
+    the first ``pad_hours`` hours repeated after hour N.
+
+    One grouping per zone gathers its peak and an hour-to-load map (at most
+    one year of hours, however large the feed), and the N + pad hours are
+    generated from it, so the hourly pipeline runs once."""
     base = hourly.where(F.col("year") == base_year)
-    peaks = base.groupBy("zone").agg(F.max("demand_mw").alias("zmax"))
+    per_zone = base.groupBy("zone").agg(
+        F.max("demand_mw").alias("zmax"),
+        F.map_from_entries(F.collect_list(F.struct("hour_of_year", "demand_mw"))).alias("_m"),
+    )
     n = hours_in_year(F.lit(base_year))
-    grid = peaks.select(
-        "zone", "zmax", F.explode(F.sequence(F.lit(1), n + pad_hours)).alias("hour_of_year")
-    ).withColumn("_src", F.when(F.col("hour_of_year") > n, F.col("hour_of_year") - n)
-                 .otherwise(F.col("hour_of_year")))
-    vals = base.select("zone", F.col("hour_of_year").alias("_src"), "demand_mw")
-    return grid.join(vals, ["zone", "_src"], "left").select(
-        "zone", F.col("hour_of_year").cast("int"),
-        F.coalesce(F.try_divide(F.col("demand_mw"), F.col("zmax")), F.lit(0.0)).alias("value"),
+    h = F.col("hour_of_year")
+    src = F.when(h > n, h - n).otherwise(h)
+    grid = per_zone.select("zone", "zmax", "_m",
+                           F.explode(F.sequence(F.lit(1), n + pad_hours)).alias("hour_of_year"))
+    return grid.select(
+        "zone", h.cast("int").alias("hour_of_year"),
+        F.coalesce(F.try_divide(F.try_element_at(F.col("_m"), src), F.col("zmax")), F.lit(0.0)).alias("value"),
     )
 
 
@@ -197,17 +203,25 @@ def load_targets(outlook: DataFrame, zones: DataFrame, first_year: int = 2000) -
 def shape_hours(reference: DataFrame) -> DataFrame:
     """Reference shapes of zones whose shape year is complete: (zone, idx from
     0 in time order, d = demand_mw), plus the shape length and first weekday."""
-    counts = reference.groupBy("zone", "year").agg(F.count(F.lit(1)).alias("_r"))
-    complete = counts.where(F.col("_r") == hours_in_year(F.col("year"))).select(
+    # The reference rows of a zone are one year, so a window over the zone
+    # counts them in the partitioning the reference already has.
+    counted = reference.withColumn("_r", F.count(F.lit(1)).over(Window.partitionBy("zone")))
+    return counted.where(F.col("_r") == hours_in_year(F.col("year"))).select(
         "zone", F.col("_r").cast("int").alias("shape_len"),
         jan1_weekday(F.col("year")).alias("shape_dow"),
-    )
-    return reference.join(F.broadcast(complete), "zone").select(
-        "zone", "shape_len", "shape_dow",
         (F.col("hour_of_year") - 1).alias("idx"), F.col("demand_mw").alias("d"),
     )
 
 
+def saved_shapes(reference: DataFrame) -> DataFrame:
+    """``shape_hours`` saved to the checkpoint folder.  The forecast reads the
+    shapes several times (lengths, hours, statistics, violations); they are at
+    most a year of hours per zone, so saving them once is cheap and keeps the
+    raw readings from being read again for each use."""
+    session.checkpoint_dir(reference.sparkSession)
+    return shape_hours(reference).checkpoint(eager=True)
+
+
 def _curve(targets: DataFrame, shapes: DataFrame, aligned: bool) -> DataFrame:
     """Shared body of the two forecasts; see ``load_curve_factor``."""
     meta = shapes.select("zone", "shape_len", "shape_dow").distinct()
@@ -294,7 +308,7 @@ def load_forecast_job(
     outlook = read_table(spark, data_dir, "demand_outlook")
     hourly = hourly_load(read_table(spark, data_dir, "load_readings"), zones)
     targets = load_targets(outlook, zones)
-    shapes = shape_hours(reference_load(hourly))
+    shapes = saved_shapes(reference_load(hourly))
     forecast = load_forecast(targets, shapes)
     labels = _forecast_labels(outlook, zones)
     written = f"{out_dir}/forecast_batch"
@@ -343,7 +357,7 @@ def _targets_shapes(spark: SparkSession, data_dir: str):
     zones = read_table(spark, data_dir, "grid_zones")
     hourly = hourly_load(read_table(spark, data_dir, "load_readings"), zones)
     targets = load_targets(read_table(spark, data_dir, "demand_outlook"), zones)
-    return targets, shape_hours(reference_load(hourly))
+    return targets, saved_shapes(reference_load(hourly))
 
 
 def load_curve_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:

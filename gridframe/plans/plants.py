@@ -214,7 +214,7 @@ def storage_duration_series_job(spark: SparkSession, data_dir: str) -> DataFrame
 
     return storage_duration_series(
         _cohorts(spark, data_dir), read_table(spark, data_dir, "grid_zones"),
-        ingest_assumptions_job(spark, data_dir),
+        ingest_assumptions_job(spark, data_dir, False),
     )
 
 

@@ -83,13 +83,17 @@ def zone_series(df: DataFrame, zones: DataFrame) -> DataFrame:
     return s.withColumn("plant_type", F.explode(F.element_at(_plant_types(), F.col("shape_type"))))
 
 
-def capacity_factors(keys: DataFrame, long: DataFrame) -> DataFrame:
+def capacity_factors(zones: DataFrame, long: DataFrame) -> DataFrame:
     """Capacity factor per (zone, country, plant_type) and model year:
-    the zone's value, else the country's, else the global one."""
+    the zone's value, else the country's, else the global one.  Keys come
+    from the zone table (zones x profile plant types x years), a small side
+    that never forks the profile rows."""
     from gridframe.plans.assumptions import rule_table
 
-    years = keys.select("zone", "country", "plant_type").distinct().select(
-        "*", F.explode(F.sequence(F.lit(MODEL_YEARS[0]), F.lit(MODEL_YEARS[1]))).alias("year"))
+    types = sorted({t for v in SHAPE_TYPE_PLANTS.values() for t in v})
+    years = zones.select("zone", "country").distinct().select(
+        "*", F.explode(F.array(*map(F.lit, types))).alias("plant_type"),
+        F.explode(F.sequence(F.lit(MODEL_YEARS[0]), F.lit(MODEL_YEARS[1]))).alias("year"))
     rules = rule_table(long, {"CapacityFactor": "cf"}, ["ModelZone", "Country", "All"])
     levels = [("ModelZone", text_key("zone")), ("Country", text_key("country")), ("All", F.lit("*"))]
     out = resolve_levels(years, rules, levels, [(F.col("plant_type"), "type_key"), (F.col("year"), "year")], ["cf"])
@@ -101,7 +105,7 @@ def scale_profiles(week: DataFrame, zones: DataFrame, long: DataFrame) -> DataFr
     s = zone_series(week.drop("year"), zones)
     s = s.withColumn("_mean", F.avg("shape").over(Window.partitionBy("shape_name", "plant_type")))
     s = s.where(F.col("_mean") != 0)
-    cf = capacity_factors(s, long)
+    cf = capacity_factors(zones, long)
     j = s.join(cf, ["zone", "country", "plant_type"])
     return j.select(
         "zone", "plant_type", F.col("year").cast("int"), "month", "hour_of_week",
@@ -114,15 +118,17 @@ def _series_id(year, zone, ptype, month) -> F.Column:
 
 
 def weekly_series(scaled: DataFrame) -> DataFrame:
-    """168 outage values per series; hours without a row mean no output (100)."""
+    """168 outage values per series; hours without a row mean no output (100).
+
+    One grouping per series gathers its (at most 168) hour values as a map and
+    the week is generated from it, so the scaled rows are computed once."""
     sid = _series_id(F.col("year"), F.col("zone"), F.col("plant_type"), F.col("month"))
-    keyed = scaled.withColumn("series_id", sid)
-    series = keyed.select("series_id").distinct()
-    grid = series.select("series_id", F.explode(F.sequence(F.lit(1), F.lit(168))).alias("hour_of_week"))
-    vals = keyed.select("series_id", "hour_of_week", "scaled")
-    j = grid.join(vals, ["series_id", "hour_of_week"], "left")
-    value = F.greatest(F.lit(0.0), 100.0 * (1.0 - F.coalesce(F.col("scaled"), F.lit(0.0))))
-    return j.select("series_id", F.col("hour_of_week").cast("int"), value.alias("value"))
+    per_series = scaled.groupBy(sid.alias("series_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct("hour_of_week", "scaled"))).alias("_m"))
+    week = per_series.select("series_id", "_m", F.explode(F.sequence(F.lit(1), F.lit(168))).alias("hour_of_week"))
+    scaled_h = F.coalesce(F.try_element_at(F.col("_m"), F.col("hour_of_week")), F.lit(0.0))
+    value = F.greatest(F.lit(0.0), 100.0 * (1.0 - scaled_h))
+    return week.select("series_id", F.col("hour_of_week").cast("int"), value.alias("value"))
 
 
 def hourly_series(profiles: DataFrame, zones: DataFrame, long: DataFrame) -> DataFrame:
@@ -130,7 +136,7 @@ def hourly_series(profiles: DataFrame, zones: DataFrame, long: DataFrame) -> Dat
     s = zone_series(newest_year(profiles), zones)
     s = s.withColumn("_mean", F.avg("shape").over(Window.partitionBy("shape_name", "plant_type")))
     s = s.where(F.col("_mean") != 0)
-    cf = capacity_factors(s, long).withColumnRenamed("year", "model_year")
+    cf = capacity_factors(zones, long).withColumnRenamed("year", "model_year")
     j = s.join(cf, ["zone", "country", "plant_type"])
     scaled = F.col("shape") / F.col("_mean") * F.col("cf")
     return j.select(
@@ -173,7 +179,7 @@ def scale_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridframe.plans.assumptions import ingest_assumptions_job
 
     return scale_profiles(typical_week_job(spark, data_dir), read_table(spark, data_dir, "grid_zones"),
-                          ingest_assumptions_job(spark, data_dir))
+                          ingest_assumptions_job(spark, data_dir, False))
 
 
 def weekly_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +190,7 @@ def hourly_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridframe.plans.assumptions import ingest_assumptions_job
 
     return hourly_series(ingest_profiles_job(spark, data_dir), read_table(spark, data_dir, "grid_zones"),
-                         ingest_assumptions_job(spark, data_dir))
+                         ingest_assumptions_job(spark, data_dir, False))
 
 
 def monthly_pointers_job(spark: SparkSession, data_dir: str) -> DataFrame:
