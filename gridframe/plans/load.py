@@ -81,8 +81,15 @@ def ingest_load_history(
 ) -> DataFrame:
     """Write the hourly table partitioned by zone and year, stamped with the
     run user and whole-second run time, and the quarantined readings beside it.
-    Returns the written hourly table read back."""
-    usable, quarantine = split_usable(latest_readings(readings), zones)
+    Returns the written hourly table read back.
+
+    The kept reading of each channel-hour is written once (``channel_hours``)
+    and both outputs are derived from it, so the raw readings are shuffled
+    and sorted once and a lost executor resumes from written rows."""
+    kept_path = f"{out_dir}/channel_hours"
+    sinks.write_table(latest_readings(readings), kept_path)
+    kept = spark.read.schema(readings.schema).parquet(kept_path)
+    usable, quarantine = split_usable(kept, zones)
     hourly = hourly_from_usable(usable)
     stamp = {
         "run_user": F.lit(user or session.run_user(spark)),
