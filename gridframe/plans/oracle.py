@@ -8,7 +8,7 @@ are tested by their properties instead.
 from __future__ import annotations
 
 from gridframe.plans import (
-    assumptions, checks, demand, fuel, load, plants, profiles, register, reports, topology,
+    assumptions, checks, demand, emissions, fuel, load, plants, profiles, register, reports, topology,
     transmission,
 )
 
@@ -69,4 +69,8 @@ ORACLE_SQL: dict[str, str] = {
     "group_report": reports.GROUP_REPORT_SQL,
     "fuel_report": reports.FUEL_REPORT_SQL,
     "export_reports": reports.EXPORT_REPORTS_SQL,
+    "assumption_series": emissions.ASSUMPTION_SERIES_SQL,
+    "plant_series": emissions.PLANT_SERIES_SQL,
+    "emission_rates": emissions.EMISSION_RATES_SQL,
+    "emission_prices": emissions.EMISSION_PRICES_SQL,
 }
