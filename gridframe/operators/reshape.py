@@ -59,9 +59,9 @@ def with_row_number(df: DataFrame, name: str = "row_no") -> DataFrame:
     Each row gets a partition-local index from ``monotonically_increasing_id``;
     a small table of per-partition row counts (one row per partition) is
     summed into offsets and joined back, so the work stays distributed.
-    For a single input file the position is its row position in the file.
     The input is read twice, so it must give the same partitions each time:
-    a file scan does; a sort does not, so use ``number_rows`` for that.
+    a checkpointed or file-read DataFrame does; a sort does not, so use
+    ``number_rows`` for that, and ``file_positions`` for positions in files.
     """
     tagged = df.withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
@@ -97,3 +97,18 @@ def number_rows(df: DataFrame, order: Sequence, name: str = "row_no") -> DataFra
     session.checkpoint_dir(df.sparkSession)
     fixed = df.orderBy(*order).checkpoint(eager=True)
     return with_row_number(fixed, name)
+
+
+def file_positions(df: DataFrame, name: str = "row_no") -> DataFrame:
+    """Add each row's 0-based position in its source, for a direct Parquet
+    read: the row's index inside its file (``_metadata.row_index``) plus the
+    rows of the files before it in path order.  Exact however the files are
+    split into tasks, and the same on every re-read."""
+    from pyspark.sql import Window
+
+    m = df.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_i"))
+    files = m.groupBy("_f").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = files.select("_f", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_f").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o"))
+    return m.join(F.broadcast(offsets), "_f").withColumn(name, (F.col("_o") + F.col("_i")).cast("long")) \
+        .drop("_f", "_i", "_o")

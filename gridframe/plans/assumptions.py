@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.text import blank_to_null, clean_text, text_key
 from gridframe.operators.joins import resolve_levels
-from gridframe.operators.reshape import carry_forward_years, with_row_number
+from gridframe.operators.reshape import carry_forward_years, file_positions
 from gridframe.sources.tables import read_table, year_columns
 
 LEVELS_NARROW_FIRST = ["Plant", "ModelZone", "ModelMarket", "Country", "All"]
@@ -37,7 +37,7 @@ def ingest_assumptions(sheets: DataFrame, numbered: bool = True) -> DataFrame:
     ``numbered=False`` leaves ``row_no`` null, for lookups that do not need
     sheet positions (numbering reads the sheet twice)."""
     years = year_columns(sheets)
-    numbered = with_row_number(sheets) if numbered else sheets.withColumn("row_no", F.lit(None).cast("long"))
+    numbered = file_positions(sheets) if numbered else sheets.withColumn("row_no", F.lit(None).cast("long"))
     ptype = blank_to_null("plant_type")
     tech = F.coalesce(blank_to_null("plant_tech"), ptype)
     pollutant = blank_to_null("pollutant")
