@@ -31,10 +31,26 @@ GENERATOR_REWRITES = [
 ]
 HYBRID_TYPES = ["BA_PV", "BA_OW", "BA_WT"]
 
+# Must-run floors by market, applied in order (a later rule overrides an earlier one):
+# (country, column matched, values, zones it is limited to or None, minimum capacity in per cent).
+MUST_RUN_RULES = [
+    ("China", "plant_type", ["PV", "PV_D", "PV_BA", "WT_BA", "OW_BA", "Wind_Onshore", "Wind_Offshore"], None, 10.0),
+    ("Indonesia", "plant_type", ["CC"], None, 40.0),
+    ("Vietnam", "plant_type", ["CC"], ["South Vietnam"], 55.0),
+    ("Australia", "fuel_class", ["Gas"], ["WA", "VIC"], 10.0),
+    ("Australia", "fuel_class", ["Gas"], ["SA"], 20.0),
+    ("Australia", "fuel_class", ["Diesel"], ["WA"], 50.0),
+    ("India", "fuel_class", ["Gas"], None, 10.0),
+    ("Taiwan", "fuel_class", ["FuelOil"], None, 10.0),
+    ("Taiwan", "plant_type", ["PV", "PV_D", "Wind_Onshore", "Wind_Offshore"], None, 10.0),
+    ("Pakistan", "fuel_class", ["FuelOil"], None, 10.0),
+    ("Pakistan", "plant_type", ["PV", "PV_D", "Wind_Onshore", "Wind_Offshore"], None, 10.0),
+]
+
 RESOURCE_COLUMNS = [
     "resource_id", "name", "zone", "zone_id", "market", "country", "plant_type", "type_key", "fuel", "fuel_class",
     "group_name", "fuel_id", "second_fuel", "start_year", "end_year", "capacity_series", "recharge_capacity",
-    "storage_max", "initial_contents", "storage_id",
+    "storage_max", "initial_contents", "storage_id", "must_run", "min_capacity",
 ]
 
 
@@ -71,12 +87,26 @@ def finalize_resources(resources: DataFrame, fuels: DataFrame) -> DataFrame:
         "storage_id": F.when(ptype == "BA", F.lit(STAND_ALONE)).when(ptype == "Hydro_PS", F.lit(None))
         .when(storage, F.col("name")),
     })
+    r = market_rules(r)
     numbered = number_rows(r, ["name"], "_n")
     return numbered.withColumn(
         "resource_id", F.concat((F.col("_n") + 1).cast("string"), F.lit("_"), F.col("name"))
     ).select(*RESOURCE_COLUMNS)
 
 
+def market_rules(resources: DataFrame, rules=MUST_RUN_RULES) -> DataFrame:
+    """Must-run flag (0/1) and minimum capacity from the ordered market rules;
+    resources no rule matches run freely (0, null)."""
+    r = resources.withColumns({"must_run": F.lit(0), "min_capacity": F.lit(None).cast("double")})
+    ordered = []
+    for country, column, values, zones, floor in rules:
+        cond = (F.col("country") == country) & F.col(column).isin(values)
+        if zones:
+            cond = cond & F.col("zone").isin(zones)
+        ordered.append((cond, {"must_run": F.lit(1), "min_capacity": F.lit(floor)}))
+    return apply_rules(r, ordered)
+
+
 def generator_name(name: F.Column) -> F.Column:
     out = name
     for old, new in GENERATOR_REWRITES:

@@ -35,6 +35,13 @@ def test_resource_rules(spark, root):
     assert bad == 0
     assert res.where((F.col("plant_type") == "BA") & (F.col("storage_id") != "Stand_Alone")).count() == 0
     assert res.where((F.col("plant_type") == "Hydro_PS") & F.col("storage_id").isNotNull()).count() == 0
+    china_renewables = res.where((F.col("country") == "China") & F.col("plant_type").isin("PV", "PV_D", "Wind_Onshore"))
+    assert china_renewables.count() > 0
+    assert china_renewables.where((F.col("must_run") != 1) | (F.col("min_capacity") != 10.0)).count() == 0
+    india_gas = res.where((F.col("country") == "India") & (F.col("fuel_class") == "Gas"))
+    assert india_gas.where((F.col("must_run") != 1) | (F.col("min_capacity") != 10.0)).count() == 0
+    others = res.where((F.col("country") == "Japan") & (F.col("plant_type") == "Coal"))
+    assert others.where((F.col("must_run") != 0) | F.col("min_capacity").isNotNull()).count() == 0
     groups = {r.group_name for r in plants.resource_groups_job(spark, data_dir).collect()}
     assert {r.group_name for r in res.select("group_name").distinct().collect()} == groups
 
