@@ -130,13 +130,15 @@ def resolve_batches(spark: SparkSession, register: DataFrame, edits: DataFrame):
     """Iterate batch decisions to the sequential fixpoint.
 
     Returns (decisions, accepted updates, accepted new plants)."""
-    e = _action(edits)
-    upd = e.where(F.col("_act") == "update").persist()
-    new = e.where(F.col("_act") == "new").persist()
+    # The edits are read in every round: save the ones that act once, so rounds
+    # read saved rows (and a lost executor recomputes from them).
+    session.checkpoint_dir(spark)
+    e = _action(edits).where(F.col("_act").isin("update", "new")).checkpoint(eager=True)
+    upd = e.where(F.col("_act") == "update")
+    new = e.where(F.col("_act") == "new")
     max_id = register.agg(F.max("plant_id")).first()[0] or 0
-    batches = e.select("batch_id").distinct()
+    batches = _action(edits).select("batch_id").distinct()
     decisions = batches.select("batch_id", F.lit(True).alias("upd_ok"), F.lit(True).alias("new_ok"))
-    session.checkpoint_dir(spark)
     decisions = decisions.checkpoint()
     n_batches = decisions.count()
     for _ in range(n_batches + 1):

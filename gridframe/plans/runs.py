@@ -35,8 +35,11 @@ def run_if_changed(
 ) -> DataFrame:
     """Compare inputs with the manifest, call ``work(changes)``, and save the
     new fingerprints only if ``work`` returned without raising."""
-    # One row per table; recomputing it after a lost executor gives the same rows.
-    current = input_fingerprints(spark, data_dir).cache()
+    # One row per table, saved so the comparison and the manifest see the same rows.
+    from gridframe import session
+
+    session.checkpoint_dir(spark)
+    current = input_fingerprints(spark, data_dir).checkpoint(eager=True)
     manifest = Manifest(spark, manifest_path)
     changes = changed_tables(current, manifest.load(), force)
     work(changes)

@@ -23,7 +23,8 @@ def spark():
     s = build_session(
         "local[*]", 8,
         **{"spark.checkpoint.dir": f"{scratch}/checkpoints",
-           "spark.sql.warehouse.dir": f"{scratch}/warehouse"},
+           "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+           "spark.driver.memory": "6g"},
     )
     s.sparkContext.setLogLevel("ERROR")
     yield s

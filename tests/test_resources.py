@@ -44,6 +44,7 @@ def test_resource_rules(spark, root):
     assert others.where((F.col("must_run") != 0) | F.col("min_capacity").isNotNull()).count() == 0
     groups = {r.group_name for r in plants.resource_groups_job(spark, data_dir).collect()}
     assert {r.group_name for r in res.select("group_name").distinct().collect()} == groups
+    res.unpersist()
 
 
 def _rewrite(name: str) -> str:
