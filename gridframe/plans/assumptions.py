@@ -15,6 +15,7 @@ from gridframe.functions.text import blank_to_null, clean_text, text_key
 from gridframe.operators.joins import resolve_levels
 from gridframe.operators.reshape import carry_forward_years, file_positions
 from gridframe.sources.tables import read_table, year_columns
+from gridframe.plans.sqltext import blank_null, clean, key
 
 LEVELS_NARROW_FIRST = ["Plant", "ModelZone", "ModelMarket", "Country", "All"]
 
@@ -120,7 +121,6 @@ def assign_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # input tables.  ``rid`` is a sheet row's position; the sheet is small and read in
 # one piece, so scan order is file order.
 
-from gridframe.plans.sqltext import blank_null, clean, key  # noqa: E402
 
 ASSUMPTIONS_CTE = f"""
 WITH src AS (SELECT *, row_number() OVER () - 1 AS rid FROM assumption_sheets),

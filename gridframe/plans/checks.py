@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from gridframe.functions.text import clean_text, text_key
 from gridframe.operators.joins import bounded_broadcast
 from gridframe.sources.tables import REQUIRED, read_raw, read_table
+from gridframe.plans.sqltext import clean, key
 
 INPUT_TABLES = [
     "grid_zones", "assumption_sheets", "fuel_sheet", "demand_outlook", "line_register",
@@ -116,7 +117,6 @@ def load_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- reference SQL
 # DuckDB statement of the metered-load quality report.
 
-from gridframe.plans.sqltext import clean, key  # noqa: E402
 
 LOAD_QUALITY_REPORT_SQL = f"""
 WITH r AS (

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from gridframe.functions.text import text_key
 from gridframe.operators.joins import resolve_levels
 from gridframe.plans.assumptions import LEVELS_NARROW_FIRST
+from gridframe.plans.assumptions import ASSUMPTIONS_CTE
+from gridframe.plans.plants import _EXISTING
+from gridframe.plans.sqltext import key
 
 MODEL_YEARS = (2011, 2060)
 # Attributes that become yearly series, with the pointer column each plant gets.
@@ -131,9 +134,6 @@ def emission_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of the series table and the plant pointers, over views
 # named as the input tables.
 
-from gridframe.plans.assumptions import ASSUMPTIONS_CTE  # noqa: E402
-from gridframe.plans.plants import _EXISTING  # noqa: E402
-from gridframe.plans.sqltext import key  # noqa: E402
 
 _SERIES_ROWS = """,
 srows AS (

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from gridframe.functions.text import blank_to_null, clean_text, text_key
 from gridframe.operators.joins import bounded_broadcast, resolve_levels
 from gridframe.sources.tables import read_table
+from gridframe.plans.assumptions import ASSUMPTIONS_CTE, resolve_sql
+from gridframe.plans.sqltext import clean, key
 
 # Status values (compared trimmed and case-folded) left out of the existing fleet.
 EXCLUDED_STATUS = ["frozen", "temp shut down", "cancelled"]
@@ -237,8 +239,6 @@ def existing_plants_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of what the plant jobs return, over views named as the
 # input tables.
 
-from gridframe.plans.assumptions import ASSUMPTIONS_CTE, resolve_sql  # noqa: E402
-from gridframe.plans.sqltext import clean, key  # noqa: E402
 
 _EXISTING = f"""
 existing AS (

@@ -15,6 +15,8 @@ from gridframe.functions.calendar import day_of_week, hours_in_year, month_abbr
 from gridframe.functions.text import text_key
 from gridframe.operators.joins import bounded_broadcast, resolve_levels
 from gridframe.sources.tables import read_table
+from gridframe.plans.assumptions import ASSUMPTIONS_CTE, resolve_sql
+from gridframe.plans.sqltext import hours_in_year as sql_hours_in_year, key
 
 MODEL_YEARS = (2011, 2060)
 # Plant types fed by each shape type.
@@ -201,8 +203,6 @@ def monthly_pointers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of what the profile jobs return, over views named as the
 # input tables.
 
-from gridframe.plans.assumptions import ASSUMPTIONS_CTE, resolve_sql  # noqa: E402
-from gridframe.plans.sqltext import hours_in_year as sql_hours_in_year, key  # noqa: E402
 
 _PROFILES = """
 profiles AS (

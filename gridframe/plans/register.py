@@ -22,6 +22,7 @@ from gridframe.operators.changes import latest_per_key, merge_update, upsert
 from gridframe.operators.reshape import number_rows
 from gridframe.sources import sinks
 from gridframe.sources.tables import read_table
+from gridframe.plans.sqltext import key
 
 # Register columns an accepted Update overwrites, nulls included.
 UPDATE_COLUMNS = [
@@ -273,7 +274,6 @@ def register_page_job(spark: SparkSession, data_dir: str, page: int = 3, size: i
 # ------------------------------------------------------------- reference SQL
 # DuckDB statements of the register jobs with their default parameters.
 
-from gridframe.plans.sqltext import key  # noqa: E402
 
 EDIT_BATCH_CHECKS_SQL = f"""
 WITH e AS (SELECT *, {key('action')} AS act FROM register_edits),
