@@ -8,7 +8,7 @@ are tested by their properties instead.
 from __future__ import annotations
 
 from gridframe.plans import (
-    assumptions, checks, demand, emissions, fuel, load, plants, profiles, register, reports, topology,
+    assumptions, checks, demand, emissions, fuel, load, plants, profiles, register, reports, resources, topology,
     transmission,
 )
 
@@ -73,4 +73,6 @@ ORACLE_SQL: dict[str, str] = {
     "plant_series": emissions.PLANT_SERIES_SQL,
     "emission_rates": emissions.EMISSION_RATES_SQL,
     "emission_prices": emissions.EMISSION_PRICES_SQL,
+    "resource_table": resources.RESOURCE_TABLE_SQL,
+    "storage_table": resources.STORAGE_TABLE_SQL,
 }

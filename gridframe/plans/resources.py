@@ -18,6 +18,8 @@ from gridframe.operators.reshape import number_rows
 from gridframe.operators.rules import apply_rules
 from gridframe.plans.plants import STORAGE_TYPES, aggregate_vintages_with_type, existing_plants_job, fuel_class
 from gridframe.sources.tables import read_table
+from gridframe.plans.fuel import _FUEL
+from gridframe.plans.plants import _COHORTS, _EXISTING
 
 # Round-trip efficiency of every storage row, and the shared row for stand-alone batteries.
 STORAGE_EFFICIENCY = 0.8
@@ -142,3 +144,73 @@ def resource_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storage_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_table(_resources(spark, data_dir))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of the resource and storage tables (fuels scoped for China),
+# over views named as the input tables.  Rules that override earlier ones come
+# first in each CASE.
+
+def _must_run_case(column: str) -> str:
+    whens = []
+    for country, col, values, zones, floor in reversed(MUST_RUN_RULES):
+        cond = f"country = '{country}' AND {col} IN ({', '.join(repr(v) for v in values)})"
+        if zones:
+            cond += f" AND zone IN ({', '.join(repr(z) for z in zones)})"
+        whens.append(f"WHEN {cond} THEN {floor if column == 'min_capacity' else 1}")
+    default = "NULL" if column == "min_capacity" else "0"
+    return f"CASE {' '.join(whens)} ELSE {default} END"
+
+
+_RESOURCES = _FUEL + "," + _EXISTING + _COHORTS + f""",
+heads AS (
+  SELECT c.name, min(c.zone) AS zone, min(c.fuel) AS fuel, min(c.type_key) AS type_key,
+         min(t.plant_type) AS plant_type, min(c.start_year) AS start_year, max(c.end_year) AS end_year
+  FROM cohorts c JOIN (SELECT name, min(plant_type) AS plant_type FROM typed GROUP BY name) t USING (name)
+  GROUP BY c.name),
+ids AS (SELECT DISTINCT fuel_id FROM prices),
+res0 AS (
+  SELECT h.*, z.zone_id, z.market, z.country,
+         CASE WHEN h.plant_type = 'PV_D' THEN 'Sun_Dist'
+              WHEN h.plant_type IN ('Wind_Onshore', 'WT_BA') THEN 'Wind_Onshore'
+              WHEN h.plant_type IN ('Wind_Offshore', 'OW_BA') THEN 'Wind_Offshore'
+              ELSE h.fuel END AS fuel_class,
+         CASE WHEN h.zone || '_' || h.fuel IN (SELECT fuel_id FROM ids) THEN h.zone || '_' || h.fuel
+              WHEN z.market || '_' || h.fuel IN (SELECT fuel_id FROM ids) THEN z.market || '_' || h.fuel
+              WHEN z.country || '_' || h.fuel IN (SELECT fuel_id FROM ids) THEN z.country || '_' || h.fuel
+              ELSE h.fuel END AS scoped_fuel
+  FROM heads h LEFT JOIN grid_zones z ON z.zone = h.zone),
+res AS (
+  SELECT row_number() OVER (ORDER BY name) || '_' || name AS resource_id, name, zone, zone_id, market, country,
+         plant_type, type_key, fuel, fuel_class, fuel_class || '_' || zone AS group_name,
+         CASE WHEN plant_type = 'PV_D' THEN 'Sun_Dist' WHEN plant_type = 'Hydro_PS' THEN 'PumpedStorage'
+              WHEN fuel LIKE '%DSM%' THEN 'DSM' WHEN fuel LIKE '%Storage%' THEN 'Storage'
+              ELSE scoped_fuel END AS fuel_id,
+         CASE WHEN fuel LIKE '%Gas%' THEN 'LNG' END AS second_fuel,
+         start_year, end_year, 'yr_Capacity_' || name AS capacity_series,
+         CASE WHEN plant_type IN ('BA', 'BA_PV', 'BA_OW', 'BA_WT', 'Hydro_PS') THEN 'yr_Capacity_' || name END
+           AS recharge_capacity,
+         CASE WHEN plant_type IN ('BA', 'BA_PV', 'BA_OW', 'BA_WT', 'Hydro_PS') THEN 'yr_StorageMax_' || name END
+           AS storage_max,
+         CASE WHEN plant_type IN ('BA', 'BA_PV', 'BA_OW', 'BA_WT', 'Hydro_PS') THEN 0.5 END AS initial_contents,
+         CASE WHEN plant_type = 'BA' THEN 'Stand_Alone' WHEN plant_type = 'Hydro_PS' THEN NULL
+              WHEN plant_type IN ('BA_PV', 'BA_OW', 'BA_WT') THEN name END AS storage_id,
+         {_must_run_case('must_run')} AS must_run,
+         {_must_run_case('min_capacity')} AS min_capacity
+  FROM res0)
+"""
+
+RESOURCE_TABLE_SQL = _RESOURCES + "SELECT * FROM res"
+
+STORAGE_TABLE_SQL = _RESOURCES + r""",
+gen AS (
+  SELECT name, plant_type,
+         regexp_replace(replace(replace(replace(name, '_Storage_BA_PV_', '_Sun_PV_BA_'),
+                                        '_Storage_BA_OW_', '_Wind_OW_BA_'), '_Storage_BA_WT_', '_Wind_WT_BA_'),
+                        '_BA_([^_]+)_', '_\1_BA_', 'g') AS g
+  FROM res)
+SELECT gen.name AS storage_id, r.name AS generator, 0.8 AS efficiency
+FROM gen LEFT JOIN (SELECT DISTINCT name FROM res) r ON r.name = gen.g
+WHERE gen.plant_type IN ('BA_PV', 'BA_OW', 'BA_WT')
+UNION ALL SELECT 'Stand_Alone', NULL, 0.8
+"""
