@@ -134,3 +134,26 @@ SELECT channel_id, year,
        count(*) FILTER (WHERE NOT matched) AS unmatched
 FROM r GROUP BY channel_id, year
 """
+
+
+def _check_inputs_sql() -> str:
+    """Required columns absent from each input view (names compared in
+    lower case with runs of spaces made one), and empty input tables."""
+    required = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS col" for t in INPUT_TABLES for c in REQUIRED.get(t, []))
+    empty = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, 'empty' AS problem, NULL::VARCHAR AS \"column\" "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {t})" for t in INPUT_TABLES)
+    return f"""
+WITH required AS ({required}),
+have AS (
+  SELECT table_name, lower(trim(regexp_replace(replace(column_name, chr(160), ' '), '\\s+', ' ', 'g'))) AS col
+  FROM information_schema.columns)
+SELECT r.table_name, 'missing_column' AS problem, r.col AS "column"
+FROM required r WHERE NOT EXISTS (
+  SELECT 1 FROM have h WHERE h.table_name = r.table_name AND h.col = lower(r.col))
+UNION ALL {empty}
+"""
+
+
+CHECK_INPUTS_SQL = _check_inputs_sql()

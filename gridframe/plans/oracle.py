@@ -75,4 +75,5 @@ ORACLE_SQL: dict[str, str] = {
     "emission_prices": emissions.EMISSION_PRICES_SQL,
     "resource_table": resources.RESOURCE_TABLE_SQL,
     "storage_table": resources.STORAGE_TABLE_SQL,
+    "check_inputs": checks.CHECK_INPUTS_SQL,
 }
