@@ -25,8 +25,25 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Target partition size after shuffles (adaptive execution coalesces toward it) and
+    # the split size of file scans, so a task's data fits comfortably in executor memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
 }
 
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Shuffle settings for a run reading ``input_bytes`` on ``total_cores``:
+    about one 128 MB partition per shuffle task (at least three waves of the
+    cores), which adaptive execution then coalesces where data shrinks."""
+    parts = max(3 * total_cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+    }
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
     """Session with adaptive execution on, UTC session time and no web UI."""

@@ -212,3 +212,12 @@ def test_calendar_leap_years(spark):
     got = {r.y: (r.h, r.w) for r in df.select("y", hours_in_year("y").alias("h"), jan1_weekday("y").alias("w")).collect()}
     for y in years:
         assert got[y] == ((8784 if calendar.isleap(y) else 8760), dt.date(y, 1, 1).isoweekday())
+
+
+def test_sizing_conf():
+    from gridframe.session import sizing_conf
+
+    small = sizing_conf(10 * 1024 * 1024, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    big = sizing_conf(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
