@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridframe import session
 from gridframe.functions.text import text_key
-from gridframe.operators.changes import latest_per_key, merge_update, upsert
+from gridframe.operators.changes import fingerprint, latest_per_key, merge_update, upsert
 from gridframe.operators.reshape import number_rows
 from gridframe.sources import sinks
 from gridframe.sources.tables import read_table
@@ -169,8 +169,8 @@ def apply_project_changes(spark: SparkSession, register: DataFrame, edits: DataF
 
 def apply_project_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and apply the edit batches; write rejected batches with their
-    reason, the new register to a new location, and archive the register
-    when anything changed.  Returns the new register."""
+    reason, the new register to a new location, and archive the new register
+    when its content changed.  Returns the new register."""
     out_dir = out_dir or session.run_dir(spark, "apply_project_changes")
     register = read_table(spark, data_dir, "plant_register")
     edits = read_table(spark, data_dir, "register_edits")
@@ -184,8 +184,11 @@ def apply_project_changes_job(spark: SparkSession, data_dir: str, out_dir: str |
     sinks.write_table(rejected, f"{out_dir}/rejected_batches")
     sinks.write_table(result, f"{out_dir}/register")
     new_register = spark.read.parquet(f"{out_dir}/register")
-    accepted = decisions.where("upd_ok or new_ok").limit(1).count()
-    if accepted:
+    # Archive only when the register's content changed (order-free fingerprints
+    # of the old and new register differ), not merely when a batch passed.
+    before = fingerprint(register.select(*REGISTER_COLUMNS)).first()["fingerprint"]
+    after = fingerprint(new_register).first()["fingerprint"]
+    if before != after:
         stamp = session.run_time().strftime("%Y-%m-%dT%H:%M:%S")
         sinks.archive(new_register.withColumns({"cycle": F.lit("register"), "dataset": F.lit(stamp)}),
                       f"{out_dir}/register_archive", ["cycle", "dataset"])

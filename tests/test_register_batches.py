@@ -138,3 +138,16 @@ def test_batches_on_odd_tables(spark, root, scratch_dir):
     edits = pq.read_table(f"{data_dir}/register_edits.parquet").to_pylist()
     out = register.apply_project_changes_job(spark, data_dir, out_dir=f"{scratch_dir}/run")
     _compare(_spark_rows(out), brute_force(reg, edits))
+
+
+def test_no_archive_when_nothing_changes(spark, tmp_path):
+    # Made-up batch that only repeats a plant's current values and an ignored row.
+    same = dict(REGISTER[0])
+    edit = {"edit_id": 1, "batch_id": 1, "action": "Update", "plant_id": 1,
+            **{c: same[c] for c in UPD}, "submitted_at": dt.datetime(2024, 1, 2)}
+    ignored = _edit(2, 2, "Retire", 2, "Beta", 1.0)
+    pq.write_table(_register_table(REGISTER), tmp_path / "plant_register.parquet")
+    pq.write_table(_edits_table([edit, ignored]), tmp_path / "register_edits.parquet")
+    out = register.apply_project_changes_job(spark, str(tmp_path), out_dir=str(tmp_path / "run"))
+    assert out.count() == len(REGISTER)
+    assert not (tmp_path / "run" / "register_archive").exists()
