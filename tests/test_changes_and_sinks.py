@@ -210,3 +210,26 @@ def test_replayed_batch_changes_nothing(spark, root, scratch_dir):
     process_batch(spark, readings, 0, zones, out)
     process_batch(spark, readings.orderBy("reading_id").limit(500), 1, zones, out)
     assert sorted(read_hourly_output(spark, out).collect()) == sorted(first)
+
+
+def test_transmission_upload_replaces_only_its_country(spark, root, scratch_dir):
+    from gridframe.plans import transmission
+
+    data_dir = f"{root}/sf0.01"
+    cols = "country string, area_from string, area_to string, metric string, type string, year int, qty double"
+    # Made-up rows of an earlier load: one of China (to be replaced) and one of Japan (to stay).
+    old = spark.createDataFrame([("China", "Old A", "Old B", "Max", "Capacity", 2030, 1.0),
+                                 ("Japan", "J1", "J2", "Max", "Capacity", 2030, 2.0)], cols)
+    old.write.parquet(f"{scratch_dir}/target")
+    new = transmission.transmission_upload_job(spark, data_dir, "China", target=f"{scratch_dir}/target",
+                                               out_dir=f"{scratch_dir}/run")
+    batch = transmission.transmission_upload(*transmission._lt(spark, data_dir),
+                                             read_table(spark, data_dir, "grid_zones"), "China")
+    assert new.where("country = 'Japan'").count() == 1
+    assert new.where("area_from = 'Old A'").count() == 0
+    assert new.where("country = 'China'").count() == batch.count() > 0
+    empty = transmission.transmission_upload_job(spark, data_dir, "Atlantis", target=f"{scratch_dir}/target",
+                                                 out_dir=f"{scratch_dir}/run2")
+    assert empty.count() == 2  # nothing of Atlantis before or after; other rows unchanged
+    repeats = spark.read.parquet(f"{scratch_dir}/run/repeated_line_ids")
+    assert repeats.where("duplicates < 1").count() == 0
