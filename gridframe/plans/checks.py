@@ -73,13 +73,12 @@ def load_quality_report(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
     Counting distinct readings and hours is done as a chain of groupings
     (reading, hour, channel-year) rather than with several distinct
-    aggregates at once.  Every grouping key holds channel and year, so one
-    hash partitioning on them serves all three: the readings are shuffled
-    once.  A channel-year holds at most a year of hours (and their
-    revisions), so no partition grows with the feed."""
+    aggregates at once.  Each grouping combines map-side before its shuffle,
+    so copies of one reading, revisions of one hour and the hours of one
+    channel collapse where they are read: a hot channel or a reading copied
+    many times moves as a few rows, never as one oversized partition."""
     z = bounded_broadcast(zones.select(text_key("zone").alias("_zkey")).distinct()).withColumn("_zone", F.lit(True))
     r = readings.join(z, text_key("area") == F.col("_zkey"), "left").withColumn("year", F.year("ts").cast("int"))
-    r = r.repartition("channel_id", "year")
     per_reading = r.groupBy("channel_id", "year", "ts", "reading_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("demand_mw").isNull(), 1).otherwise(0)).alias("nulls"),

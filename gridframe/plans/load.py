@@ -42,7 +42,10 @@ def latest_readings(readings: DataFrame, keys=("channel_id", "ts")) -> DataFrame
 
     A ``row_number`` window needs one shuffle on the channel-hour and one sort
     inside each partition; an aggregate over a struct would be sort-based on
-    both sides of the shuffle.  A hot zone spreads over its channels and hours."""
+    both sides of the shuffle.  Spark keeps only the first row per key in each
+    task before the shuffle (a partial group limit), so many copies of one
+    reading move as one row per task.  A hot zone spreads over its channels
+    and hours."""
     w = Window.partitionBy(*keys).orderBy(F.col("loaded_at").desc(), F.col("reading_id").desc())
     return readings.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
