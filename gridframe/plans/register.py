@@ -53,11 +53,14 @@ def edit_batch_checks(register: DataFrame, edits: DataFrame) -> DataFrame:
         F.sum(F.col("_n") - 1).alias("repeated_ids"),
         F.sum(F.when(F.col("_rid").isNull(), F.col("_n")).otherwise(0)).alias("unknown_ids"),
     )
-    new = e.where(F.col("_act") == "new").withColumn("_nkey", text_key("name"))
-    new = new.join(names, "_nkey", "left").withColumn(
-        "_same", F.count(F.lit(1)).over(Window.partitionBy("batch_id", "_nkey")))
+    # Counted per (batch, name) with a map-side combine, so one name repeated
+    # many times in a batch moves as a few rows.
+    per_name = e.where(F.col("_act") == "new").groupBy("batch_id", text_key("name").alias("_nkey")).agg(
+        F.count(F.lit(1)).alias("_same"))
+    per_name = per_name.join(names, "_nkey", "left")
     clash = F.col("_in_reg").isNotNull() | (F.col("_same") > 1)
-    new_stats = new.groupBy("batch_id").agg(F.sum(F.when(clash, 1).otherwise(0)).alias("name_clashes"))
+    new_stats = per_name.groupBy("batch_id").agg(
+        F.sum(F.when(clash, F.col("_same")).otherwise(0)).alias("name_clashes"))
     base = e.groupBy("batch_id").agg(
         F.sum(F.when(F.col("_act") == "update", 1).otherwise(0)).alias("updates"),
         F.sum(F.when((F.col("_act") == "update") & F.col("plant_id").isNull(), 1).otherwise(0)).alias("null_ids"),
@@ -94,8 +97,10 @@ def _decide(register: DataFrame, upd: DataFrame, new: DataFrame, decisions: Data
     # Updates: non-null, distinct within the batch, and naming a plant that exists
     # before the batch (an original plant or one created by an earlier batch).
     ids = register.select(F.col("plant_id").alias("_rid")).distinct()
-    u = upd.join(F.broadcast(k_before), "batch_id").join(ids, F.col("plant_id") == F.col("_rid"), "left")
-    u = u.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy("batch_id", "plant_id")))
+    # Update rows counted per (batch, plant) with a map-side combine first, so a
+    # plant named many times in one batch moves as a few rows.
+    per_id = upd.groupBy("batch_id", "plant_id").agg(F.count(F.lit(1)).alias("_dup"))
+    u = per_id.join(F.broadcast(k_before), "batch_id").join(ids, F.col("plant_id") == F.col("_rid"), "left")
     known = F.col("_rid").isNotNull() | (
         (F.col("plant_id") > F.lit(max_id)) & (F.col("plant_id") <= F.lit(max_id) + F.col("k_before")))
     bad = F.col("plant_id").isNull() | (F.col("_dup") > 1) | ~known
