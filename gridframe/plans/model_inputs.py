@@ -19,36 +19,39 @@ from gridframe.plans import (
 )
 from gridframe.sources.tables import read_table
 
-SERIES_COLUMNS = ["series_id", "producer", "year", "value"]
-
-
-def _strip_pointer(c: F.Column) -> F.Column:
-    """A pointer ``yr_<id>`` names the series ``<id>``."""
-    return F.regexp_replace(c, "^yr_", "")
+def annual_series(links: DataFrame, cohorts: DataFrame, assumption_rows: DataFrame,
+                  prices: DataFrame, limits: DataFrame) -> DataFrame:
+    """One row per series and year: (series_id, producer, year, value).
 
+    Each producer's rows come from one projection of its table (``inline``
+    of its series), so a table feeding two series is read once: a cohort
+    gives its capacity series and, for storage types, its storage series."""
+    def rows(*items):
+        return F.inline(F.array(*[F.struct(i.alias("series_id"), v.cast("double").alias("value"))
+                                  for i, v in items]))
 
-def annual_series(links: DataFrame, cohorts: DataFrame, storage: DataFrame, assumption_rows: DataFrame,
-                  prices: DataFrame, limits: DataFrame) -> DataFrame:
-    """One row per series and year: (series_id, producer, year, value)."""
+    link_rows = links.select(F.lit("links").alias("producer"), "year", rows(
+        (F.col("capacity_series"), F.col("capacity_mw")), (F.col("wheeling_series"), F.col("wheeling"))))
+    storage = plants.is_storage_cohort(F.col("type_key"))
+    cohort_rows = cohorts.select("year", "type_key", rows(
+        (F.concat(F.lit("Capacity_"), F.col("name")), F.col("capacity_mw")),
+        (F.when(storage, F.concat(F.lit("StorageMax_"), F.col("name"))),
+         F.col("capacity_mw") * plants.storage_hours(F.col("type_key"))),
+    )).where(F.col("series_id").isNotNull()).select(
+        F.when(F.col("series_id").startswith("StorageMax_"), F.lit("storage")).otherwise(F.lit("cohorts"))
+        .alias("producer"), "year", "series_id", "value")
     parts = [
-        links.select(F.col("capacity_series").alias("series_id"), F.lit("links").alias("producer"), "year",
-                     F.col("capacity_mw").alias("value")),
-        links.select(F.col("wheeling_series").alias("series_id"), F.lit("links").alias("producer"), "year",
-                     F.col("wheeling").alias("value")),
-        cohorts.select(F.concat(F.lit("Capacity_"), F.col("name")).alias("series_id"),
-                       F.lit("cohorts").alias("producer"), "year", F.col("capacity_mw").alias("value")),
-        storage.select(_strip_pointer(F.col("series")).alias("series_id"), F.lit("storage").alias("producer"),
-                       "year", F.col("storage_mwh").alias("value")),
-        assumption_rows.select("series_id", F.lit("assumptions").alias("producer"), "year", "value"),
+        link_rows,
+        cohort_rows,
+        assumption_rows.select(F.lit("assumptions").alias("producer"), "year", "series_id", "value"),
         prices.where(F.col("year").isNotNull()).select(
-            F.col("series").alias("series_id"), F.lit("fuels").alias("producer"), "year",
-            F.col("price").alias("value")),
-        limits.select(F.col("constraint_id").alias("series_id"), F.lit("fuels").alias("producer"), "year",
+            F.lit("fuels").alias("producer"), "year", F.col("series").alias("series_id"), F.col("price").alias("value")),
+        limits.select(F.lit("fuels").alias("producer"), "year", F.col("constraint_id").alias("series_id"),
                       F.col("limit").alias("value")),
     ]
-    out = parts[0]
+    out = parts[0].select("producer", "year", "series_id", "value")
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p.select("producer", "year", "series_id", "value"))
     return out.select("series_id", "producer", F.col("year").cast("int"), "value")
 
 
@@ -83,6 +86,7 @@ def model_inputs(spark: SparkSession, data_dir: str, country: str = "China") ->
         "monthly_pointers": profiles.monthly_pointers(scaled),
         "resources": res,
         "resource_groups": plants.resource_groups(cohorts),
+        "cohort_storage": storage,
         "storage": resources.storage_table(res),
         "plant_series": pointers,
         "emission_rates": emissions.emission_rates(pointers),
@@ -90,7 +94,7 @@ def model_inputs(spark: SparkSession, data_dir: str, country: str = "China") ->
         "fuels": prices,
         "fuel_constraints": limits,
         "fuel_links": fuel.link_fuel_constraints(prices, limits),
-        "annual_series": annual_series(links, cohorts, storage, emissions.assumption_series(long), prices, limits),
+        "annual_series": annual_series(links, cohorts, emissions.assumption_series(long), prices, limits),
     }
 
 

@@ -107,12 +107,21 @@ def aggregate_vintages(plants: DataFrame, first: int = 2020, last: int = 2060, s
     return aggregate_vintages_with_type(plants, first, last, step).drop("plant_type")
 
 
+def is_storage_cohort(type_key: F.Column) -> F.Column:
+    """Cohorts that store energy: batteries (type key starting BA) and pumped hydro."""
+    return type_key.startswith("BA") | (type_key == "Hydro_PS")
+
+
+def storage_hours(type_key: F.Column) -> F.Column:
+    """Hours of storage per MW: 24 for pumped hydro, 4 for batteries."""
+    return F.when(type_key == "Hydro_PS", F.lit(24.0)).otherwise(F.lit(4.0))
+
+
 def cohort_storage(cohorts: DataFrame) -> DataFrame:
     """Stored energy: capacity x 4 hours, x 24 for pumped hydro."""
-    storage = cohorts.where(F.col("type_key").startswith("BA") | (F.col("type_key") == "Hydro_PS"))
-    hours = F.when(F.col("type_key") == "Hydro_PS", F.lit(24.0)).otherwise(F.lit(4.0))
+    storage = cohorts.where(is_storage_cohort(F.col("type_key")))
     return storage.select(
-        "name", "year", (F.col("capacity_mw") * hours).alias("storage_mwh"),
+        "name", "year", (F.col("capacity_mw") * storage_hours(F.col("type_key"))).alias("storage_mwh"),
         F.concat(F.lit("yr_StorageMax_"), F.col("name")).alias("series"),
     )
 
