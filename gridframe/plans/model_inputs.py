@@ -100,3 +100,17 @@ def model_inputs(spark: SparkSession, data_dir: str, country: str = "China") ->
 
 def annual_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_inputs(spark, data_dir)["annual_series"]
+
+
+# DuckDB statement of the shared series table: the union of each producer's
+# own reference statement (each a complete statement used as a subquery).
+ANNUAL_SERIES_SQL = f"""
+SELECT capacity_series AS series_id, 'links' AS producer, year, capacity_mw AS value
+FROM ({transmission.TRANSMISSION_LINKS_SQL}) l
+UNION ALL SELECT wheeling_series, 'links', year, wheeling FROM ({transmission.TRANSMISSION_LINKS_SQL}) w
+UNION ALL SELECT 'Capacity_' || name, 'cohorts', year, capacity_mw FROM ({plants.AGGREGATE_VINTAGES_SQL}) c
+UNION ALL SELECT substr(series, 4), 'storage', year, storage_mwh FROM ({plants.COHORT_STORAGE_SQL}) s
+UNION ALL SELECT series_id, 'assumptions', year, value FROM ({emissions.ASSUMPTION_SERIES_SQL}) a
+UNION ALL SELECT series, 'fuels', year, price FROM ({fuel.FUEL_PRICES_SQL}) p WHERE year IS NOT NULL
+UNION ALL SELECT constraint_id, 'fuels', year, "limit" FROM ({fuel.FUEL_CONSTRAINTS_SQL}) f
+"""

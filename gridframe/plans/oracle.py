@@ -7,6 +7,7 @@ are tested by their properties instead.
 
 from __future__ import annotations
 
+from gridframe.plans import model_inputs
 from gridframe.plans import (
     assumptions, checks, demand, emissions, fuel, load, plants, profiles, register, reports, resources, topology,
     transmission,
@@ -76,4 +77,5 @@ ORACLE_SQL: dict[str, str] = {
     "resource_table": resources.RESOURCE_TABLE_SQL,
     "storage_table": resources.STORAGE_TABLE_SQL,
     "check_inputs": checks.CHECK_INPUTS_SQL,
+    "annual_series": model_inputs.ANNUAL_SERIES_SQL,
 }
