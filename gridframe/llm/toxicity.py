@@ -68,11 +68,13 @@ def beginnings(words: set[str]) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in range(3, 8) if len(w) >= n}
 
 
-def learn(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, least: int = 5, odds: float = 20.0) -> Lexicon:
+def learn(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, least: int = 4, share: float = 0.005,
+          odds: float = 20.0) -> Lexicon:
     """Lexicon from the rows (text, toxic), a bounded sample.
 
-    Keeps terms that at least ``least`` toxic texts hold and that are ``odds``
-    times as frequent there; of a word's beginnings only the shortest such one.
+    Keeps terms that at least ``least`` toxic texts and ``share`` of them hold, so
+    that a few copies of one text add none, and that are ``odds`` times as
+    frequent there; of a word's beginnings only the shortest such one.
     """
     def count(batches):
         for batch in batches:
@@ -87,7 +89,7 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, least:
     terms = labelled.mapInArrow(count, "term string, toxic int").groupBy("term").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     ratio = (F.col("bad") / max(bad, 1)) / ((F.col("good") + 0.5) / max(good, 1))
-    kept = {r.term: float(np.log(r.ratio)) for r in terms.where(F.col("bad") >= least).withColumn("ratio", ratio)
+    kept = {r.term: float(np.log(r.ratio)) for r in terms.where(F.col("bad") >= max(least, share * bad)).withColumn("ratio", ratio)
             .where(F.col("ratio") >= odds).collect()}
     short = {t: w for t, w in kept.items() if not any(t[:n] in kept for n in range(4, len(t)))}
     lexicon = Lexicon(short, exceptions)
