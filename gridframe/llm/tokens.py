@@ -35,8 +35,8 @@ BLOCK_BYTES = 1 << 20
 DICTIONARY_BYTES = 64 * 1024
 #: Documents that the dictionary is trained on, at most.
 SAMPLE = 2000
-#: How byte-level vocabularies write a space.
-SPACE = "\u0120"
+#: How byte-level vocabularies write a space and a line feed.
+WRITTEN = {" ": "\u0120", "\n": "\u010a"}
 #: A single space between other characters always begins a new token.
 GAP = re.compile(r"(?<=\S) (?=\S)")
 
@@ -49,42 +49,51 @@ class Encoder:
         self.tokenizer, self.known, self.most = Tokenizer.from_file(path), {}, most
         self.marks = dict(zip(",.", self.ids([",", "."])))
         vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that start with a space
-        self.opens[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
+        self.opens = {mark: np.zeros(max(vocabulary.values()) + 1, bool) for mark in WRITTEN}
+        for token, i in vocabulary.items():
+            for mark, written in WRITTEN.items():
+                self.opens[mark][i] = token[0] == written
 
     def ids(self, pieces: list[str]) -> list[bytes]:
         done = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(e.ids, f"<u{ID_BYTES}").tobytes() for e in done]
 
-    def words(self, words: list[str], together: int = 100) -> list[bytes]:
-        """The ids of each word of letters alone, with a space before it.  One call
-        takes many words; a token that starts with a space starts the next word."""
-        lines = ["".join([" " + w for w in words[i : i + together]]) for i in range(0, len(words), together)]
+    def words(self, words: list[str], mark: str, together: int = 100) -> list[bytes]:
+        """The ids of each word of letters alone, after a space or line feed.  One call
+        takes many words; a token that starts with the mark starts the next word."""
+        lines = ["".join([mark + w for w in words[i : i + together]]) for i in range(0, len(words), together)]
         if not lines:
             return []
         ids = np.concatenate([e.ids for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
         data = ids.astype(f"<u{ID_BYTES}").tobytes()
-        cuts = [*(np.flatnonzero(self.opens[ids]) * ID_BYTES).tolist(), len(data)]
+        cuts = [*(np.flatnonzero(self.opens[mark][ids]) * ID_BYTES).tolist(), len(data)]
         return [data[i:j] for i, j in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes."""
-        split = [t.split(" ") for t in texts]
-        new = {p for s in split for p in s} - self.known.keys()
-        if unsafe := {p for p in new if p.strip() != p or not p}:  # other white space beside a space
-            split = [s if unsafe.isdisjoint(s) else GAP.split(t) for s, t in zip(split, texts)]
-        first = self.ids([s[0] for s in split])
+        """The ids of each text as bytes.
+
+        Texts are cut before single spaces, which are dropped, and single line
+        feeds, which are kept.  Where white space meets white space a cut could part
+        a token, so such texts are cut at spaces between other characters only.
+        """
         if len(self.known) > self.most:
             self.known.clear()
-        new = {p for s in split for p in s[1:]} - self.known.keys()
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
+        new = {p for p in set().union(*split) if p not in self.known}
+        if unsafe := {p for p in new if not (q := p.removeprefix("\n")) or q.strip() != q}:
+            split = [s if unsafe.isdisjoint(s) else GAP.split(t) for s, t in zip(split, texts)]
+            new = {p for p in set().union(*(s[1:] for s in split)) if p not in self.known}
         # A comma or full stop after a letter is a token of its own.
         ended = [p for p in new if p[-1] in ",." and p[-2:-1].isalpha()]
-        plain = list(new.difference(ended).union(p[:-1] for p in ended) - self.known.keys())
-        words, other = [p for p in plain if p.isalpha()], [p for p in plain if not p.isalpha()]
-        self.known.update(zip(words, self.words(words)))
-        self.known.update(zip(other, self.ids([" " + p for p in other])))
+        spaced, lines, other = [], [], []
+        for p in new.difference(ended).union(p[:-1] for p in ended if p[:-1] not in self.known):
+            (spaced if p.isalpha() else lines if p[0] == "\n" and p[1:].isalpha() else other).append(p)
+        self.known.update(zip(spaced, self.words(spaced, " ")))
+        self.known.update(zip(lines, self.words([p[1:] for p in lines], "\n")))
+        self.known.update(zip(other, self.ids([p if p[0] == "\n" else " " + p for p in other])))
         self.known.update([(p, self.known[p[:-1]] + self.marks[p[-1]]) for p in ended])
-        return [a + b"".join([self.known[p] for p in s[1:]]) for a, s in zip(first, split)]
+        first = self.ids([s[0] for s in split])
+        return [a + b"".join(map(self.known.__getitem__, s[1:])) for a, s in zip(first, split)]
 
 
 @lru_cache(maxsize=1)
