@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridframe.llm.common import read, saved
+from gridframe.llm.common import checkpointed, read, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 STEP_BITS, LEVELS = 8, 5
+#: Sources up to which their cuts are broadcast; a row takes about 100 bytes.
+BROADCAST_SOURCES = 50_000
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -68,6 +70,25 @@ def same_source(sized: DataFrame, state: DataFrame) -> DataFrame:
     return sized.join(state, sized["source"].eqNullSafe(state["of"])).drop("of")
 
 
+def hashed(id_col: str) -> Column:
+    return F.xxhash64(id_col).bitwiseAND(F.lit((1 << STEP_BITS * LEVELS) - 1))
+
+
+def planned(docs: DataFrame, id_col: str, source_col: str, text_col: str, weights: tuple[float, ...], share: float,
+            most: float) -> tuple[DataFrame, DataFrame]:
+    """The narrow table of sizes and hashes, and the cuts of its sources."""
+    size: Column = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    sized = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"),
+                              hashed(id_col).alias("hash")), "sizes")
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return sized, thresholds(sized, source_targets(sources, weights, share, most))
+
+
+def copies(most: float) -> Column:
+    extra = (F.col("hash") < F.col("cut")) | (F.col("at_cut") & (F.col("hash") == F.col("cut")))
+    return F.least(F.col("copies") + extra.cast("int"), F.lit(int(most))).cast("int")
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
         weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2) -> DataFrame:
     """(id, size, source_size, target, copies) of every row: how often the mix takes it.
@@ -76,16 +97,22 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
     source.  Rows that repeat an id are taken or left together.  Reruns agree,
     since only ids, sources and sizes decide.  Other columns are ignored.
     """
-    top = (1 << STEP_BITS * LEVELS) - 1
-    size: Column = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    sized = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"),
-                              F.xxhash64(id_col).bitwiseAND(F.lit(top)).alias("hash")), "sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cuts = thresholds(sized, source_targets(sources, weights, share, most))
-    extra = (F.col("hash") < F.col("cut")) | (F.col("at_cut") & (F.col("hash") == F.col("cut")))
-    return same_source(sized, cuts).select(
-        "id", "size", "source_size", "target",
-        F.least(F.col("copies") + extra.cast("int"), F.lit(int(most))).cast("int").alias("copies"))
+    sized, cuts = planned(docs, id_col, source_col, text_col, weights, share, most)
+    return same_source(sized, cuts).select("id", "size", "source_size", "target", copies(most).alias("copies"))
+
+
+def mixed(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+          weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix`` takes it, with the same columns.
+
+    Texts stay where they are if the table of sources is small enough to send round.
+    """
+    cuts = checkpointed(planned(docs, id_col, source_col, text_col, weights, share, most)[1])
+    if cuts.count() <= BROADCAST_SOURCES:
+        cuts = F.broadcast(cuts)
+    rows = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"), hashed(id_col).alias("hash"))
+    times = same_source(rows, cuts).select("doc", copies(most).alias("copies")).where("copies > 0")
+    return times.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

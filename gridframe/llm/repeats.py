@@ -31,7 +31,9 @@ FACTOR = 0x9E3779B97F4A7C15
 
 
 def powers(n: int, factor: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([[1], np.full(n - 1, factor, np.uint64)]).astype(np.uint64))
+    out = np.full(n, factor, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -41,7 +43,8 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
     if len(codes) < length:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.int64),)
     n = len(codes) - ANCHOR + 1
-    total = np.concatenate([[0], np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(len(codes), FACTOR))]).astype(np.uint64)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(len(codes), FACTOR), out=total[1:])
     mark = (total[ANCHOR:] - total[:n]) * powers(n, pow(FACTOR, -1, 1 << 64))
     mark = (mark ^ mark >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     mark ^= mark >> np.uint64(32)
@@ -170,12 +173,14 @@ def repeat_places(texts: DataFrame, length: int) -> DataFrame:
         single.join(twice, "part").select("row", "mark", "first", F.col("first").alias("last")))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
+                    characters: bool = False) -> DataFrame:
     """``docs`` with the columns ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Every byte is removed that a string of ``length`` bytes covers which also starts
     anywhere else in the table, judged on the input.  Strings lie within one text; a null
-    text is empty.  Rows that repeat id and text count as separate texts.
+    text is empty.  Rows that repeat id and text count as separate texts.  With
+    ``characters``, ``kept`` is a string without the characters that were cut in two.
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
@@ -198,14 +203,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 kept.append(b"".join(parts)), runs.append(count), removed.append(len(text) - len(kept[-1]))
             sizes = [len(k) + r for k, r in zip(kept, removed)]
             rest = [batch.column("docs").field(i) for i in range(batch.column("docs").type.num_fields)]
-            added = [pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))]
+            kept = pa.array([k.decode("utf-8", "ignore") for k in kept]) if characters else pa.array(kept, pa.binary())
+            added = [kept, *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))]
             yield pa.RecordBatch.from_arrays([*rest, *added], [*batch.column("docs").type.names, "kept", "n_bytes", "n_removed", "n_spans"])
 
     others = [c for c in docs.columns if c not in (text_col, "kept", "n_bytes", "n_removed", "n_spans")]
     whole = docs.select(F.struct(*others).alias("docs"), row.alias("row"), mark.alias("mark"), text.alias("text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema)
     return whole.join(spans, ["row", "mark"], "left").select("docs", "text", "spans").mapInArrow(
-        cut, f"{fields}, kept binary, n_bytes long, n_removed long, n_spans long")
+        cut, f"{fields}, kept {'string' if characters else 'binary'}, n_bytes long, n_removed long, n_spans long")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

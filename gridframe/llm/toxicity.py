@@ -127,6 +127,18 @@ def score(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: s
     return densities(docs, lexicon, id_col, text_col).select(F.col(id_col), level.alias("score"))
 
 
+def clean(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below ``CUT``, with the same columns."""
+    def run(batches):
+        automaton = lexicon.automaton()
+        for batch in batches:
+            kept = [lexicon.density(fold(t.as_py()), automaton) < lexicon.scale for t in batch.column(place)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    place = docs.columns.index(text_col)
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
 

@@ -40,3 +40,12 @@ def test_equals_brute_force(spark, monkeypatch, length, crowded):
 
 def test_no_rows(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_anchors_are_sparse_and_move_with_the_text():
+    rng = random.Random(7)
+    text = bytes(rng.choices(b"abcdefgh ", k=300_000))
+    _, first, last, mark = repeats.anchors([b"other text " * 30, text], 200)
+    _, first2, last2, mark2 = repeats.anchors([text[1234:]], 200)
+    assert len(mark) < 3 * len(text) / 161
+    assert set(mark2[1:].tolist()) <= set(mark.tolist())
