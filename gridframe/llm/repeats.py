@@ -25,8 +25,9 @@ from gridframe.llm.suffixes import common_prefixes, suffix_array
 ANCHOR = 40
 #: Texts hashed together, and text of one suffix array, in bytes.
 TOGETHER, SHARD = 1 << 20, 1 << 20
-#: Places of an anchor beyond which its strings are counted one by one.
-CROWDED = 4000
+#: Places of an anchor beyond which its strings are counted one by one; below it they
+#: take some 6 MB of text, whose suffix array fits a task.
+CROWDED = 20_000
 FACTOR = 0x9E3779B97F4A7C15
 
 
