@@ -28,6 +28,8 @@ OWN_SPACE = "
 WORD = re.compile(f"{SPACE}{{1,64}}[^{SPACE}]{{0,64}}|[^{SPACE}]{{1,64}}")
 #: Words that every task holds, at most.
 FREQUENT = 300_000
+#: Words of one task; the matches of more wouldn't fit its memory and spill.
+TASK_WORDS = 30_000
 
 
 def words(text: str | None) -> list[str]:
@@ -111,6 +113,8 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
 
     vocabulary = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    vocabulary = saved(vocabulary, "vocabulary")
+    vocabulary = vocabulary.repartition(1 + vocabulary.count() // TASK_WORDS, "word")
     known = saved(lattice(vocabulary, pieces), "words")
     common = {r.word: r.ids for r in known.orderBy(F.desc("n"), "word").limit(frequent).toLocalIterator()}
     shared = docs.sparkSession.sparkContext.broadcast(common)
