@@ -58,7 +58,7 @@ def check_inputs(spark: SparkSession, tables: dict[str, DataFrame],
 
 def require_inputs(problems: DataFrame) -> None:
     """Stop the run when any problem was reported."""
-    found = problems.limit(20).collect()
+    found = problems.collect()
     if found:
         raise InputProblems("; ".join(f"{r.table_name}: {r.problem} {r.column or ''}".strip() for r in found))
 

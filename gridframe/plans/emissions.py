@@ -46,14 +46,15 @@ def _series_rows(long: DataFrame) -> DataFrame:
 
 
 def assumption_series(long: DataFrame) -> DataFrame:
-    """One row per series and model year: the mean of the scope's values that
+    """One row per series and model year, later years of the sheet included: the mean of the scope's values that
     year (repeated sheet rows averaged), 0 where the series has no value."""
     rows = _series_rows(long)
     vals = rows.groupBy("series_id", "year").agg(F.avg("value").alias("value"))
     heads = rows.groupBy("series_id").agg(
         F.min("attribute").alias("attribute"), F.min("level").alias("level"),
         F.min("type_key").alias("type_key"))
-    grid = heads.select("*", F.explode(F.sequence(F.lit(MODEL_YEARS[0]), F.lit(MODEL_YEARS[1]))).alias("year"))
+    last = F.greatest(F.lit(MODEL_YEARS[1]), vals.agg(F.max("year").cast("int")).scalar())
+    grid = heads.select("*", F.explode(F.sequence(F.lit(MODEL_YEARS[0]), last)).alias("year"))
     out = grid.join(vals, ["series_id", "year"], "left")
     return out.select("series_id", "attribute", "level", "type_key", F.col("year").cast("int"),
                       F.coalesce(F.col("value"), F.lit(0.0)).alias("value"))

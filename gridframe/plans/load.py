@@ -256,8 +256,8 @@ def _curve(targets: DataFrame, shapes: DataFrame, aligned: bool) -> DataFrame:
     # the planner and adaptive execution size this join from the actual rows.
     d = shapes.select("zone", "idx", "d")
     chosen = chosen.join(d, ["zone", "idx"])
-    stats = chosen.groupBy("zone", "n", "w").agg(F.max("d").alias("dmax"), F.avg("d").alias("dmean"))
-    t = t.join(stats, ["zone", "n", "w"]).where(F.col("dmax") != F.col("dmean"))
+    stats = chosen.groupBy("zone", "n", "w").agg(F.max("d").alias("dmax"), F.min("d").alias("dmin"), F.avg("d").alias("dmean"))
+    t = t.join(stats, ["zone", "n", "w"]).where(F.col("dmax") > F.col("dmin")).drop("dmin")
     t = t.withColumns({
         "e": F.col("gwh") * 1000.0,
         "p": F.col("gwh") / 8.76 / F.col("load_factor"),
@@ -294,7 +294,7 @@ def forecast_violations(targets: DataFrame, shapes: DataFrame, forecast: DataFra
     """Rows to review: negative forecast hours, flat shapes and E/N >= P."""
     neg = forecast.where(F.col("demand_mw") < 0).select(
         "zone", "year", "hour_of_year", F.lit("negative_hour").alias("violation"), "demand_mw")
-    flat_stats = shapes.groupBy("zone").agg(F.max("d").alias("a"), F.avg("d").alias("b"))
+    flat_stats = shapes.groupBy("zone").agg(F.max("d").alias("a"), F.min("d").alias("b"))
     flat = flat_stats.where(F.col("a") == F.col("b")).select(
         "zone", F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("hour_of_year"),
         F.lit("flat_shape").alias("violation"), F.lit(None).cast("double").alias("demand_mw"))
@@ -483,12 +483,12 @@ _HOURS = "hours AS (SELECT tgt.*, h, {src} AS src FROM tgt, range(0, 8784) t(h)
 
 _CURVE_BODY = """,
 picked AS (SELECT hours.*, s.d FROM hours JOIN shape s ON s.zone = hours.zone AND s.idx = hours.src),
-stats AS (SELECT zone, year, max(d) AS dmax, avg(d) AS dmean FROM picked GROUP BY zone, year),
+stats AS (SELECT zone, year, max(d) AS dmax, min(d) AS dmin, avg(d) AS dmean FROM picked GROUP BY zone, year),
 curve AS (
   SELECT p.zone, p.year::INT AS year, (p.h + 1)::INT AS hour_of_year, p.h,
          (p.gwh / 8.76 / p.lf) - ((p.gwh / 8.76 / p.lf) - p.gwh * 1000.0 / p.n)
            * (s.dmax - p.d) / (s.dmax - s.dmean) AS demand_mw
-  FROM picked p JOIN stats s USING (zone, year) WHERE s.dmax <> s.dmean)
+  FROM picked p JOIN stats s USING (zone, year) WHERE s.dmax > s.dmin)
 """
 
 LOAD_CURVE_FACTOR_SQL = _FORECAST_CTE + _HOURS.format(src="h % r_len") + _CURVE_BODY + """

@@ -21,7 +21,7 @@ from gridframe.functions.text import text_key
 from gridframe.operators.changes import fingerprint, latest_per_key, merge_update, upsert
 from gridframe.operators.reshape import number_rows
 from gridframe.sources import sinks
-from gridframe.sources.tables import read_table
+from gridframe.sources.tables import read_raw, read_table
 from gridframe.plans.sqltext import key
 
 # Register columns an accepted Update overwrites, nulls included.
@@ -238,7 +238,7 @@ def register_search(register: DataFrame, keyword: str = "kestrel") -> DataFrame:
         c = F.col(f.name)
         if f.dataType.typeName() in ("double", "float"):
             plain = F.regexp_replace(
-                F.regexp_replace(c.cast("decimal(38,10)").cast("string"), r"0+$", ""), r"\.$", "")
+                F.regexp_replace(F.coalesce(c.try_cast("decimal(38,10)").cast("string"), c.cast("string")), r"0+$", ""), r"\.$", "")
             texts.append(plain)
         else:
             texts.append(c.cast("string"))
@@ -272,7 +272,7 @@ def assign_new_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_search_job(spark: SparkSession, data_dir: str, keyword: str = "kestrel") -> DataFrame:
-    return register_search(read_table(spark, data_dir, "plant_register"), keyword)
+    return register_search(read_raw(spark, data_dir, "plant_register"), keyword)
 
 
 def register_page_job(spark: SparkSession, data_dir: str, page: int = 3, size: int = 50) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridframe import session
 from gridframe.functions.text import base_fuel, split_group_name
 from gridframe.sources import sinks
-from gridframe.sources.tables import read_table, table_path
+from gridframe.sources.tables import read_raw, read_table, table_path
 
 PRICE_KEY = ["run_id", "name", "condition", "report_year", "report_month", "report_hour"]
 
@@ -87,11 +87,10 @@ def export_reports(
     for name in tables:
         if not _exists(spark, table_path(data_dir, name)):
             continue
-        df = read_table(spark, data_dir, name).where(F.col("report_year").isin(list(years)))
+        df = read_raw(spark, data_dir, name).where(F.col("report_year").isin(list(years)))
         target = f"{out_dir}/{name}"
         sinks.export_csv(df, target)
-        back = spark.read.option("header", True).csv(target)
-        written.append(back.agg(F.count(F.lit(1)).alias("rows"))
+        written.append(df.agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(name).alias("table_name"), "rows"))
     if not written:
         return spark.createDataFrame([], "table_name string, rows bigint")

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.operators.changes import Manifest, changed_tables, fingerprint_tables
-from gridframe.sources.tables import read_table
+from gridframe.sources.tables import read_raw
 
 FINGERPRINTED = [
     "plant_register", "register_edits", "line_register", "wheeling_tariffs",
@@ -22,7 +22,7 @@ FINGERPRINTED = [
 
 
 def input_fingerprints(spark: SparkSession, data_dir: str, tables: Sequence[str] = FINGERPRINTED) -> DataFrame:
-    return fingerprint_tables({t: read_table(spark, data_dir, t) for t in tables})
+    return fingerprint_tables({t: read_raw(spark, data_dir, t) for t in tables})
 
 
 def fingerprint_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:

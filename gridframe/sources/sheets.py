@@ -24,10 +24,10 @@ def scan_sheets(cells: DataFrame, pattern: str) -> DataFrame:
     return cells.where(F.col("sheet").rlike(pattern))
 
 
-def detect_header(cells: DataFrame, pattern: str, max_rows: int = 15) -> DataFrame:
-    """Per (file, sheet), the header row: the first of the top ``max_rows``
-    rows holding a cell that matches ``pattern``.  Sheets without one are absent."""
-    hit = cells.where((F.col("row") < max_rows) & F.trim(F.col("value")).rlike(pattern))
+def detect_header(cells: DataFrame, pattern: str) -> DataFrame:
+    """Per (file, sheet), the header row: the first row
+    holding a cell that matches ``pattern``.  Sheets without one are absent."""
+    hit = cells.where(F.trim(F.col("value")).rlike(pattern))
     return hit.groupBy(*SHEET).agg(F.min("row").alias("header_row"))
 
 

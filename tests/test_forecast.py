@@ -45,7 +45,7 @@ def write_tables(d) -> None:
 
     for h, ts in enumerate(_hours(2021)):
         add(1, " north bay ", ts, 500 + 200 * math.sin(h / 24 * 2 * math.pi) + 50 * math.sin(h / 8760 * 6.28), ts)
-        add(3, "Flat Plain", ts, 80.0, ts)
+        add(3, "Flat Plain", ts, 123.4, ts)
     for h, ts in enumerate(_hours(2020)):
         add(2, "SOUTH HILL", ts, 300 + 100 * math.cos(h / 168 * 2 * math.pi) + (h % 24), ts)
     for h, ts in enumerate(_hours(2022)[:-5]):
