@@ -1,17 +1,18 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-Texts are cut into words, each with the spaces before it.  The corpus's distinct
-words are encoded as tables: their substrings, up to the longest piece, join the
-piece table; the matches of a word form its lattice, and a fold over them keeps
-the best score for each end.  Documents then look their words up.  The most
-frequent words travel to every task, a number with a set bound; the others are
-joined by document.
+Texts are cut wherever no piece holds both neighbouring characters, so that a cut
+never changes the result.  The corpus's distinct fragments are encoded as tables:
+their substrings, up to the longest piece, join the piece table, and the matches of a
+fragment form its lattice.  A fold over the lattice in order of score takes each piece
+that joins two others, which is how these models are meant to be read: the ids are
+those of the sentencepiece library.  Documents then look their fragments up.  The most
+frequent ones travel to every task, a number with a set bound; the others are joined
+by document.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 
 import numpy as np
@@ -24,21 +25,15 @@ from gridframe.llm.common import read, saved
 
 SPACE = "▁"
 #: Stands for a U+2581 that the text itself holds, which is written as bytes.
-OWN_SPACE = "￿"
-WORD = re.compile(f"{SPACE}{{1,64}}[^{SPACE}]{{0,64}}|[^{SPACE}]{{1,64}}")
-#: Words that every task holds, at most.
+OWN_SPACE = "\uffff"
+#: Characters of a fragment, at most; its places are the bits of a long.
+LONGEST = 48
+#: Fragments that every task holds, at most.
 FREQUENT = 300_000
-#: Words of one task; the matches of more wouldn't fit its memory and spill.
+#: Fragments of one task; the matches of more wouldn't fit its memory and spill.
 TASK_WORDS = 30_000
 
 
-def words(text: str | None) -> list[str]:
-    """Words with their spaces, longer ones cut every 64 characters; joined they give the text."""
-    if not text:
-        return []
-    return WORD.findall(SPACE + text.replace(SPACE, OWN_SPACE).replace(" ", SPACE))
-
-
 class Pieces:
     """The pieces of a model file with their ids and scores."""
 
@@ -51,14 +46,37 @@ class Pieces:
         self.text = {i: p.replace(SPACE, " ").encode() for p, i, _ in self.table}
         self.text |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
         self.longest = max(len(p) for p, _, _ in self.table)
-        self.worst = min(s for _, _, s in self.table) - 10.0
+        pairs = {p[i : i + 2] for p, _, _ in self.table for i in range(len(p) - 1)}
+        linked = sorted(set("".join(pairs)))
+        self.kind = np.zeros(ord(linked[-1]) + 2, np.uint16)
+        self.kind[[ord(c) for c in linked]] = np.arange(1, len(linked) + 1)
+        self.apart = np.ones((len(linked) + 1,) * 2, bool)
+        for a, b in pairs:
+            self.apart[self.kind[ord(a)], self.kind[ord(b)]] = False
+
+    def fragments(self, text: str | None) -> list[str]:
+        """Parts that no piece crosses; joined they give the text with its spaces marked.
+
+        Only a chain of more than ``LONGEST`` characters that pieces could link is
+        cut at that length.
+        """
+        if not text:
+            return []
+        text = SPACE + text.replace(SPACE, OWN_SPACE).replace(" ", SPACE)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        kinds = self.kind[np.minimum(codes, len(self.kind) - 1)]
+        cuts = np.concatenate([[0], np.flatnonzero(self.apart[kinds[:-1], kinds[1:]]) + 1, [len(codes)]])
+        if (np.diff(cuts) > LONGEST).any():
+            cuts = np.concatenate([*(np.arange(a, b, LONGEST) for a, b in zip(cuts, cuts[1:])), [len(codes)]])
+        cuts = cuts.tolist()
+        return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.text[i] for i in ids]).decode()[1:]
 
 
 def lattice(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
-    """``vocabulary`` (word, n) with ``ids``, the pieces of the highest total score.
+    """``vocabulary`` (word, n) with ``ids``, the pieces of each word.
 
     A character without a piece is written as its bytes.  The piece table is
     broadcast: the model's size bounds it.  Rows stay partitioned by word.
@@ -75,21 +93,22 @@ def lattice(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
     ids = F.array(*map(F.lit, pieces.bytes))
     spelled = F.transform(F.sequence(F.lit(1), F.octet_length(raw)),
                           lambda i: F.get(ids, F.conv(F.hex(F.substring(raw, i, F.lit(1))), 16, 10).cast("int")))
-    edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start", F.coalesce("score", F.lit(pieces.worst)).alias("score"),
+    # Bit i of a long stands for the place before character i.
+    edge = F.struct((-F.col("score")).alias("rank"), "start", "size",
+                    F.expr("shiftleft(1L, start) | shiftleft(1L, start + size)").alias("ends"),
+                    F.expr("shiftleft(1L, start + size) - shiftleft(2L, start)").alias("inside"),
                     F.when(F.col("id").isNull(), spelled).otherwise(F.array("id")).alias("ids"))
     joined = edges.groupBy("word", "n").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
 
-    def step(best, e):
-        """``best`` has the score and ids up to each place; edges come in order of their end."""
-        before = F.get(best, e["start"])
-        new = F.struct((before["score"] + e["score"]).alias("score"), F.concat(before["ids"], e["ids"]).alias("ids"))
-        last = F.get(best, e["end"])
-        return F.when(last.isNull(), F.concat(best, F.array(new))).when(
-            new["score"] > last["score"], F.concat(F.slice(best, F.lit(1), e["end"]), F.array(new))).otherwise(best)
+    def spans(cuts, e, parts: int):
+        """Does ``e`` run from cut to cut over so many parts?"""
+        return (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inside"])) == parts - 1)
 
-    empty = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    best = F.aggregate("edges", empty, step, lambda best: F.element_at(best, -1)["ids"])
-    return joined.select("word", "n", best.alias("ids"))
+    cuts = F.aggregate("edges", F.expr("shiftleft(2L, char_length(word)) - 1"), lambda cuts, e: F.when(
+        spans(cuts, e, 2), cuts.bitwiseAND(F.bitwise_not(e["inside"]))).otherwise(cuts))
+    found = joined.select("word", "n", "edges", cuts.alias("cuts"))
+    path = F.array_sort(F.transform(F.filter("edges", lambda e: spans(F.col("cuts"), e, 1)), lambda e: F.struct(e["start"], e["ids"])))
+    return found.select("word", "n", F.flatten(path["ids"]).alias("ids"))
 
 
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
@@ -106,7 +125,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update(words(text.as_py()))
+                seen.update(pieces.fragments(text.as_py()))
                 if len(seen) > 500_000:
                     yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
                     seen.clear()
@@ -116,13 +135,14 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     vocabulary = saved(vocabulary, "vocabulary")
     vocabulary = vocabulary.repartition(1 + vocabulary.count() // TASK_WORDS, "word")
     known = saved(lattice(vocabulary, pieces), "words")
-    common = {r.word: r.ids for r in known.orderBy(F.desc("n"), "word").limit(frequent).toLocalIterator()}
+    common = {r.word: np.array(r.ids, np.int32).tobytes() for r in known.orderBy(F.desc("n"), "word").limit(frequent).toLocalIterator()}
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def rare(batches):
         for batch in batches:
+            common = shared.value
             out = [(r, m, w) for r, m, t in zip(*(batch.column(c).to_pylist() for c in ("row", "mark", "text")))
-                   for w in set(words(t)) if w not in shared.value]
+                   for w in set(pieces.fragments(t)) if w not in common]
             columns = list(zip(*out)) or [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["row", "mark", "word"])
@@ -136,10 +156,11 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                 part = batch.slice(i, 256)
                 ids, exact = [], []
                 for text, more in zip(part.column("text").to_pylist(), part.column("rare").to_pylist()):
-                    own = {r["word"]: r["ids"] for r in more or []}
-                    found = [i for w in words(text) for i in (own.get(w) or shared.value[w])]
-                    ids.append(np.array(found, np.int32))
-                    exact.append(pieces.decode(found) == (text or ""))
+                    own = {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in more or []}
+                    common = shared.value
+                    found = np.frombuffer(b"".join([common.get(w) or own[w] for w in pieces.fragments(text)]), np.int32)
+                    ids.append(found)
+                    exact.append(pieces.decode(found.tolist()) == (text or ""))
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(exact)], ["id", "ids", "exact"])
 
     kind = texts.schema["id"].dataType.simpleString()

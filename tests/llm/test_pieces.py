@@ -1,38 +1,27 @@
-"""Best segmentations against plain Viterbi, and exact round trips."""
+"""Ids against those of the sentencepiece library, and exact round trips."""
 
 import os
 
-from gridframe.llm.pieces import OWN_SPACE, SPACE, Pieces, encode, words
+import sentencepiece
 
-
-def plain(word, scores, pieces):
-    best = [(0.0, [])]
-    for end in range(1, len(word) + 1):
-        found = None
-        for start in range(max(0, end - pieces.longest), end):
-            part = word[start:end]
-            if part in scores:
-                ids, score = [scores[part][0]], scores[part][1]
-            elif end - start == 1:
-                ids, score = [pieces.bytes[b] for b in part.replace(OWN_SPACE, SPACE).encode()], pieces.worst
-            else:
-                continue
-            if found is None or best[start][0] + score > found[0]:
-                found = (best[start][0] + score, best[start][1] + ids)
-        best.append(found)
-    return best[-1][1]
+from gridframe.llm.pieces import SPACE, encode
 
 
 def test_documents(spark, root):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = Pieces(model)
-    scores = {p: (i, s) for p, i, s in pieces.table}
-    docs = spark.read.parquet(f"{root}/sf0.001/documents.parquet").select("doc_id", "text").limit(60)
-    odd = [None, "", " ", "  two  spaces ", "line\nfeed\ttab", "▁own ▁▁", "漢字🙂\x00", "x" * 5000, " " * 300, "word"]
-    rows = [tuple(r) for r in docs.collect()] + [(10**6 + i, t) for i, t in enumerate(odd)] + [(None, "word word"), (10**6 + 9, "word")]
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    docs = spark.read.parquet(f"{root}/sf0.001/documents.parquet").select("doc_id", "text")
+    odd = [None, "", " ", "  two  spaces ", "line\nfeed\ttab", "漢字🙂\x00", "=" * 40, " " * 300, "word", "don't  re-enter 2,024 times...",
+           "internationalisation", "Привет, мир", "    def f(x):\n        return x", "\u0301 a\u0301"]
+    rows = [tuple(r) for r in docs.collect()] + [(10**6 + i, t) for i, t in enumerate(odd)] + [(None, "word word"), (10**6 + 8, "word")]
     table = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, ids int")
     got = encode(table, model, frequent=50).collect()
     assert all(r.exact for r in got)
-    want = [(i, [x for w in words(t) for x in plain(w, scores, pieces)]) for i, t in rows]
-    assert sorted((str(r.id), r.ids) for r in got) == sorted((str(i), ids) for i, ids in want)
+    assert sorted((str(r.id), r.ids) for r in got) == sorted((str(i), library.encode(t or "")) for i, t in rows)
     assert encode(table.limit(0), model).count() == 0
+
+
+def test_marks_of_spaces_and_long_chains_survive(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    table = spark.createDataFrame([(1, f"{SPACE}own {SPACE}{SPACE}"), (2, "x" * 5000), (3, "=" * 5000)], "doc_id long, text string")
+    assert [r.exact for r in encode(table, model).collect()] == [True] * 3
