@@ -13,7 +13,9 @@ by document.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,21 @@ from gridframe.llm.common import read, saved
 SPACE = "▁"
 #: Stands for a U+2581 that the text itself holds, which is written as bytes.
 OWN_SPACE = "\uffff"
+#: No piece goes on from another character to a space.
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Characters of a fragment, at most; its places are the bits of a long.
 LONGEST = 48
 #: Fragments that every task holds, at most.
 FREQUENT = 300_000
 #: Fragments of one task; the matches of more wouldn't fit its memory and spill.
 TASK_WORDS = 30_000
+#: Words whose ids a task remembers.
+REMEMBERED = 200_000
+
+
+def words(text: str | None) -> list[str]:
+    """Words with the spaces before them, marked; joined they give the text."""
+    return WORD.findall(SPACE + text.replace(SPACE, OWN_SPACE).replace(" ", SPACE)) if text else []
 
 
 class Pieces:
@@ -45,6 +56,8 @@ class Pieces:
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.text = {i: p.replace(SPACE, " ").encode() for p, i, _ in self.table}
         self.text |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        if any(SPACE in p.lstrip(SPACE) for p, _, _ in self.table):
+            raise ValueError("the model has pieces of several words")
         self.longest = max(len(p) for p, _, _ in self.table)
         pairs = {p[i : i + 2] for p, _, _ in self.table for i in range(len(p) - 1)}
         linked = sorted(set("".join(pairs)))
@@ -54,15 +67,12 @@ class Pieces:
         for a, b in pairs:
             self.apart[self.kind[ord(a)], self.kind[ord(b)]] = False
 
-    def fragments(self, text: str | None) -> list[str]:
-        """Parts that no piece crosses; joined they give the text with its spaces marked.
+    def fragments(self, text: str) -> list[str]:
+        """Parts of a word that no piece crosses.
 
         Only a chain of more than ``LONGEST`` characters that pieces could link is
         cut at that length.
         """
-        if not text:
-            return []
-        text = SPACE + text.replace(SPACE, OWN_SPACE).replace(" ", SPACE)
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         kinds = self.kind[np.minimum(codes, len(self.kind) - 1)]
         cuts = np.concatenate([[0], np.flatnonzero(self.apart[kinds[:-1], kinds[1:]]) + 1, [len(codes)]])
@@ -94,7 +104,7 @@ def lattice(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
     spelled = F.transform(F.sequence(F.lit(1), F.octet_length(raw)),
                           lambda i: F.get(ids, F.conv(F.hex(F.substring(raw, i, F.lit(1))), 16, 10).cast("int")))
     # Bit i of a long stands for the place before character i.
-    edge = F.struct((-F.col("score")).alias("rank"), "start", "size",
+    edge = F.struct((-F.col("score")).alias("rank"), (F.col("start") + F.col("size")).alias("end"), "size",
                     F.expr("shiftleft(1L, start) | shiftleft(1L, start + size)").alias("ends"),
                     F.expr("shiftleft(1L, start + size) - shiftleft(2L, start)").alias("inside"),
                     F.when(F.col("id").isNull(), spelled).otherwise(F.array("id")).alias("ids"))
@@ -107,7 +117,7 @@ def lattice(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
     cuts = F.aggregate("edges", F.expr("shiftleft(2L, char_length(word)) - 1"), lambda cuts, e: F.when(
         spans(cuts, e, 2), cuts.bitwiseAND(F.bitwise_not(e["inside"]))).otherwise(cuts))
     found = joined.select("word", "n", "edges", cuts.alias("cuts"))
-    path = F.array_sort(F.transform(F.filter("edges", lambda e: spans(F.col("cuts"), e, 1)), lambda e: F.struct(e["start"], e["ids"])))
+    path = F.array_sort(F.transform(F.filter("edges", lambda e: spans(F.col("cuts"), e, 1)), lambda e: F.struct(e["end"], e["ids"])))
     return found.select("word", "n", F.flatten(path["ids"]).alias("ids"))
 
 
@@ -122,14 +132,21 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), row, mark)
 
     def count(batches):
+        def parts() -> pa.RecordBatch:
+            found: Counter[str] = Counter()
+            for word, n in seen.items():
+                for part in pieces.fragments(word):
+                    found[part] += n
+            seen.clear()
+            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update(pieces.fragments(text.as_py()))
+                seen.update(words(text.as_py()))
                 if len(seen) > 500_000:
-                    yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+                    yield parts()
+        yield parts()
 
     vocabulary = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary = saved(vocabulary, "vocabulary")
@@ -139,10 +156,15 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def rare(batches):
+        common = shared.value
+
+        @lru_cache(REMEMBERED)
+        def missing(word: str) -> list[str]:
+            return [p for p in pieces.fragments(word) if p not in common]
+
         for batch in batches:
-            common = shared.value
-            out = [(r, m, w) for r, m, t in zip(*(batch.column(c).to_pylist() for c in ("row", "mark", "text")))
-                   for w in set(pieces.fragments(t)) if w not in common]
+            out = [(r, m, p) for r, m, t in zip(*(batch.column(c).to_pylist() for c in ("row", "mark", "text")))
+                   for p in {p for w in set(words(t)) for p in missing(w)}]
             columns = list(zip(*out)) or [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["row", "mark", "word"])
@@ -151,17 +173,25 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         known.select("word", "ids"), "word").groupBy("row", "mark").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
 
     def look_up(batches):
+        common = shared.value
+
+        @lru_cache(REMEMBERED)
+        def parts(word: str) -> tuple[bytes | None, list[str]]:
+            """The word's ids, or its fragments if some are rare."""
+            cut = pieces.fragments(word)
+            return (b"".join([common[p] for p in cut]), []) if all(p in common for p in cut) else (None, cut)
+
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.slice(i, 256)
-                ids, exact = [], []
+                encoded, exact = [], []
                 for text, more in zip(part.column("text").to_pylist(), part.column("rare").to_pylist()):
                     own = {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in more or []}
-                    common = shared.value
-                    found = np.frombuffer(b"".join([common.get(w) or own[w] for w in pieces.fragments(text)]), np.int32)
-                    ids.append(found)
+                    found = np.frombuffer(b"".join([ids if ids is not None else b"".join([common.get(p) or own[p] for p in cut])
+                                                    for ids, cut in map(parts, words(text))]), np.int32)
+                    encoded.append(found)
                     exact.append(pieces.decode(found.tolist()) == (text or ""))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(exact)], ["id", "ids", "exact"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(encoded, pa.list_(pa.int32())), pa.array(exact)], ["id", "ids", "exact"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.join(others, ["row", "mark"], "left").select("id", "text", "rare").mapInArrow(
