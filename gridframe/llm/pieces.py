@@ -59,27 +59,19 @@ class Pieces:
         if any(SPACE in p.lstrip(SPACE) for p, _, _ in self.table):
             raise ValueError("the model has pieces of several words")
         self.longest = max(len(p) for p, _, _ in self.table)
-        pairs = {p[i : i + 2] for p, _, _ in self.table for i in range(len(p) - 1)}
-        linked = sorted(set("".join(pairs)))
-        self.kind = np.zeros(ord(linked[-1]) + 2, np.uint16)
-        self.kind[[ord(c) for c in linked]] = np.arange(1, len(linked) + 1)
-        self.apart = np.ones((len(linked) + 1,) * 2, bool)
-        for a, b in pairs:
-            self.apart[self.kind[ord(a)], self.kind[ord(b)]] = False
-
-    def fragments(self, text: str) -> list[str]:
+        self.linked = {p[i : i + 2] for p, _, _ in self.table for i in range(len(p) - 1)}
+
+    def fragments(self, word: str) -> list[str]:
         """Parts of a word that no piece crosses.
 
         Only a chain of more than ``LONGEST`` characters that pieces could link is
         cut at that length.
         """
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        kinds = self.kind[np.minimum(codes, len(self.kind) - 1)]
-        cuts = np.concatenate([[0], np.flatnonzero(self.apart[kinds[:-1], kinds[1:]]) + 1, [len(codes)]])
-        if (np.diff(cuts) > LONGEST).any():
-            cuts = np.concatenate([*(np.arange(a, b, LONGEST) for a, b in zip(cuts, cuts[1:])), [len(codes)]])
-        cuts = cuts.tolist()
-        return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+        cuts = [0]
+        for i in range(1, len(word)):
+            if word[i - 1 : i + 1] not in self.linked or i - cuts[-1] == LONGEST:
+                cuts.append(i)
+        return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)])]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.text[i] for i in ids]).decode()[1:]
