@@ -96,8 +96,9 @@ def load_quality_report(readings: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("nulls").alias("null_values"), F.sum("negs").alias("negative_values"),
         F.sum("unm").alias("unmatched"), F.min("ts").alias("_first"), F.max("ts").alias("_last"),
     )
-    span = ((F.unix_timestamp(F.col("_last").cast("timestamp")) - F.unix_timestamp(F.col("_first").cast("timestamp")))
-            / 3600).cast("long") + 1
+    # Subtracted as they stand: through the session's time zone, clock changes would add or lose hours.
+    between = F.col("_last") - F.col("_first")
+    span = F.extract(F.lit("DAY"), between).cast("long") * 24 + F.extract(F.lit("HOUR"), between) + 1
     return out.select(
         "channel_id", "year", F.col("last.a").alias("area"),
         F.col("rows").cast("long"), (F.col("rows") - F.col("_ids")).cast("long").alias("repeated"),
