@@ -1,11 +1,12 @@
 """Near-duplicate embeddings by sorted projection passes.
 
 Each pass orders the vectors by label and by the concatenated signs of random
-projections, so near vectors mostly lie close together, and compares each block of
+projections, so near vectors mostly lie close together, and links each block of
 the order with itself and the next block.  Passes differ in their projections.
-Every vector knows its block in all passes: a pair that an earlier pass has
-compared isn't counted again, so links are counted exactly once without a list of
-all pairs.  Equal vectors are compared once, with their number.
+The links join vectors into groups.  A group can be far larger than a block, so
+links are counted afterwards, between all vectors of a group: large groups are cut
+into pieces, and each pair of pieces is a task of its own.  Equal vectors are
+compared once, with their number.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from gridframe.llm.common import Forest, components, read, saved
 from gridframe.llm.vectors import matrix, usable, vector_size
 
 PASSES, SIGNS, BLOCK = 8, 40, 512
+#: Most vectors of a group's piece, about; vectors of small groups that share a task; vectors compared with a piece at once.
+PIECE, SHARED, SLICE = 8192, 1024, 256
 
 
 def sign_keys(unit: np.ndarray, number: int) -> np.ndarray:
@@ -28,7 +31,7 @@ def sign_keys(unit: np.ndarray, number: int) -> np.ndarray:
 
 
 def blocks(vectors: DataFrame, size: int, passes: int, block: int) -> DataFrame:
-    """(id, blocks): for each vector the number of its block in every pass.
+    """(id, pass, cell): for each vector the number of its block in every pass.
 
     Sorted rows are numbered within their partition; the partitions' counts give
     the offsets, so blocks don't depend on how the rows are partitioned.
@@ -57,12 +60,49 @@ def blocks(vectors: DataFrame, size: int, passes: int, block: int) -> DataFrame:
     offsets = ordered.groupBy("part").agg(F.count("*").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     place = F.floor((F.col("offset") + F.col("at")) / block)
-    return ordered.join(offsets, "part").groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("pass", place.alias("block")))).alias("found")).select("id", F.col("found.block").alias("blocks"))
+    return ordered.join(offsets, "part").select("id", "pass", place.alias("cell"))
+
+
+def link_counts(vectors: DataFrame, groups: DataFrame, size: int, cosine: float, piece: int) -> DataFrame:
+    """(id, links) of the vectors in ``groups`` (id, component), each compared with all others of its group.
+
+    Groups of over ``piece`` vectors are cut by a hash of the id; every vector goes to
+    the tiles that pair its piece with each piece of the group.
+    """
+    large = groups.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > piece)
+    tasks = -(-groups.count() // SHARED) or 1
+    own, other = F.col("own"), F.col("other")
+    # Component numbers aren't negative, so small groups' shared tasks are numbered below zero.
+    home = F.when(F.col("n").isNull(), -1 - F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component"))
+    pieces = F.coalesce(F.ceil(F.col("n") / piece), F.lit(1))
+    members = vectors.join(groups.join(F.broadcast(large), "component", "left"), "id").select(
+        "id", "component", "copies", "vector", home.alias("home"), F.pmod(F.xxhash64("id"), pieces).alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)).alias("other"))
+    tiles = members.select("id", "component", "copies", "vector", "home", F.least(own, other).alias("first"),
+                           F.greatest(own, other).alias("second"), (own > other).cast("int").alias("late"))
+
+    def count(table: pa.Table) -> pa.Table:
+        """Links between a tile's two pieces, or within its only one."""
+        table = table.sort_by([("late", "ascending"), ("component", "ascending")])
+        unit, group, copies = matrix(table["vector"], size), table["component"].to_numpy(), table["copies"].to_numpy().astype(float)
+        first = int(np.sum(table["late"].to_numpy() == 0))
+        start = first if table["first"][0] != table["second"][0] else 0
+        links, at = np.zeros(len(table)), np.arange(len(table))
+        for low in range(0, first, SLICE):
+            a = slice(low, min(low + SLICE, first))
+            b = slice(start + np.searchsorted(group[start:], group[low]), start + np.searchsorted(group[start:], group[a.stop - 1], "right"))
+            near = (unit[a] @ unit[b].T >= cosine) & (group[a, None] == group[b]) & (at[a, None] < at[b])
+            links[a] += near @ copies[b]
+            links[b] += copies[a] @ near
+        return pa.table({"id": table["id"], "links": links.astype(np.int64)})
+
+    counted = tiles.groupBy("home", "first", "second").applyInArrow(count, "id long, links long")
+    return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                    cosine: float = 0.98, passes: int = PASSES, block: int = BLOCK) -> DataFrame:
+                    cosine: float = 0.98, passes: int = PASSES, block: int = BLOCK,
+                    piece: int = PIECE) -> DataFrame:
     """(id, links, component) of every row.
 
     Vectors of one label link when their cosine is at least ``cosine``.  ``links``
@@ -76,33 +116,24 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     fits = usable(F.col("vector"), size) & F.col("label").isNotNull() & F.col("id").isNotNull()
     distinct = saved(rows.where(fits).groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
                      .withColumn("id", F.monotonically_increasing_id()), "vectors")
-    placed = distinct.join(blocks(distinct, size, passes, block), "id")
-    home = F.posexplode("blocks").alias("pass", "cell")
-    cells = placed.select("id", "label", "copies", "vector", "blocks", home).withColumn("late", F.explode(F.array(F.lit(0), F.lit(1))))
-    cells = cells.withColumn("cell", F.col("cell") + F.col("late"))
+    cells = distinct.join(blocks(distinct, size, passes, block), "id").withColumn("late", F.explode(F.array(F.lit(0), F.lit(1))))
+    cells = cells.select("id", "label", "vector", "late", "pass", (F.col("cell") + F.col("late")).alias("cell"))
 
     def compare(table: pa.Table) -> pa.Table:
-        """Links of the cell's own block with itself and with the block before it."""
-        table = table.take(pa.compute.sort_indices(table, [("late", "ascending"), ("id", "ascending")]))
+        """Joins what links in the cell's own block and between it and the block before."""
+        table = table.sort_by([("late", "ascending"), ("id", "ascending")])
         own = int(np.sum(table["late"].to_numpy() == 0))
-        unit, ids = matrix(table["vector"], size), table["id"].to_numpy()
-        label, copies = table["label"].to_numpy(), table["copies"].to_numpy()
-        seen = table["blocks"].combine_chunks().flatten().to_numpy().reshape(-1, passes)
+        unit, ids, label = matrix(table["vector"], size), table["id"].to_numpy(), table["label"].to_numpy()
         a, b = np.nonzero(unit[:own] @ unit.T >= cosine)
         kept = (a < b) & (label[a] == label[b])
-        a, b = a[kept], b[kept]
-        for earlier in range(table["pass"][0].as_py()):
-            new = np.abs(seen[a, earlier] - seen[b, earlier]) > 1
-            a, b = a[new], b[new]
-        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         forest = Forest(len(ids))
-        forest.join(a, b)
-        hit = np.flatnonzero(links)
-        return pa.table({"id": ids[hit], "links": links[hit].astype(np.int64), "root": ids[forest.root[hit]]})
+        forest.join(a[kept], b[kept])
+        child = np.flatnonzero(forest.root != np.arange(len(ids)))
+        return pa.table({"a": ids[child], "b": ids[forest.root[child]]})
 
-    found = saved(cells.groupBy("pass", "cell").applyInArrow(compare, "id long, links long, root long"), "links")
-    groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
-    linked = distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(groups, "id", "left")
+    groups = components(cells.groupBy("pass", "cell").applyInArrow(compare, "a long, b long")).withColumnRenamed("node", "id")
+    counts = saved(link_counts(distinct, groups, size, cosine, piece), "links")
+    linked = distinct.join(counts, "id", "left").join(groups, "id", "left")
     linked = linked.withColumn("component", F.coalesce("component", "id"))
     first = linked.groupBy("component").agg(F.min("first").alias("smallest"))
     result = linked.join(first, "component").select(

@@ -45,6 +45,21 @@ def test_links_and_groups(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_group_far_larger_than_a_block(spark):
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((3600, 16))
+    base[:3000] = base[0] / np.linalg.norm(base[0]) * 4 + rng.normal(0, 0.14, (3000, 16))
+    rows = [(int(i), [float(np.float32(x)) for x in v], 1) for i, v in enumerate(base)]
+    link = cosines(rows) >= 0.98
+    np.fill_diagonal(link, False)
+    assert 0.2 < link[:3000, :3000].mean() < 0.95
+    table = spark.createDataFrame(rows, SCHEMA)
+    for piece in (700, 5000):
+        got = {r.id: r for r in near_duplicates(table, block=64, piece=piece).collect()}
+        assert [got[i].links for i in range(len(rows))] == link.sum(1).tolist()
+        assert all(got[i].component == (0 if link[i].any() else i) for i in range(3000))
+
+
 def test_neighbours(spark):
     rows = made()
     table = spark.createDataFrame(rows + ODD + rows[:3], SCHEMA)
