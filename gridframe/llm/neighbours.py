@@ -1,11 +1,8 @@
-"""Nearest neighbours by multiprobe p-stable hashing.
+"""Nearest neighbours by exact comparison.
 
-Unit vectors are hashed by Gaussian projections cut into intervals; a table's
-bucket is the tuple of its intervals.  A query visits a table's buckets in order of
-estimated success, the squared distance from its projections to the bucket, until
-they hold a set share of the vectors.  Buckets are split into cells of bounded
-size; each cell returns its best candidates by exact cosine, and the tables'
-candidates are merged.
+Rows and queries are cut into cells and groups of bounded size.  Each pair of them is
+a task that returns its best candidates by cosine; the candidates of all cells are
+merged.  Every query meets every row, so no neighbour is missed.
 """
 
 from __future__ import annotations
@@ -18,26 +15,11 @@ from pyspark.sql import functions as F
 from gridframe.llm.common import read, saved
 from gridframe.llm.vectors import matrix, usable, vector_size
 
-TABLES, PROJECTIONS, INTERVAL = 3, 6, 2.0
-#: Share of the vectors that a query's buckets hold in each table.  Measured recall of the five nearest: 0.98 and more.
-SHARE = 0.45
 CELL_ROWS, QUERY_ROWS = 4096, 1024
 
 
-def offsets(unit: np.ndarray, table: int) -> np.ndarray:
-    """Projections in units of the interval; their whole part names the bucket."""
-    rng = np.random.default_rng(table)
-    return (unit @ rng.standard_normal((unit.shape[1], PROJECTIONS)) + rng.uniform(0, INTERVAL, PROJECTIONS)) / INTERVAL
-
-
-def names(cells: np.ndarray) -> np.ndarray:
-    """A bucket's intervals as one number, eight bits each; unit vectors stay far inside."""
-    return (np.clip(cells + 128, 0, 255).astype(np.int64) << (8 * np.arange(PROJECTIONS))).sum(1)
-
-
-def nearest(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding",
-            share: float = SHARE) -> DataFrame:
-    """(query_id, rank, id, score): for each query the ``k`` nearest other rows found.
+def nearest(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """(query_id, rank, id, score): for each query the ``k`` nearest other rows, all if there are fewer.
 
     ``queries`` has the columns of ``rows``.  Score is the cosine in double precision;
     ties go to the smaller id.  Rows without id and vectors that are null, zero, of
@@ -52,63 +34,29 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
 
     rows, queries = prepared(rows, "index-rows"), prepared(queries, "queries")
 
-    def place(batches):
-        for batch in batches:
-            unit = matrix(batch.column("vector"), size)
-            for table in range(TABLES):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(unit), table, np.int32)), pa.array(names(np.floor(offsets(unit, table)))), *batch.columns],
-                    ["table", "bucket", "id", "vector"])
-
-    vector = rows.schema["vector"].dataType.simpleString()
-    index = rows.mapInArrow(place, f"table int, bucket long, id long, vector {vector}")
-    sizes = index.groupBy("table", "bucket").agg(F.count("*").alias("n"))
-    # Whole buckets are packed into cells; the number of buckets depends on the hash alone, not on the rows.
-    held = {t: ([], []) for t in range(TABLES)}
-    for r in sizes.orderBy("table", "bucket").collect():
-        held[r.table][0].append(r.bucket), held[r.table][1].append(r.n)
-    held = {t: (np.array(b, np.int64), np.array(n, np.int64)) for t, (b, n) in held.items()}
-
-    def probe(batches):
-        for batch in batches:
-            unit = matrix(batch.column("vector"), size)
-            for table, (buckets, counts) in held.items():
-                low = (buckets[:, None] >> (8 * np.arange(PROJECTIONS)) & 255) - 128
-                for i, at in enumerate(offsets(unit, table)):
-                    away = (np.maximum(np.maximum(low - at, at - low - 1), 0) ** 2).sum(1)
-                    order = np.argsort(away, kind="stable")
-                    last = np.searchsorted(np.cumsum(counts[order]), share * counts.sum()) + 1
-                    yield pa.RecordBatch.from_pydict({
-                        "table": pa.array([table], pa.int32()), "buckets": [np.sort(buckets[order[:last]])],
-                        "query_id": batch.column("id").slice(i, 1), "query": batch.column("vector").slice(i, 1)})
-
-    probes = queries.mapInArrow(probe, f"table int, buckets array<long>, query_id long, query {vector}")
-    total = max(1, sum(int(n.sum()) for _, n in held.values()) // TABLES)
-    parts = -(-total // CELL_ROWS)
+    parts = -(-rows.count() // CELL_ROWS) or 1
     query_parts = -(-queries.count() // QUERY_ROWS) or 1
-    cell = F.pmod(F.xxhash64("id"), F.lit(parts))
-    group = F.pmod(F.xxhash64("query_id"), F.lit(query_parts))
-    left = index.withColumn("cell", cell).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))))
-    right = probes.withColumn("group", group).withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    cell, group = F.pmod(F.xxhash64("id"), F.lit(parts)), F.pmod(F.xxhash64("id"), F.lit(query_parts))
+    left = rows.withColumn("cell", cell).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))))
+    right = queries.withColumn("group", group).withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def best(found: pa.Table, asked: pa.Table) -> pa.Table:
         out = {"query_id": [], "id": [], "score": []}
         if len(found) and len(asked):
-            found = found.sort_by("id")
-            ids, bucket, unit = found["id"].to_numpy(), found["bucket"].to_numpy(), matrix(found["vector"], size)
-            scores = matrix(asked["query"], size) @ unit.T
-            for query, visited, row in zip(asked["query_id"].to_pylist(), asked["buckets"], scores):
-                visited = visited.values.to_numpy()
-                place = np.minimum(np.searchsorted(visited, bucket), len(visited) - 1)
-                seen = np.flatnonzero((visited[place] == bucket) & (ids != query))
+            ids, wanted = found["id"].to_numpy(), asked["id"].to_numpy()
+            scores = matrix(asked["vector"], size) @ matrix(found["vector"], size).T
+            scores[wanted[:, None] == ids] = -np.inf
+            least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+            for query, row, low in zip(wanted.tolist(), scores, least):
+                seen = np.flatnonzero((row >= low) & (row > -np.inf))
                 top = seen[np.lexsort((ids[seen], -row[seen]))[:k]]
                 out["query_id"] += [query] * len(top)
                 out["id"] += ids[top].tolist()
                 out["score"] += row[top].tolist()
         return pa.table(out, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
 
-    keys = ["table", "cell", "group"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(best, "query_id long, id long, score double")
+    found = left.groupBy("cell", "group").cogroup(right.groupBy("cell", "group")).applyInArrow(
+        best, "query_id long, id long, score double")
     merged = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return merged.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

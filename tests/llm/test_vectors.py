@@ -73,7 +73,7 @@ def test_neighbours(spark):
         assert all(abs(r.score - near[query, r.id]) < 1e-12 for r in mine)
         hits += len({r.id for r in mine} & set(np.lexsort((np.arange(len(rows)), -near[query].round(12)))[:5].tolist()))
     assert {r.query_id for r in got} == set(range(0, len(rows), 50))
-    assert hits / len(got) > 0.93
+    assert hits == len(got)
     few = spark.createDataFrame(rows[:3], SCHEMA)
     assert nearest(few, few, 5).count() == 6
     assert nearest(few.limit(0), few.limit(0), 5).count() == 0
