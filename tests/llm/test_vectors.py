@@ -76,4 +76,6 @@ def test_neighbours(spark):
     assert hits == len(got)
     few = spark.createDataFrame(rows[:3], SCHEMA)
     assert nearest(few, few, 5).count() == 6
+    apart = spark.createDataFrame(rows[100:104], SCHEMA)
+    assert nearest(apart, apart, 5).count() == 12
     assert nearest(few.limit(0), few.limit(0), 5).count() == 0
