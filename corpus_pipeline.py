@@ -20,12 +20,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, words=4, max_bits=4)
-    kept = found.where(F.col("id").eqNullSafe(F.col("component"))).select("id").distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    return rows if repeated.isEmpty() else rows.dropDuplicates(["doc_id"])
+    """One document, that of the smallest id, of each group of near duplicates.
+
+    Ids may be missing or repeat, so each document is known by a key of its own.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = saved(docs.withColumn("_key", key), "keyed-documents")
+    found = simhash.near_duplicates(keyed, id_col="_key", words=4, max_bits=4)
+    kept = found.where(F.col("id.row") == F.col("component.row")).select(F.col("id.row").alias("_row"))
+    return keyed.join(kept, F.col("_key.row") == F.col("_row"), "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

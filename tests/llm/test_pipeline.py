@@ -32,3 +32,15 @@ def test_stages(spark, scratch_dir):
     assert all(cut[i].text == texts[i] for i in range(200)) and all(r.n_chars == len(r.text or "") for r in cut.values() if r.text)
     result = corpus_pipeline.run(spark, scratch_dir)
     assert result.where("not exact").isEmpty() and {r.doc_id for r in result.collect()} <= set(cut)
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(spark, scratch_dir):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(80)) for _ in range(9)]
+    ids = [None, None, None, 7, 7, 7, 8, None, 5]
+    rows = [*zip(ids, texts), (None, texts[0]), (9, texts[1]), (7, texts[3]), (6, texts[4]), (3, texts[6])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    assert left.columns == docs.columns
+    named = dict(zip(texts, ids)) | {texts[1]: 9, texts[4]: 6, texts[6]: 3}
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted(named.items())
