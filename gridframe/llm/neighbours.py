@@ -36,7 +36,8 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
 
     parts = -(-rows.count() // CELL_ROWS) or 1
     query_parts = -(-queries.count() // QUERY_ROWS) or 1
-    cell, group = F.pmod(F.xxhash64("id"), F.lit(parts)), F.pmod(F.xxhash64("id"), F.lit(query_parts))
+    # Both sides' keys are int: equal numbers of another type are hashed to other partitions.
+    cell, group = (F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in (parts, query_parts))
     left = rows.withColumn("cell", cell).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))))
     right = queries.withColumn("group", group).withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
