@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+#: Folders of the tables that ``saved`` wrote, and of those written since ``noted`` began.
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+NOTES: list[list[str]] = []
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -22,7 +30,34 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{checkpoint_dir(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    FOLDERS[table] = path
+    for notes in NOTES:
+        notes.append(path)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``saved`` wrote, once all that reads them is saved itself."""
+    for table in tables:
+        remove(table.sparkSession, [FOLDERS.pop(table)])
+
+
+def remove(spark: SparkSession, folders: list[str]) -> None:
+    """Empty a list of folders that ``saved`` made, and remove them; some may be gone already."""
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def noted(folders: list[str]) -> Iterator[None]:
+    """Adds the folders of all tables that ``saved`` writes meanwhile to ``folders``."""
+    NOTES.append(folders)
+    try:
+        yield
+    finally:
+        NOTES.pop()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

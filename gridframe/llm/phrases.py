@@ -6,8 +6,9 @@ every phrase is an interval of places, and the words before an interval's places
 all phrases that are longer by one word.  Their counts are summed over the shards.
 
 A frequent phrase holds only frequent words and pairs.  So words are counted
-first and pairs next, and sequences are cut at whatever is too rare.  What a
-shard needs to know of them reaches it by joins on its number, never as a broadcast.
+first and pairs next, and sequences are cut at whatever is too rare.  Words reach
+their shards by a join.  Pairs travel to every task as a filter of set size, which may
+let rare pairs through, at the cost of some work, but never stops a frequent one.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridframe.llm.common import read, saved
+from gridframe.llm.common import discard, read, saved
+from gridframe.operators.reshape import file_positions
 
 #: No phrase crosses one of these characters.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + BREAKS, string.ascii_lowercase.encode() + b" " + b"\n" * len(BREAKS))
-#: Words of a shard, about; bytes of text cut into words at once, at least.
-SHARD_WORDS, TOGETHER = 2_000_000, 1 << 20
+#: Words that a task holds in unfinished shards; bytes of text cut into words at once, at least.
+SHARD_WORDS, TOGETHER = 6_000_000, 1 << 20
+#: Bits of the pair filter, at most: 128 MB.
+FILTER_BITS = 1 << 30
 #: Stands in sequences for a break and for words and links that are too rare.
 CUT = -1
 
@@ -52,18 +56,17 @@ def number_words(batches):
     """Shards (shard, lang, sequence, words, counts) of the texts of one task; null texts are empty."""
     task, number, shards = TaskContext.get().partitionId(), 0, {}
 
-    def flush():
+    def finish(lang: str) -> pa.RecordBatch:
         nonlocal number
-        for lang, (numbers, parts) in shards.items():
-            sequence = np.concatenate(parts)
-            counts = np.bincount(sequence, minlength=len(numbers))
-            yield pa.RecordBatch.from_pydict({
-                "shard": pa.array([task << 32 | number]), "lang": pa.array([lang], pa.string()), "sequence": [sequence.tobytes()],
-                "words": pa.array([list(numbers)[2:]], pa.list_(pa.binary())), "counts": pa.array([counts[2:]], pa.list_(pa.int64()))})
-            number += 1
-        shards.clear()
-
-    size = 0
+        numbers, parts = shards.pop(lang)
+        sequence = np.concatenate(parts)
+        counts = np.bincount(sequence, minlength=len(numbers))
+        number += 1
+        return pa.RecordBatch.from_pydict({
+            "shard": pa.array([task << 32 | number]), "lang": pa.array([lang], pa.string()), "sequence": [sequence.tobytes()],
+            "words": pa.array([list(numbers)[2:]], pa.list_(pa.binary())), "counts": pa.array([counts[2:]], pa.list_(pa.int64()))})
+
+    sizes: dict[str, int] = {}
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             for block in blocks((text.as_py() or b"").translate(FOLD)):
@@ -71,11 +74,13 @@ def number_words(batches):
                 words = (block.replace(b"\n", b" \n ") + b" \n").split(b" ")
                 sequence = np.array(list(map(numbers.__getitem__, words)), np.int32)
                 parts.append(sequence[sequence != 1])
-                size += len(parts[-1])
-                if size > SHARD_WORDS:
-                    yield from flush()
-                    size = 0
-    yield from flush()
+                sizes[lang] = sizes.get(lang, 0) + len(parts[-1])
+                if sum(sizes.values()) > SHARD_WORDS:  # the largest shard is done; the others go on growing
+                    done = max(sizes, key=sizes.get)
+                    del sizes[done]
+                    yield finish(done)
+    for lang in list(shards):
+        yield finish(lang)
 
 
 def count_phrases(sequence: np.ndarray, longest: int):
@@ -104,32 +109,61 @@ def count_phrases(sequence: np.ndarray, longest: int):
         yield words[phrases[whole]], np.diff(start, append=len(text))[whole]
 
 
-def phrase_batch(shard: int, sequence: np.ndarray, shortest: int, longest: int) -> pa.Table:
-    """(shard, phrase, n) of one shard."""
-    found = list(count_phrases(sequence, longest))[shortest - 1 :]
+def phrase_table(sequence: np.ndarray, longest: int) -> pa.Table:
+    """(phrase, n) of the phrases of three words and more."""
+    found = list(count_phrases(sequence, longest))[2:]
     sizes = np.concatenate([np.full(len(p), p.shape[1]) for p, _ in found])
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    phrases = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([p.ravel() for p, _ in found])))
-    return pa.table({"shard": np.full(len(sizes), shard), "phrase": phrases, "n": np.concatenate([n for _, n in found])})
+    phrases = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([p.ravel() for p, _ in found]).astype(np.int32)))
+    return pa.table({"phrase": phrases, "n": np.concatenate([n for _, n in found])})
+
+
+def place(pairs: np.ndarray, bits: int) -> np.ndarray:
+    """The bit of each pair in a filter of ``bits`` bits, a power of two."""
+    mixed = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+
+
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """Bits that are set where a pair belongs, sixteen for each pair up to ``FILTER_BITS``."""
+    bits = min(FILTER_BITS, max(1 << 15, 1 << (16 * pairs.count()).bit_length()))
+
+    def places(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(place(batch.column("pair").to_numpy(), bits) + 1)], ["bit"])
+
+    # Spark's bitmaps hold 2**15 bits each, counted from one.
+    parts = pairs.select("pair").mapInArrow(places, "bit long").groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap"))
+    out = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():
+        out[row.part - 1] = np.frombuffer(row.bitmap, np.uint8)
+    return out.ravel()
 
 
 def keep_frequent_words(shard: pa.Table, words: pa.Table) -> pa.Table:
     """The shard's sequence in the numbers that frequent words have in all shards."""
-    ids = np.full(1 + max(words["place"].to_numpy(), default=0), CUT)
+    ids = np.full(1 + max(words["place"].to_numpy(), default=0), CUT, np.int32)
     ids[words["place"].to_numpy()] = words["id"].to_numpy()
     sequence = np.frombuffer(shard["sequence"][0].as_py(), np.int32) - 2
-    sequence = np.where((sequence >= 0) & (sequence < len(ids)), ids[np.clip(sequence, 0, len(ids) - 1)], CUT)
+    sequence = np.where((sequence >= 0) & (sequence < len(ids)), ids[np.clip(sequence, 0, len(ids) - 1)], np.int32(CUT))
     sequence = sequence[(sequence != CUT) | (np.roll(sequence, 1) != CUT)]
     return pa.table({"shard": shard["shard"], "sequence": [sequence.tobytes()]})
 
 
-def cut_rare_pairs(sequence: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """``sequence`` with a cut wherever two neighbours aren't among ``pairs``; lone words go."""
-    words, text = np.unique(sequence, return_inverse=True)
-    linked = np.isin(text[:-1] * len(words) + text[1:], np.searchsorted(words, pairs) @ [len(words), 1])
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pairs of words as one number each."""
+    return first.astype(np.int64) << 32 | second
+
+
+def cut_rare_pairs(sequence: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """``sequence`` with a cut between neighbours that the filter doesn't know; lone words go."""
+    linked = (sequence[:-1] != CUT) & (sequence[1:] != CUT)
+    at = place(joined(sequence[:-1], sequence[1:])[linked], 8 * len(frequent))
+    linked[linked] = frequent[at >> 3] >> (at & 7).astype(np.uint8) & 1
     kept = np.append(linked, False) | np.insert(linked, 0, False)
-    cuts = kept & ~np.append(linked, False)
-    return np.insert(sequence[kept], np.flatnonzero(cuts[kept]) + 1, CUT)
+    ends = kept & ~np.append(linked, False)
+    return np.insert(sequence[kept], np.flatnonzero(ends[kept]) + 1, CUT)
 
 
 def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, least: int, longest: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -142,36 +176,37 @@ def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, least: int,
     langs = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("words"))
     places = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "one")).select("shard", "lang", "place", "one.*")
     words = places.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("n")).where(F.col("n") >= least)
-    words = saved(words.withColumn("id", F.monotonically_increasing_id()), "frequent-words")
-
-    def read_sequence(shard: pa.Table) -> tuple[int, np.ndarray]:
-        return shard["shard"][0].as_py(), np.frombuffer(shard["sequence"][0].as_py(), np.int64)
+    counted = saved(words, "frequent-words")
+    words = saved(file_positions(counted, "id").withColumn("id", F.col("id").cast("int")), "numbered-words")
+    known = places.join(words.select("lang", F.col("word").alias("words"), "id"), ["lang", "words"]).select(F.col("shard").alias("of"), "place", "id")
+    sequences = saved(shards.select("shard", "sequence").groupBy("shard").cogroup(known.groupBy("of")).applyInArrow(
+        keep_frequent_words, "shard long, sequence binary"), "frequent-sequences").select("sequence")
+    sequences = sequences.where(F.octet_length("sequence") > 0)
+    langs = saved(langs, "languages")
+    discard(shards, counted)
 
-    def pairs_of_shard(batches):
+    def each_sequence(batches):
         for batch in batches:
-            for i in range(len(batch)):
-                yield from phrase_batch(*read_sequence(pa.Table.from_batches([batch.slice(i, 1)])), 2, 2).to_batches()
+            for sequence in batch.column("sequence"):
+                yield np.frombuffer(sequence.as_py(), np.int32)
 
-    def longer(shard: pa.Table, pairs: pa.Table) -> pa.Table:
-        number, sequence = read_sequence(shard)
-        return phrase_batch(number, cut_rare_pairs(sequence, pairs["phrase"].combine_chunks().flatten().to_numpy().reshape(-1, 2)), 3, longest)
+    def count_pairs(batches):
+        for sequence in each_sequence(batches):
+            *_, (pairs, n) = count_phrases(sequence, 2)
+            yield from pa.table({"pair": joined(pairs[:, 0], pairs[:, 1]), "n": n}).to_batches(1 << 16)
 
-    known = places.join(words.select("lang", F.col("word").alias("words"), "id"), ["lang", "words"]).select(F.col("shard").alias("of"), "place", "id")
-    sequences = saved(shards.select("shard", "sequence").groupBy("shard").cogroup(known.groupBy("of")).applyInArrow(
-        keep_frequent_words, "shard long, sequence binary"), "frequent-sequences")
-    phrase = "shard long, phrase array<long>, n long"
+    pairs = saved(sequences.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-pairs")
+    both = F.array(F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
+    phrases = words.select(F.array("id").alias("phrase"), "n").unionByName(pairs.select(both.alias("phrase"), "n"))
+    if longest > 2:
+        frequent = docs.sparkSession.sparkContext.broadcast(pair_filter(pairs))
 
-    def total(found: DataFrame) -> DataFrame:
-        return found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        def count_longer(batches):
+            for sequence in each_sequence(batches):
+                yield from phrase_table(cut_rare_pairs(sequence, frequent.value), longest).to_batches(1 << 16)
 
-    found = saved(sequences.mapInArrow(pairs_of_shard, phrase), "pairs-by-shard")
-    pairs = saved(total(found), "frequent-pairs")
-    phrases = words.select(F.array("id").alias("phrase"), "n").unionByName(pairs)
-    if longest > 2:
-        near = found.join(pairs.select("phrase"), "phrase").select("shard", "phrase")
-        # Shards without a frequent pair have no longer phrase either.
-        rest = sequences.join(near.select("shard").distinct(), "shard", "left_semi")
-        phrases = phrases.unionByName(total(rest.groupBy("shard").cogroup(near.groupBy("shard")).applyInArrow(longer, phrase)))
+        longer = sequences.mapInArrow(count_longer, "phrase array<int>, n long")
+        phrases = phrases.unionByName(longer.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return langs, words.select("id", "lang", "word"), saved(phrases, "frequent-phrases")
 
 

@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.llm.common import read, saved
+from gridframe.llm.common import discard, read, saved
 
 SPACE = "▁"
 #: Stands for a U+2581 that the text itself holds, which is written as bytes.
@@ -132,9 +132,10 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
 
     vocabulary = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary = saved(vocabulary, "vocabulary")
-    vocabulary = vocabulary.repartition(1 + vocabulary.count() // TASK_WORDS, "word")
+    counted = saved(vocabulary, "vocabulary")
+    vocabulary = counted.repartition(1 + counted.count() // TASK_WORDS, "word")
     known = saved(lattice(vocabulary, pieces), "words")
+    discard(counted)
     common = {r.word: np.array(r.ids, np.int32).tobytes() for r in known.orderBy(F.desc("n"), "word").limit(frequent).toLocalIterator()}
     shared = docs.sparkSession.sparkContext.broadcast(common)
 

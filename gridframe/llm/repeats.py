@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.llm.common import read, saved
+from gridframe.llm.common import discard, read, saved
 from gridframe.llm.suffixes import common_prefixes, suffix_array
 
 ANCHOR = 40
@@ -135,7 +135,7 @@ def starts(segments: DataFrame, length: int, row: str) -> DataFrame:
 
 
 def repeat_places(texts: DataFrame, length: int) -> DataFrame:
-    """(row, mark, first, last): ranges of places where repeated strings start."""
+    """A table (row, mark, first, last) of the ranges of places where repeated strings start."""
     def find(batches):
         for batch in batches:
             for start, part in slices(batch):
@@ -167,11 +167,14 @@ def repeat_places(texts: DataFrame, length: int) -> DataFrame:
     cuts = texts.join(near, ["row", "mark"]).select("row", "mark", "text", "found").mapInArrow(
         cut, "anchor long, row long, mark int, first int, part binary")
     cuts = saved(cuts, "cuts")
+    discard(found)
     sorted_cuts = cuts.where("anchor is not null").repartition("anchor").sortWithinPartitions("anchor")
     single = cuts.where("anchor is null")
     twice = single.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
-    return starts(sorted_cuts, length, place).unionByName(
-        single.join(twice, "part").select("row", "mark", "first", F.col("first").alias("last")))
+    places = saved(starts(sorted_cuts, length, place).unionByName(
+        single.join(twice, "part").select("row", "mark", "first", F.col("first").alias("last"))), "places")
+    discard(cuts)
+    return places
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
@@ -188,7 +191,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     row, mark = F.xxhash64(F.col(id_col)), F.shiftright(F.xxhash64(F.col(text_col)), 32).cast("int")
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     places = repeat_places(docs.select(row.alias("row"), mark.alias("mark"), text.alias("text")), length)
-    spans = saved(places.groupBy("row", "mark").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
+    spans = places.groupBy("row", "mark").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def cut(batches):
         for batch in batches:

@@ -29,7 +29,7 @@ def test_stages(spark, scratch_dir):
     assert set(left["near duplicates"]) == set(left["toxicity"]) - {301, 302, 306}
     cut = left["repeated strings"]
     assert set(cut) == set(left["near duplicates"]) and passage[:200] not in cut[303].text
-    assert all(cut[i].text == texts[i] for i in range(200)) and all(r.n_chars == len(r.text or "") for r in cut.values() if r.text)
+    assert all(cut[i].text == texts[i] for i in range(200)) and cut[305].text is None and all(r.n_chars == len(r.text or "") for r in cut.values() if r.text)
     result = corpus_pipeline.run(spark, scratch_dir)
     assert result.where("not exact").isEmpty() and {r.doc_id for r in result.collect()} <= set(cut)
 
@@ -44,3 +44,11 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark, scratch_dir):
     assert left.columns == docs.columns
     named = dict(zip(texts, ids)) | {texts[1]: 9, texts[4]: 6, texts[6]: 3}
     assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted(named.items())
+
+
+def test_cut_repeats_leaves_other_columns_and_empty_texts(spark, scratch_dir):
+    passage = "a passage that two texts share " * 10
+    rows = [(1, passage + "one", 7, 8, "x"), (2, "two:" + passage, 9, 10, "y"), (3, "", 11, 12, None), (4, None, 13, 14, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int, n_bytes int, missing string")
+    left = {r.doc_id: tuple(r) for r in corpus_pipeline.cut_repeats(spark, docs, scratch_dir).collect()}
+    assert left == {1: (1, "one", 7, 8, "x"), 2: (2, "two:", 9, 10, "y"), 3: rows[2], 4: rows[3]}
