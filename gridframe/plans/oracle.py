@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from gridframe.plans import model_inputs
 from gridframe.plans import (
-    assumptions, checks, demand, emissions, fuel, load, plants, profiles, register, reports, resources, topology,
-    transmission,
+    assumptions, checks, demand, emissions, fuel, load, named_plants, new_builds, plants, profiles, register, reports,
+    resources, topology, transmission,
 )
 
 STREAM_SQL = load._HOURLY_CTE + "SELECT zone, zone_id, ts, demand_mw, channels FROM hourly"
@@ -78,4 +78,7 @@ ORACLE_SQL: dict[str, str] = {
     "storage_table": resources.STORAGE_TABLE_SQL,
     "check_inputs": checks.CHECK_INPUTS_SQL,
     "annual_series": model_inputs.ANNUAL_SERIES_SQL,
+    "publish_demand_cycles": demand.PUBLISH_DEMAND_CYCLES_SQL,
+    "finalize_new_builds": new_builds.FINALIZE_NEW_BUILDS_SQL,
+    "match_named_plants": named_plants.MATCH_NAMED_PLANTS_SQL,
 }

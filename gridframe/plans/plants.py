@@ -30,6 +30,11 @@ FIRST_MODEL_YEAR = 2000
 GROUP = ["type_key", "plant_tech", "fuel", "zone", "market", "zone_id", "plant_type"]
 
 
+def type_key(plant_type: F.Column, plant_tech: F.Column) -> F.Column:
+    """The plant type, followed by the technology where that matters."""
+    return F.when(plant_tech.isin(TECH_KEYED), F.concat(plant_type, F.lit("-"), plant_tech)).otherwise(plant_type)
+
+
 def existing_plants(register: DataFrame, zones: DataFrame) -> DataFrame:
     """Operating-fleet rows in model layout, zones mapped to the zone table."""
     status = text_key("status")
@@ -42,13 +47,13 @@ def existing_plants(register: DataFrame, zones: DataFrame) -> DataFrame:
     start = F.year("start_date")
     return joined.select(
         "plant_id", "name",
-        F.when(tech.isin(TECH_KEYED), F.concat(ptype, F.lit("-"), tech)).otherwise(ptype).alias("type_key"),
+        type_key(ptype, tech).alias("type_key"),
         ptype.alias("plant_type"), tech.alias("plant_tech"),
         "fuel", "second_fuel", F.col("_zone").alias("zone"), "zone_id", "market", "country",
         F.when(start.isNotNull(), F.greatest(start, F.lit(FIRST_MODEL_YEAR))).cast("int").alias("start_year"),
         F.year("end_date").cast("int").alias("end_year"),
         "available_mw", "heat_rate",
-        F.year("start_date").cast("int").alias("_start_raw"),
+        F.year("start_date").cast("int").alias("_start_raw"), "start_date", "end_date",
     )
 
 

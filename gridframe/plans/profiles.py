@@ -133,15 +133,19 @@ def weekly_series(scaled: DataFrame) -> DataFrame:
     return week.select("series_id", F.col("hour_of_week").cast("int"), value.alias("value"))
 
 
-def hourly_series(profiles: DataFrame, zones: DataFrame, long: DataFrame) -> DataFrame:
-    """Unfloored hourly outage values per series, day and hour."""
+def _scaled_hours(profiles: DataFrame, zones: DataFrame, long: DataFrame) -> DataFrame:
+    """The newest year's hours of each zone's profiles with every model year's capacity factor."""
     s = zone_series(newest_year(profiles), zones)
     s = s.withColumn("_mean", F.avg("shape").over(Window.partitionBy("shape_name", "plant_type")))
     s = s.where(F.col("_mean") != 0)
     cf = capacity_factors(zones, long).withColumnRenamed("year", "model_year")
-    j = s.join(cf, ["zone", "country", "plant_type"])
+    return s.join(cf, ["zone", "country", "plant_type"])
+
+
+def hourly_series(profiles: DataFrame, zones: DataFrame, long: DataFrame) -> DataFrame:
+    """Unfloored hourly outage values per series, day and hour."""
     scaled = F.col("shape") / F.col("_mean") * F.col("cf")
-    return j.select(
+    return _scaled_hours(profiles, zones, long).select(
         _series_id(F.col("model_year"), F.col("zone"), F.col("plant_type"), F.col("month")).alias("series_id"),
         "day", "hour_of_day", (100.0 * (1.0 - scaled)).alias("value"),
     )
@@ -158,6 +162,15 @@ def monthly_pointers(scaled: DataFrame) -> DataFrame:
     return wide.select("shape_key", "year", *[F.col(str(m)).alias(f"m{m}") for m in range(1, 13)])
 
 
+def hourly_pointers(profiles: DataFrame, zones: DataFrame, long: DataFrame) -> DataFrame:
+    """Per zone, type and year, the hourly series of each month; plants refer to ``maintenance_id``."""
+    series = _scaled_hours(profiles, zones, long).select("zone", "plant_type", F.col("model_year").alias("year"), "month").distinct()
+    key = F.concat_ws("_", "zone", "plant_type")
+    pointer = F.concat(F.lit("hr_"), _series_id(F.col("year"), F.col("zone"), F.col("plant_type"), F.col("month")))
+    months = [F.max(F.when(F.col("month") == m, pointer)).alias(f"m{m}") for m in range(1, 13)]
+    return series.groupBy(key.alias("shape_key"), F.concat(F.lit("mn_"), key).alias("maintenance_id"), F.col("year").cast("int").alias("year")).agg(*months)
+
+
 # ------------------------------------------------------------------ job wrappers
 
 
@@ -195,6 +208,13 @@ def hourly_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          ingest_assumptions_job(spark, data_dir, False))
 
 
+def hourly_pointers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridframe.plans.assumptions import ingest_assumptions_job
+
+    return hourly_pointers(ingest_profiles_job(spark, data_dir), read_table(spark, data_dir, "grid_zones"),
+                           ingest_assumptions_job(spark, data_dir, False))
+
+
 def monthly_pointers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_pointers(scale_profiles_job(spark, data_dir))
 

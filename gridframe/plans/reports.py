@@ -71,6 +71,21 @@ def fuel_report(output: DataFrame) -> DataFrame:
     )
 
 
+def group_revenue(output: DataFrame, summary: DataFrame) -> DataFrame:
+    """Monthly output of each resource group, valued at its zone's average price in the same run.
+
+    Zones compare without spaces; groups without a price stay."""
+    keys = ["run_id", "report_year", "report_month"]
+    prices = summary.groupBy(*keys, _zone_key("zone").alias("_zone")).agg(F.avg("avg_price").alias("price"))
+    monthly = output.where(F.col("time_period") == "Monthly").groupBy(*keys, "name", "zone").agg(F.sum("output_mwh").alias("output_mwh"))
+    return monthly.withColumn("_zone", _zone_key("zone")).join(prices, [*keys, "_zone"], "left").select(
+        *keys, "name", "zone", "output_mwh", "price", (F.col("output_mwh") * F.col("price")).alias("revenue"))
+
+
+def _zone_key(zone: str) -> F.Column:
+    return F.lower(F.translate(zone, " \u00a0", ""))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -108,6 +123,10 @@ def zone_price_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_price_summary(read_table(spark, data_dir, "zone_prices"))
 
 
+def group_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return group_revenue(read_table(spark, data_dir, "group_output"), zone_price_summary_job(spark, data_dir))
+
+
 def group_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_report(read_table(spark, data_dir, "group_output"))
 

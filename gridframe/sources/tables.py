@@ -51,6 +51,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("reading_id", L), ("channel_id", L), ("area", S), ("ts", TS),
         ("demand_mw", D), ("quality", S), ("loaded_at", TS),
     ),
+    "load_archive": _schema(
+        ("reading_id", L), ("channel_id", L), ("area", S), ("ts", TS),
+        ("demand_mw", D), ("quality", S), ("loaded_at", TS),
+    ),
+    "hydro_sheets": _schema(
+        ("sheet", S), ("level_name", S), ("level", S), ("shape_name", S), ("shape_year", I),
+        *((f"m{m}", D) for m in range(1, 13)), ("country", S), ("minimum", D), ("maximum", D),
+        ("energy_shift_method", S), ("sus_maximum", D), ("sus_number", I),
+    ),
+    "market_rules": _schema(
+        ("rule_no", L), ("country", S), ("market", S), ("zone", S), ("plant_type", S), ("fuel", S),
+        ("min_capacity_pct", D), ("fuel_override", S),
+    ),
     "zone_prices": _schema(
         ("result_id", L), ("run_id", L), ("name", S), ("condition", S),
         ("time_period", S), ("report_year", I), ("report_month", I),
@@ -77,6 +90,9 @@ WIDE_LABELS: dict[str, T.StructType] = {
         ("dataset_id", L), ("update_cycle", S), ("dataset_name", S), ("country", S),
         ("area", S), ("metric", S), ("sector", S), ("units", S),
     ),
+    "newbuild_sheet": _schema(
+        ("zone", S), ("plant_type", S), ("plant_tech", S), ("fuel", S), ("build_group", S),
+    ),
     "wheeling_tariffs": _schema(
         ("link_name", S), ("source_province", S), ("source_grid", S),
         ("destination_province", S), ("destination_grid", S),

@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "grid_zones", "assumption_sheets", "fuel_sheet", "demand_outlook", "line_register",
     "wheeling_tariffs", "renewable_shapes", "plant_register", "register_edits", "load_readings",
-    "zone_prices", "group_output",
+    "zone_prices", "group_output", "newbuild_sheet", "hydro_sheets", "market_rules", "load_archive",
 ]
 
 
