@@ -24,7 +24,6 @@ WIDTH = 4096
 #: Training documents of each language, at most.
 SAMPLE = 1000
 CENTROIDS = 4
-LETTER = re.compile(r"[^\W\d_]")
 #: Texts whose sequences are counted together, which bounds the memory used.
 TOGETHER = 128
 
@@ -109,7 +108,7 @@ def identify(docs: DataFrame, model: Centroids, id_col: str = "doc_id", text_col
             for i in range(0, len(batch), TOGETHER):
                 part = batch.slice(i, TOGETHER)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                letters = np.array([bool(model.languages and LETTER.search(t)) for t in texts])
+                letters = np.array([bool(model.languages) and any(map(str.isalpha, t)) for t in texts])
                 if model.languages:
                     near = weigh(trigram_counts(texts), model.rarity) @ model.centres.T
                     names, best = np.array(model.languages, object)[near.argmax(1)], np.clip(near.max(1), 0, 1)

@@ -30,8 +30,11 @@ SAMPLE = 6000
 
 
 def fold(text: str | None) -> str:
-    """Lower-case letters with single spaces between, before and after words."""
-    return " " + re.sub(r"[\W_]+", " ", (text or "").lower().translate(LOOKALIKES)).strip() + " "
+    """Lower-case letters with single spaces between, before and after words.
+
+    An exclamation mark stands for a letter only where another one follows."""
+    marked = re.sub(r"!+(?![^\W_])", " ", (text or "").lower())
+    return " " + re.sub(r"[\W_]+", " ", marked.translate(LOOKALIKES)).strip() + " "
 
 
 @dataclass
@@ -52,14 +55,14 @@ class Lexicon:
     def density(self, folded: str, automaton: ahocorasick.Automaton) -> float:
         """Summed weight of the words hit, each by its strongest term, over the root of the word count."""
         words: dict[int, float] = {}
-        harmless = []
+        harmless: set[int] = set()
         for end, (size, weight) in automaton.iter(folded):
             start = end - size + 1
             if weight is None:
-                harmless.append((start, end))
+                harmless.update(range(start, end))
             else:
                 words[start] = max(weight, words.get(start, 0.0))
-        total = sum(w for at, w in words.items() if not any(a <= at < b for a, b in harmless))
+        total = sum(w for at, w in words.items() if at not in harmless)
         return total / folded.count(" ") ** 0.5
 
 

@@ -47,3 +47,19 @@ def test_languages_odd_rows(spark):
     got = {r.id: r.lang for r in languages.identify(rows, model).collect()}
     assert [got[i] for i in range(6)] == ["und", "und", "und", "en", "de", "en"]
     assert languages.identify(rows, languages.learn(known.limit(0))).where("lang <> 'und'").count() == 0
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, f"{a} {b} {a}", a) for i, (a, b) in enumerate([("en", "the and"), ("fr", "le la")] * 9)], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "½ ² ①"), (2, "the and"), (3, None)], "doc_id long, text string")
+    found = languages.identify(asked, languages.learn(docs.select("text", "lang")))
+    assert {r.id: r.lang for r in found.collect()} == {1: "und", 2: "en", 3: "und"}
+
+
+def test_marks_after_words_and_many_harmless_phrases():
+    # Made-up insults for the test.
+    lexicon = toxicity.Lexicon({" idiot ": 3.0, " trash ": 2.0})
+    automaton = lexicon.automaton()
+    scores = [lexicon.density(toxicity.fold(t), automaton) for t in ("you idiot", "you idiot!!", "you !d!ot!", "you idiot! no")]
+    assert scores[0] == scores[1] == scores[2] > scores[3] > 0
+    assert lexicon.density(toxicity.fold("trash can " * 100_000), automaton) == 0
