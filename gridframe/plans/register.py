@@ -237,8 +237,8 @@ def register_search(register: DataFrame, keyword: str = "kestrel") -> DataFrame:
     for f in register.schema.fields:
         c = F.col(f.name)
         if f.dataType.typeName() in ("double", "float"):
-            plain = F.regexp_replace(
-                F.regexp_replace(F.coalesce(c.try_cast("decimal(38,10)").cast("string"), c.cast("string")), r"0+$", ""), r"\.$", "")
+            plain = F.regexp_replace(F.format_string("%.10f", c), r"(\.\d*?)0+$", "$1")
+            plain = F.when(c.isNotNull(), F.regexp_replace(plain, r"\.$", ""))
             texts.append(plain)
         else:
             texts.append(c.cast("string"))

@@ -151,3 +151,12 @@ def test_no_archive_when_nothing_changes(spark, tmp_path):
     out = register.apply_project_changes_job(spark, str(tmp_path), out_dir=str(tmp_path / "run"))
     assert out.count() == len(REGISTER)
     assert not (tmp_path / "run" / "register_archive").exists()
+
+
+def test_search_reads_numbers_in_plain_form(spark):
+    from gridframe.plans.register import register_search
+
+    rows = [(1, "a", "z", "s", 1e30), (2, "b", "z", "s", 1200.0), (3, "c", "z", "s", 0.125), (4, "d", "z", "s", None)]
+    register = spark.createDataFrame(rows, "plant_id long, name string, zone string, status string, available_mw double")
+    found = lambda text: [r.plant_id for r in register_search(register, text).collect()]
+    assert (found("1" + "0" * 30), found("e"), found("1200"), found("1200."), found("0.125"), found("null")) == ([1], [], [2], [], [3], [])
