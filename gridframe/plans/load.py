@@ -188,9 +188,9 @@ def reference_load(hourly: DataFrame) -> DataFrame:
     )
 
 
-def load_targets(outlook: DataFrame, zones: DataFrame, first_year: int = 2000) -> DataFrame:
-    """Annual energy (GWh) and load factor per zone and year from the newest
-    update cycle of each zone's Total rows."""
+def outlook_values(outlook: DataFrame, zones: DataFrame) -> DataFrame:
+    """Annual energy (GWh) and load factor per zone and year, null where not given,
+    from the newest update cycle of each zone's Total rows."""
     from gridframe.operators.reshape import unpivot_years
 
     total = outlook.where(text_key("sector") == "total")
@@ -200,11 +200,20 @@ def load_targets(outlook: DataFrame, zones: DataFrame, first_year: int = 2000) -
         F.col("update_cycle") == F.col("_cyc")
     )
     long = unpivot_years(latest.withColumn("metric_key", text_key("metric")), ["zone", "metric_key"])
-    targets = long.groupBy("zone", "year").agg(
+    return long.groupBy("zone", "year").agg(
         F.avg(F.when(F.col("metric_key") == "energy", F.col("value"))).alias("gwh"),
         F.avg(F.when(F.col("metric_key") == "loadfactor", F.col("value"))).alias("load_factor"),
     )
-    return targets.where(
+
+
+def load_targets(outlook: DataFrame, zones: DataFrame, first_year: int = 2000) -> DataFrame:
+    """Zones and years with both energy and load factor."""
+    return forecastable(outlook_values(outlook, zones), first_year)
+
+
+def forecastable(values: DataFrame, first_year: int = 2000) -> DataFrame:
+    """The rows that have all a forecast by energy and peak needs."""
+    return values.where(
         F.col("gwh").isNotNull() & F.col("load_factor").isNotNull()
         & (F.col("load_factor") > 0) & (F.col("year") >= first_year)
     )
@@ -232,8 +241,9 @@ def saved_shapes(reference: DataFrame) -> DataFrame:
     return shape_hours(reference).checkpoint(eager=True)
 
 
-def _curve(targets: DataFrame, shapes: DataFrame, aligned: bool) -> DataFrame:
-    """Shared body of the two forecasts; see ``load_curve_factor``."""
+def target_hours(targets: DataFrame, shapes: DataFrame, aligned: bool) -> tuple[DataFrame, DataFrame]:
+    """The targets with the length ``n`` and first weekday ``w`` of their year, and the shape
+    hours (zone, n, w, h from 0, d) that years of that kind take."""
     meta = shapes.select("zone", "shape_len", "shape_dow").distinct()
     t = targets.join(meta, "zone").withColumns({
         "n": hours_in_year(F.col("year")),
@@ -255,7 +265,18 @@ def _curve(targets: DataFrame, shapes: DataFrame, aligned: bool) -> DataFrame:
     # The shape side holds at most one year of hours per zone of the zone table;
     # the planner and adaptive execution size this join from the actual rows.
     d = shapes.select("zone", "idx", "d")
-    chosen = chosen.join(d, ["zone", "idx"])
+    return t, chosen.join(d, ["zone", "idx"])
+
+
+def _extra(targets: DataFrame) -> list[str]:
+    """Columns of the targets that a forecast passes on."""
+    return [c for c in targets.columns if c not in ("zone", "year", "gwh", "load_factor")]
+
+
+def _curve(targets: DataFrame, shapes: DataFrame, aligned: bool) -> DataFrame:
+    """Shared body of the two forecasts; see ``load_curve_factor``."""
+    h = F.col("h")
+    t, chosen = target_hours(targets, shapes, aligned)
     stats = chosen.groupBy("zone", "n", "w").agg(F.max("d").alias("dmax"), F.min("d").alias("dmin"), F.avg("d").alias("dmean"))
     t = t.join(stats, ["zone", "n", "w"]).where(F.col("dmax") > F.col("dmin")).drop("dmin")
     t = t.withColumns({
@@ -267,7 +288,7 @@ def _curve(targets: DataFrame, shapes: DataFrame, aligned: bool) -> DataFrame:
         F.col("dmax") - F.col("dmean")
     )
     return rows.select(
-        "zone", F.col("year").cast("int"), (h + 1).cast("int").alias("hour_of_year"),
+        *_extra(targets), "zone", F.col("year").cast("int"), (h + 1).cast("int").alias("hour_of_year"),
         "h", load.alias("demand_mw"), "e", "p", "n",
     )
 
@@ -279,12 +300,14 @@ def load_curve_factor(targets: DataFrame, shapes: DataFrame) -> DataFrame:
 
 
 def load_forecast(targets: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Weekday-aligned hourly forecast with calendar columns of the target year."""
+    """Weekday-aligned hourly forecast with calendar columns of the target year.
+
+    ``zone`` is the zone whose shape is used; other columns of the targets are passed on."""
     out = _curve(targets, shapes, aligned=True)
     ts = F.timestamp_add("HOUR", F.col("h"), F.make_timestamp_ntz(
         F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
     return out.withColumn("_ts", ts).select(
-        "zone", "year", "hour_of_year",
+        *_extra(targets), "zone", "year", "hour_of_year",
         F.month("_ts").cast("int").alias("month"), F.dayofmonth("_ts").cast("int").alias("day"),
         F.hour("_ts").cast("int").alias("hour_of_day"), "demand_mw",
     )
