@@ -80,5 +80,7 @@ ORACLE_SQL: dict[str, str] = {
     "annual_series": model_inputs.ANNUAL_SERIES_SQL,
     "publish_demand_cycles": demand.PUBLISH_DEMAND_CYCLES_SQL,
     "finalize_new_builds": new_builds.FINALIZE_NEW_BUILDS_SQL,
+    "demand_revisions": demand.DEMAND_REVISIONS_SQL,
+    "run_changes": reports.RUN_CHANGES_SQL,
     "match_named_plants": named_plants.MATCH_NAMED_PLANTS_SQL,
 }

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridframe import session
@@ -82,6 +82,22 @@ def group_revenue(output: DataFrame, summary: DataFrame) -> DataFrame:
         *keys, "name", "zone", "output_mwh", "price", (F.col("output_mwh") * F.col("price")).alias("revenue"))
 
 
+def run_changes(output: DataFrame, summary: DataFrame) -> DataFrame:
+    """Yearly generation and price of each run and zone, and their change since the run before.
+
+    The run before is the last earlier one with any result for the zone and year.  Zones compare
+    without spaces and are returned that way."""
+    key = ["run_id", "zone", "report_year"]
+    made = output.where(F.col("time_period") == "Annual").groupBy("run_id", _zone_key("zone").alias("zone"), "report_year").agg(
+        F.sum("output_mwh").alias("generation_mwh"))
+    paid = summary.groupBy("run_id", _zone_key("zone").alias("zone"), "report_year").agg(F.avg("avg_price").alias("price"))
+    both = made.unionByName(paid, allowMissingColumns=True).groupBy(*key).agg(
+        F.max("generation_mwh").alias("generation_mwh"), F.max("price").alias("price"))
+    runs = Window.partitionBy("zone", "report_year").orderBy("run_id")
+    return both.select(*key, "generation_mwh", "price", F.lag("run_id").over(runs).alias("previous_run_id"),
+                       *((F.col(c) - F.lag(c).over(runs)).alias(name) for c, name in (("generation_mwh", "generation_change"), ("price", "price_change"))))
+
+
 def _zone_key(zone: str) -> F.Column:
     return F.lower(F.translate(zone, " \u00a0", ""))
 
@@ -127,6 +143,10 @@ def group_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_revenue(read_table(spark, data_dir, "group_output"), zone_price_summary_job(spark, data_dir))
 
 
+def run_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_changes(read_table(spark, data_dir, "group_output"), zone_price_summary_job(spark, data_dir))
+
+
 def group_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_report(read_table(spark, data_dir, "group_output"))
 
@@ -163,6 +183,23 @@ SELECT run_id, name AS zone, report_year, report_month,
 FROM reduced GROUP BY run_id, name, report_year, report_month
 """
 
+RUN_CHANGES_SQL = ZONE_PRICE_SUMMARY_SQL.replace("SELECT run_id, name AS zone", ", summary AS (SELECT run_id, name AS zone") + """),
+made AS (
+  SELECT run_id, lower(replace(replace(zone, ' ', ''), chr(160), '')) AS zone, report_year, sum(output_mwh) AS generation_mwh
+  FROM group_output WHERE time_period = 'Annual' GROUP BY ALL),
+paid AS (
+  SELECT run_id, lower(replace(replace(zone, ' ', ''), chr(160), '')) AS zone, report_year, avg(avg_price) AS price
+  FROM summary GROUP BY ALL),
+results AS (SELECT * FROM made FULL JOIN paid USING (run_id, zone, report_year)),
+before AS (
+  SELECT a.run_id, a.zone, a.report_year, max(b.run_id) AS previous_run_id
+  FROM results a JOIN results b ON a.zone = b.zone AND a.report_year = b.report_year AND b.run_id < a.run_id GROUP BY ALL)
+SELECT r.run_id, r.zone, r.report_year, r.generation_mwh, r.price, previous_run_id,
+       r.generation_mwh - p.generation_mwh AS generation_change, r.price - p.price AS price_change
+FROM results r LEFT JOIN before b USING (run_id, zone, report_year)
+LEFT JOIN results p ON p.run_id = previous_run_id AND p.zone = r.zone AND p.report_year = r.report_year
+"""
+
 GROUP_REPORT_SQL = """
 WITH parts AS (
   SELECT *, length(name) - length(replace(name, '_', '')) AS n, strpos(name, '_') AS p1
