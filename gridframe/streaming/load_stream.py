@@ -70,7 +70,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: D
     if not _exists(spark, f"{stage}/zone_hours"):
         sums = staged.where("usable").groupBy("zone", "zone_id", "ts", "year", "month").agg(
             F.sum("demand_mw").alias("demand_mw"), F.count(F.lit(1)).cast("int").alias("channels"))
-        sums.write.mode("overwrite").parquet(f"{stage}/zone_hours")
+        # Only months with rows are overwritten.  A row without a zone stands for each touched month, so that
+        # one whose last usable reading was revised away loses its old hours.
+        touched = staged.select("year", "month").distinct()
+        sums.unionByName(touched, allowMissingColumns=True).write.mode("overwrite").parquet(f"{stage}/zone_hours")
     _overwrite_months(staged.select(*CHANNEL_HOUR_COLUMNS), hours_path)
     _overwrite_months(spark.read.parquet(f"{stage}/zone_hours"), out_path)
 
@@ -95,4 +98,4 @@ def start_hourly_load_stream(
 
 def read_hourly_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """The zone-hour table the stream maintains."""
-    return spark.read.parquet(f"{out_dir}/zone_hours").select(*OUTPUT_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/zone_hours").where("zone is not null").select(*OUTPUT_COLUMNS)

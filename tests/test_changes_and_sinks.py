@@ -233,3 +233,16 @@ def test_transmission_upload_replaces_only_its_country(spark, root, scratch_dir)
     assert empty.count() == 2  # nothing of Atlantis before or after; other rows unchanged
     repeats = spark.read.parquet(f"{scratch_dir}/run/repeated_line_ids")
     assert repeats.where("duplicates < 1").count() == 0
+
+
+def test_stream_month_without_usable_readings_is_emptied(spark, scratch_dir):
+    import datetime as dt
+    zones = spark.createDataFrame([(1, "North")], "zone_id int, zone string").selectExpr(
+        "*", "'P' as province", "'M' as market", "'X' as country")
+    schema = "reading_id long, channel_id long, area string, ts timestamp_ntz, demand_mw double, quality string, loaded_at timestamp_ntz"
+    may, june, later = dt.datetime(2024, 5, 1), dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1)
+    out = f"{scratch_dir}/emptied"
+    first = [(1, 7, "North", may, 5.0, "A", may), (2, 7, "North", june, 6.0, "A", june)]
+    for number, rows in enumerate([first, [(3, 7, "North", may, None, "R", later)]]):
+        process_batch(spark, spark.createDataFrame(rows, schema), number, zones, out)
+    assert [(r.ts, r.demand_mw) for r in read_hourly_output(spark, out).collect()] == [(june, 6.0)]
