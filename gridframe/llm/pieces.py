@@ -7,17 +7,21 @@ fragment form its lattice.  A fold over the lattice in order of score takes each
 that joins two others, which is how these models are meant to be read: the ids are
 those of the sentencepiece library.  Documents then look their fragments up.  The most
 frequent ones travel to every task, a number with a set bound; the others are joined
-by document.
+by document.  The rare chains too long for a lattice are joined by the same rule where
+they stand.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
+from array import array
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ from gridframe.llm.common import discard, read, saved
 SPACE = "▁"
 #: Stands for a U+2581 that the text itself holds, which is written as bytes.
 OWN_SPACE = "\uffff"
-#: Characters of a fragment, at most; its places are the bits of a long.
+#: Characters of a fragment in the lattice, at most; its places are the bits of a long.
 LONGEST = 48
 #: Fragments that every task holds, at most.
 FREQUENT = 300_000
@@ -45,6 +49,12 @@ class Pieces:
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.text = {i: p.replace(SPACE, " ").encode() for p, i, _ in self.table}
         self.text |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.id = {p: i for p, i, _ in self.table}
+        self.rank = {p: rank for rank, (p, _, _) in enumerate(sorted(self.table, key=lambda row: -row[2]))}
+        #: Ids are kept in as few bytes as the model allows; the greatest number marks a gap.
+        self.code = np.dtype(">u2" if model.get_piece_size() < 2**16 else ">u4")
+        self.no_id = np.iinfo(self.code).max
+        self.gap = np.array(self.no_id, self.code).tobytes()
         self.longest = max(len(p) for p, _, _ in self.table)
         pairs = {p[i : i + 2] for p, _, _ in self.table for i in range(len(p) - 1)}
         linked = sorted(set("".join(pairs)))
@@ -55,22 +65,48 @@ class Pieces:
             self.apart[self.kind[ord(a)], self.kind[ord(b)]] = False
 
     def fragments(self, text: str | None) -> list[str]:
-        """Parts that no piece crosses; joined they give the text with its spaces marked.
-
-        Only a chain of more than ``LONGEST`` characters that pieces could link is
-        cut at that length.
-        """
+        """Parts that no piece crosses; joined they give the text with its spaces marked."""
         if not text:
             return []
         text = SPACE + text.replace(SPACE, OWN_SPACE).replace(" ", SPACE)
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         kinds = self.kind[np.minimum(codes, len(self.kind) - 1)]
-        cuts = np.concatenate([[0], np.flatnonzero(self.apart[kinds[:-1], kinds[1:]]) + 1, [len(codes)]])
-        if (np.diff(cuts) > LONGEST).any():
-            cuts = np.concatenate([*(np.arange(a, b, LONGEST) for a, b in zip(cuts, cuts[1:])), [len(codes)]])
-        cuts = cuts.tolist()
+        cuts = [0, *(np.flatnonzero(self.apart[kinds[:-1], kinds[1:]]) + 1).tolist(), len(codes)]
         return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
+    def fold(self, chain: str) -> bytes:
+        """Codes of a chain too long for a row's lattice: neighbours join by rank, the leftmost first.
+
+        Takes about 100 bytes of memory for each character.
+        """
+        last = len(chain)
+        end, begin = array("q", range(1, last + 2)), array("q", range(-1, last))
+        waiting: list[int] = []
+
+        def offer(start: int) -> None:
+            """Puts the piece that starts here and its right neighbour in line, if they make a piece."""
+            if start >= 0 and end[start] < last and (rank := self.rank.get(chain[start : end[end[start]]])) is not None:
+                heapq.heappush(waiting, rank << 40 | start)
+
+        for start in range(last):
+            offer(start)
+        while waiting:
+            rank, start = divmod(heapq.heappop(waiting), 1 << 40)
+            middle = end[start]
+            # The two may have joined others since.
+            if middle and middle < last and self.rank.get(chain[start : end[middle]]) == rank:
+                end[start], end[middle] = end[middle], 0
+                begin[end[start]] = start
+                offer(start)
+                offer(begin[start])
+        ids, start = [], 0
+        while start < last:
+            piece = chain[start : end[start]]
+            known = self.id.get(piece)
+            ids += [known] if known is not None else [self.bytes[b] for b in piece.replace(OWN_SPACE, SPACE).encode()]
+            start = end[start]
+        return np.array(ids, self.code).tobytes()
+
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.text[i] for i in ids]).decode()[1:]
 
@@ -112,20 +148,20 @@ def lattice(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
-    """(id, ids, exact) of every row; ``exact`` says that decoding gives the text again.
+    """(id, ids, exact) of every row; ``exact`` says that decoding gives the text again, by its hash.
 
     Null and empty texts have no ids.  Repeated rows stay; other columns are
     ignored.  Only the noncharacter U+FFFF doesn't survive the round trip.
     """
     pieces = Pieces(model)
-    row, mark = F.xxhash64(F.col(id_col)).alias("row"), F.xxhash64(F.col(text_col)).alias("mark")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), row, mark)
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("row"), F.xxhash64(text).alias("mark"), text.alias("text"))
 
     def count(batches):
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update(pieces.fragments(text.as_py()))
+                seen.update(w for w in pieces.fragments(text.as_py()) if len(w) <= LONGEST)
                 if len(seen) > 500_000:
                     yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
                     seen.clear()
@@ -134,39 +170,64 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     vocabulary = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counted = saved(vocabulary, "vocabulary")
     vocabulary = counted.repartition(1 + counted.count() // TASK_WORDS, "word")
-    known = saved(lattice(vocabulary, pieces), "words")
+    codes = F.unhex(F.array_join(F.transform("ids", lambda i: F.lpad(F.hex(i), 2 * pieces.code.itemsize, "0")), ""))
+    known = saved(lattice(vocabulary, pieces).select("word", "n", codes.alias("codes")), "words")
     discard(counted)
-    common = {r.word: np.array(r.ids, np.int32).tobytes() for r in known.orderBy(F.desc("n"), "word").limit(frequent).toLocalIterator()}
+    common = {r.word: bytes(r.codes) for r in known.orderBy(F.desc("n"), "word").limit(frequent).toLocalIterator()}
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
+    def look_up(text: str) -> tuple[bytes, bytes, dict[str, int]]:
+        """The text's ids with a gap for each rare fragment, the fragments' numbers in order, and the fragments."""
+        common, rare, order, found = shared.value, {}, [], []
+        for word in pieces.fragments(text):
+            codes = common.get(word)
+            if codes is None and len(word) > LONGEST:
+                codes = pieces.fold(word)
+            elif codes is None:
+                order.append(rare.setdefault(word, len(rare)))
+                codes = pieces.gap
+            found.append(codes)
+        return b"".join(found), np.array(order, np.uint32).tobytes(), rare
+
+    def outline(batches):
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                part = batch.slice(i, 256)
+                found = [look_up(t)[:2] for t in part.column("text").to_pylist()]
+                columns = [pa.array(c, pa.binary()) for c in zip(*found)]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "row", "mark")), *columns], ["id", "row", "mark", "codes", "gaps"])
+
     def rare(batches):
         for batch in batches:
-            common = shared.value
-            out = [(r, m, w) for r, m, t in zip(*(batch.column(c).to_pylist() for c in ("row", "mark", "text")))
-                   for w in set(pieces.fragments(t)) if w not in common]
-            columns = list(zip(*out)) or [()] * 3
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["row", "mark", "word"])
+            out = [(r, m, k, w) for r, m, t in zip(*(batch.column(c).to_pylist() for c in ("row", "mark", "text"))) for w, k in look_up(t)[2].items()]
+            columns = list(zip(*out)) or [()] * 4
+            kinds = pa.int64(), pa.int64(), pa.int32(), pa.string()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["row", "mark", "number", "word"])
 
-    others = texts.select("row", "mark", "text").mapInArrow(rare, "row long, mark long, word string").join(
-        known.select("word", "ids"), "word").groupBy("row", "mark").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
+    # Rare fragments come to their documents as ids, and documents as ids with gaps: texts are never shuffled.
+    others = texts.select("row", "mark", "text").mapInArrow(rare, "row long, mark long, number int, word string").join(
+        known.select("word", "codes"), "word").select("row", "mark", "number", "codes").repartition("row", "mark")
+    others = others.groupBy("row", "mark").agg(F.collect_set(F.struct("number", "codes")).alias("rare"))
 
-    def look_up(batches):
+    def fill(batches):
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.slice(i, 256)
                 ids, exact = [], []
-                for text, more in zip(part.column("text").to_pylist(), part.column("rare").to_pylist()):
-                    own = {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in more or []}
-                    common = shared.value
-                    found = np.frombuffer(b"".join([common.get(w) or own[w] for w in pieces.fragments(text)]), np.int32)
+                for mark, codes, gaps, more in zip(*(part.column(c).to_pylist() for c in ("mark", "codes", "gaps", "rare"))):
+                    words = {r["number"]: np.frombuffer(r["codes"], pieces.code) for r in more or []}
+                    codes = np.frombuffer(codes, pieces.code)
+                    first, *rest = np.split(codes, np.flatnonzero(codes == pieces.no_id))
+                    between = (x for k, after in zip(np.frombuffer(gaps, np.uint32).tolist(), rest) for x in (words[k], after[1:]))
+                    found = np.concatenate([first, *between]).astype(np.int32)
                     ids.append(found)
-                    exact.append(pieces.decode(found.tolist()) == (text or ""))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(exact)], ["id", "ids", "exact"])
+                    exact.append(xxhash.xxh64_intdigest(pieces.decode(found.tolist()), 42) == mark % 2**64)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], ["id", "ids", "exact"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.join(others, ["row", "mark"], "left").select("id", "text", "rare").mapInArrow(
-        look_up, f"id {kind}, ids array<int>, exact boolean")
+    outlines = texts.mapInArrow(outline, f"id {kind}, row long, mark long, codes binary, gaps binary")
+    return outlines.join(others, ["row", "mark"], "left").select("id", "mark", "codes", "gaps", "rare").mapInArrow(
+        fill, f"id {kind}, ids array<int>, exact boolean")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ids against those of the sentencepiece library, and exact round trips."""
 
 import os
+import random
 
 import sentencepiece
 
@@ -21,7 +22,19 @@ def test_documents(spark, root):
     assert encode(table.limit(0), model).count() == 0
 
 
-def test_marks_of_spaces_and_long_chains_survive(spark):
+def test_marks_of_spaces_survive(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    table = spark.createDataFrame([(1, f"{SPACE}own {SPACE}{SPACE}"), (2, "x" * 5000), (3, "=" * 5000)], "doc_id long, text string")
-    assert [r.exact for r in encode(table, model).collect()] == [True] * 3
+    table = spark.createDataFrame([(1, f"{SPACE}own {SPACE}{SPACE}"), (2, "a" * 60 + SPACE)], "doc_id long, text string")
+    assert [r.exact for r in encode(table, model).collect()] == [True] * 2
+
+
+def test_long_chains_have_the_ids_of_the_library(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    rng = random.Random(2)
+    texts = ["x" * 5000, "=" * 5001, "a" * 60, "Donaudampfschifffahrtselektrizitätenhauptbetriebswerkbauunterbeamtengesellschaften " * 3,
+             *("".join(rng.choices("theinrsaoe", k=rng.randrange(40, 3000))) for _ in range(40)), "".join(rng.choices("日本語のテキスト中文字", k=900))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = encode(table, model, frequent=5).orderBy("id").collect()
+    assert all(r.exact for r in got)
+    assert [r.ids for r in got] == [library.encode(t) for t in texts]
