@@ -44,11 +44,17 @@ def _overwrite_months(df: DataFrame, path: str) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: DataFrame, out_dir: str) -> None:
-    """Merge one micro-batch into the channel-hour and zone-hour tables."""
+def staged_batch(staging: str, batch_id: int) -> str:
+    return f"{staging}/batch={batch_id}"
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: DataFrame, out_dir: str, staging: str | None = None) -> None:
+    """Merge one micro-batch into the channel-hour and zone-hour tables.
+
+    What a batch writes is first kept in ``staging``, so that a replay after a crash goes on from there."""
     hours_path = f"{out_dir}/channel_hours"
     out_path = f"{out_dir}/zone_hours"
-    stage = f"{out_dir}/_staging/batch={batch_id}"
+    stage = staged_batch(staging or f"{out_dir}/_staging", batch_id)
     if not _exists(spark, f"{stage}/channel_hours"):
         latest = latest_readings(batch)
         usable, _ = split_usable(latest, zones)
@@ -82,16 +88,29 @@ def start_hourly_load_stream(
     spark: SparkSession, source_dir: str, zones: DataFrame, out_dir: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over the Parquet files in ``source_dir``."""
-    zones = zones.cache()
+    """Start the stream over the Parquet files in ``source_dir``.
+
+    Batches are numbered from 0 in each checkpoint, so they are staged beside it: a new checkpoint over the
+    same output never meets the batches of an earlier one."""
+    zones, staging = zones.cache(), f"{checkpoint}/staging"
+    written: list[str] = []
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        # The batch before is committed by now, so what this run staged for it isn't needed again.
+        while written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop())
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        stage = staged_batch(staging, batch_id)
+        if not _exists(spark, stage, committed=False):
+            written.append(stage)
+        process_batch(spark, batch, batch_id, zones, out_dir, staging)
+
     stream = (
         spark.readStream.schema(SCHEMAS["load_readings"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: process_batch(spark, df, bid, zones, out_dir)
-    ).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

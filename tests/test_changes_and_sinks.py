@@ -201,6 +201,21 @@ def test_stream_restarts_without_loss_or_double_counting(spark, root, scratch_di
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_new_checkpoint_over_the_same_output(spark, root, scratch_dir):
+    data_dir = f"{root}/sf0.001"
+    zones, out = read_table(spark, data_dir, "grid_zones"), f"{scratch_dir}/out"
+    for i, f in enumerate(_land(f"{data_dir}/load_readings.parquet", f"{scratch_dir}/staged", 3)):
+        run = min(i, 1)  # the first file has a checkpoint of its own, the others share one
+        os.makedirs(f"{scratch_dir}/landing{run}", exist_ok=True)
+        os.link(f, f"{scratch_dir}/landing{run}/{os.path.basename(f)}")
+    for run in (0, 1):
+        start_hourly_load_stream(spark, f"{scratch_dir}/landing{run}", zones, out, f"{scratch_dir}/ckpt{run}").awaitTermination()
+    got = read_hourly_output(spark, out)
+    want = load.hourly_load(read_table(spark, data_dir, "load_readings"), zones).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert os.listdir(f"{scratch_dir}/ckpt1/staging") == ["batch=1"]
+
+
 def test_replayed_batch_changes_nothing(spark, root, scratch_dir):
     data_dir = f"{root}/sf0.001"
     zones = read_table(spark, data_dir, "grid_zones")
