@@ -102,16 +102,23 @@ def capacity_factors(zones: DataFrame, long: DataFrame) -> DataFrame:
     return out.where(F.col("cf").isNotNull())
 
 
+def relative_shapes(series: DataFrame, *hour: str) -> DataFrame:
+    """Each hour's share of its series' mean, as ``share``, per zone and plant type.
+
+    Where a zone has several series for one plant type their shares are averaged."""
+    mean = F.avg("shape").over(Window.partitionBy("shape_name", "plant_type"))
+    rows = series.withColumn("_mean", mean).where(F.col("_mean") != 0)
+    return rows.groupBy("zone", "country", "plant_type", *hour).agg(F.avg(F.col("shape") / F.col("_mean")).alias("share"))
+
+
 def scale_profiles(week: DataFrame, zones: DataFrame, long: DataFrame) -> DataFrame:
     """Typical weeks scaled so each averages to the year's capacity factor."""
-    s = zone_series(week.drop("year"), zones)
-    s = s.withColumn("_mean", F.avg("shape").over(Window.partitionBy("shape_name", "plant_type")))
-    s = s.where(F.col("_mean") != 0)
+    s = relative_shapes(zone_series(week.drop("year"), zones), "month", "hour_of_week")
     cf = capacity_factors(zones, long)
     j = s.join(cf, ["zone", "country", "plant_type"])
     return j.select(
         "zone", "plant_type", F.col("year").cast("int"), "month", "hour_of_week",
-        (F.col("shape") / F.col("_mean") * F.col("cf")).alias("scaled"),
+        (F.col("share") * F.col("cf")).alias("scaled"),
     )
 
 
@@ -135,16 +142,14 @@ def weekly_series(scaled: DataFrame) -> DataFrame:
 
 def _scaled_hours(profiles: DataFrame, zones: DataFrame, long: DataFrame) -> DataFrame:
     """The newest year's hours of each zone's profiles with every model year's capacity factor."""
-    s = zone_series(newest_year(profiles), zones)
-    s = s.withColumn("_mean", F.avg("shape").over(Window.partitionBy("shape_name", "plant_type")))
-    s = s.where(F.col("_mean") != 0)
+    s = relative_shapes(zone_series(newest_year(profiles), zones), "month", "day", "hour_of_day")
     cf = capacity_factors(zones, long).withColumnRenamed("year", "model_year")
     return s.join(cf, ["zone", "country", "plant_type"])
 
 
 def hourly_series(profiles: DataFrame, zones: DataFrame, long: DataFrame) -> DataFrame:
     """Unfloored hourly outage values per series, day and hour."""
-    scaled = F.col("shape") / F.col("_mean") * F.col("cf")
+    scaled = F.col("share") * F.col("cf")
     return _scaled_hours(profiles, zones, long).select(
         _series_id(F.col("model_year"), F.col("zone"), F.col("plant_type"), F.col("month")).alias("series_id"),
         "day", "hour_of_day", (100.0 * (1.0 - scaled)).alias("value"),
