@@ -13,37 +13,40 @@ from pyspark.sql import functions as F
 from gridframe.functions.text import clean_text, text_key
 from gridframe.operators.reshape import file_positions
 from gridframe.plans.sqltext import clean, key
+from gridframe.session import checkpoint_dir
 from gridframe.sources.tables import read_table
 
 #: Characters of a run; shorter texts are a run of their own.
 RUN = 4
 
 
-def runs(text: str, size: Column) -> Column:
-    """The distinct runs of ``size`` characters in a text."""
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.char_length(text), F.lit(1))), lambda i: i + size - 1 <= F.char_length(text))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size)))
+def runs(texts: DataFrame, text: str, size: Column) -> DataFrame:
+    """``texts`` with a row for each run of ``size`` characters in ``text``: its place ``at``, and ``run``."""
+    places = texts.withColumn("size", size).where(F.char_length(text) >= F.col("size")).select(
+        text, "size", F.explode(F.sequence(F.lit(1), F.char_length(text) - F.col("size") + 1)).alias("at"))
+    return places.select(text, "at", F.substring(text, F.col("at"), F.col("size")).alias("run"))
 
 
 def containing(short: DataFrame, long: DataFrame) -> DataFrame:
     """(short, long) of the texts, where the second contains the first.
 
     ``short`` and ``long`` have one column of that name with distinct, non-empty texts.  A
-    short text is looked up by the run that is rarest in the long ones."""
+    short text is looked up by the run that is rarest in the long ones.  Only the run's place is
+    kept for each text: a number, so that no task sorts all the runs of its texts."""
     size = F.least(F.char_length("short"), F.lit(RUN))
-    asked = short.select("short", F.explode(runs("short", size)).alias("run"))
     sizes = short.select(size.alias("size")).agg(F.collect_set("size")).scalar()
-    held = long.select("long", sizes.alias("sizes")).select("long", F.explode("sizes").alias("size"))
-    held = held.select("long", F.explode(runs("long", F.col("size"))).alias("run"))
-    counts = held.join(asked.select("run").distinct(), "run", "left_semi").groupBy("run").count()
-    rarest = asked.join(counts, "run").groupBy("short").agg(F.min(F.struct("count", "run")).alias("least"))
-    return rarest.select("short", "least.run").join(held, "run").where(F.contains("long", "short")).select("short", "long")
+    held = runs(long.select("long", sizes.alias("sizes")).select("long", F.explode("sizes").alias("size")), "long", F.col("size"))
+    counts = held.groupBy("run").count()
+    rarest = runs(short, "short", size).join(counts, "run").groupBy("short").agg(F.min_by("at", "count").alias("at"))
+    rarest = rarest.select("short", F.substring("short", F.col("at"), size).alias("run"))
+    return rarest.join(held, "run").where(F.contains("long", "short")).select("short", "long").distinct()
 
 
 def match_named_plants(sheets: DataFrame, register: DataFrame) -> DataFrame:
     """Plants by the assumption name that means them, and names that mean none.
 
     ``sheets`` has its rows' places in ``row_no``.  A plant takes the matching name that comes first."""
+    checkpoint_dir(register.sparkSession)
     named = sheets.where(text_key("level") == "plant").select("row_no", clean_text("level_name").alias("level_name"), text_key("level_name").alias("key"))
     names = named.where("key <> ''").groupBy("key").agg(F.min(F.struct("row_no", "level_name")).alias("first"))
     plants = register.select("plant_id", "name", text_key("name").alias("plant"))
@@ -51,6 +54,7 @@ def match_named_plants(sheets: DataFrame, register: DataFrame) -> DataFrame:
     longer = containing(names.select(F.col("key").alias("short")), texts.select(F.col("plant").alias("long"))).toDF("key", "plant")
     shorter = containing(texts.select(F.col("plant").alias("short")), names.select(F.col("key").alias("long"))).toDF("plant", "key")
     taken = longer.unionByName(shorter).join(names, "key").groupBy("plant").agg(F.min(F.struct("first", "key")).alias("taken"))
+    taken = taken.checkpoint()
     found = plants.join(taken, "plant").select("taken.key", "taken.first.level_name", "plant_id", "name", (F.col("plant") == F.col("taken.key")).alias("same_name"))
     unused = names.join(taken.select("taken.key").distinct(), "key", "left_anti").select("first.level_name")
     return found.drop("key").unionByName(unused, allowMissingColumns=True)

@@ -96,6 +96,13 @@ def test_names_that_contain_each_other(spark):
                           ("none of them", 6, "none of them", True), ("Lake Station Unit 1", 7, "ake", False)], key=str)
 
 
+def test_runs_of_a_text_are_not_sorted(spark):
+    short = spark.createDataFrame([("hill",), ("lake",), ("x",)], "short string")
+    found = named_plants.containing(short, spark.createDataFrame([("hill by hill",), ("blake",), ("hil",)], "long string"))
+    assert sorted(map(tuple, found.collect())) == [("hill", "hill by hill"), ("lake", "blake")]
+    assert "SortAggregate" not in found._jdf.queryExecution().toString()
+
+
 def test_group_revenue(spark):
     output = spark.createDataFrame([(1, 2030, 1, "Gas_A", "NewTown", "Monthly", 5.0), (1, 2030, 1, "Gas_A", "NewTown", "Monthly", None), (1, 2030, 1, "Gas_A", "NewTown", "Annual", 9.0), (2, 2030, 1, "Gas_A", "NewTown", "Monthly", 5.0)],
                                    "run_id long, report_year int, report_month int, name string, zone string, time_period string, output_mwh double")
