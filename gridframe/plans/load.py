@@ -50,8 +50,8 @@ def latest_readings(readings: DataFrame, keys=("channel_id", "ts")) -> DataFrame
     return readings.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def split_usable(kept: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Match kept readings to zones; return (usable, quarantined with a reason)."""
+def with_reason(kept: DataFrame, zones: DataFrame) -> DataFrame:
+    """Readings matched to zones, with the ``reason`` why one can't be used, or null."""
     matched = kept.join(zone_keys(zones).select("zone_id", "zone", "_zkey"),
                         text_key("area") == F.col("_zkey"), "left").drop("_zkey")
     reason = (
@@ -59,7 +59,12 @@ def split_usable(kept: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFram
         .when(F.col("zone_id").isNull(), "unmatched_area")
         .when(F.col("demand_mw").isNull(), "null_demand")
     )
-    tagged = matched.withColumn("reason", reason)
+    return matched.withColumn("reason", reason)
+
+
+def split_usable(kept: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Match kept readings to zones; return (usable, quarantined with a reason)."""
+    tagged = with_reason(kept, zones)
     usable = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantine = tagged.where(F.col("reason").isNotNull()).drop("zone", "zone_id")
     return usable, quarantine

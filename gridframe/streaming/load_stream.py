@@ -2,13 +2,14 @@
 
 Readings arrive as Parquet files in load order.  Each micro-batch:
 
-1. keeps the latest reading of each (channel, hour) in the batch;
-2. merges it into the channel-hour table (greatest ``(loaded_at,
-   reading_id)`` wins), rewriting only the months the batch touches;
+1. matches its readings to zones;
+2. merges them into the channel-hour table (per channel and hour the greatest
+   ``(loaded_at, reading_id)`` wins) in one shuffle, rewriting only the
+   months the batch touches;
 3. recomputes the zone-hour sums of those months from the merged
    channel-hours and rewrites those months of the output table.
 
-Both steps are idempotent: merging by maximum twice gives the same rows and
+Both writes are idempotent: merging by maximum twice gives the same rows and
 the sums are recomputed, never incremented.  A micro-batch replayed after a
 crash therefore cannot double count, and the stream's checkpoint (source
 offsets and commits) makes a restart resume where it stopped.  No watermark
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridframe.plans.load import latest_readings, split_usable
+from gridframe.plans.load import latest_readings, with_reason
 from gridframe.sources.tables import SCHEMAS
 
-CHANNEL_HOUR_COLUMNS = ["channel_id", "ts", "loaded_at", "reading_id", "demand_mw", "area",
-                        "zone", "zone_id", "usable", "year", "month"]
+MERGED_COLUMNS = ["channel_id", "ts", "loaded_at", "reading_id", "demand_mw", "area",
+                  "zone", "zone_id", "usable"]
+MONTH = ["cast(year(ts) AS int) AS year", "cast(month(ts) AS int) AS month"]
 OUTPUT_COLUMNS = ["zone", "zone_id", "ts", "demand_mw", "channels"]
 
 
@@ -51,37 +53,31 @@ def staged_batch(staging: str, batch_id: int) -> str:
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: DataFrame, out_dir: str, staging: str | None = None) -> None:
     """Merge one micro-batch into the channel-hour and zone-hour tables.
 
-    What a batch writes is first kept in ``staging``, so that a replay after a crash goes on from there."""
+    The merged channel-hours are first kept in ``staging``, so that a replay after a crash goes on from there."""
     hours_path = f"{out_dir}/channel_hours"
     out_path = f"{out_dir}/zone_hours"
     stage = staged_batch(staging or f"{out_dir}/_staging", batch_id)
     if not _exists(spark, f"{stage}/channel_hours"):
-        latest = latest_readings(batch)
-        usable, _ = split_usable(latest, zones)
-        marked = latest.join(usable.select("channel_id", "ts", "reading_id", "zone", "zone_id"),
-                             ["channel_id", "ts", "reading_id"], "left")
-        marked = marked.withColumns({
-            "usable": F.col("zone_id").isNotNull(),
-            "year": F.year("ts").cast("int"), "month": F.month("ts").cast("int"),
-        }).select(*CHANNEL_HOUR_COLUMNS)
-        months = marked.select("year", "month").distinct()
+        tagged = with_reason(batch, zones)
+        known = F.col("channel_id").isNotNull() & F.col("ts").isNotNull() & F.col("reading_id").isNotNull()
+        usable = F.col("reason").isNull() & known
+        marked = tagged.withColumns({
+            "zone": F.when(usable, F.col("zone")), "zone_id": F.when(usable, F.col("zone_id")), "usable": usable,
+        }).select(*MERGED_COLUMNS)
         if _exists(spark, hours_path, committed=False):
+            months = batch.selectExpr(*MONTH).distinct()
             old = spark.read.parquet(hours_path).join(F.broadcast(months), ["year", "month"], "left_semi")
-            merged = old.select(*CHANNEL_HOUR_COLUMNS).unionByName(marked)
-        else:
-            merged = marked
-        merged = latest_readings(merged).select(*CHANNEL_HOUR_COLUMNS)
+            marked = old.select(*MERGED_COLUMNS).unionByName(marked)
+        merged = latest_readings(marked).selectExpr("*", *MONTH)
         merged.write.mode("overwrite").parquet(f"{stage}/channel_hours")
     staged = spark.read.parquet(f"{stage}/channel_hours")
-    if not _exists(spark, f"{stage}/zone_hours"):
-        sums = staged.where("usable").groupBy("zone", "zone_id", "ts", "year", "month").agg(
-            F.sum("demand_mw").alias("demand_mw"), F.count(F.lit(1)).cast("int").alias("channels"))
-        # Only months with rows are overwritten.  A row without a zone stands for each touched month, so that
-        # one whose last usable reading was revised away loses its old hours.
-        touched = staged.select("year", "month").distinct()
-        sums.unionByName(touched, allowMissingColumns=True).write.mode("overwrite").parquet(f"{stage}/zone_hours")
-    _overwrite_months(staged.select(*CHANNEL_HOUR_COLUMNS), hours_path)
-    _overwrite_months(spark.read.parquet(f"{stage}/zone_hours"), out_path)
+    sums = staged.where("usable").groupBy("zone", "zone_id", "ts", "year", "month").agg(
+        F.sum("demand_mw").alias("demand_mw"), F.count(F.lit(1)).cast("int").alias("channels"))
+    # Only months with rows are overwritten.  A row without a zone stands for each touched month, so that
+    # one whose last usable reading was revised away loses its old hours.
+    touched = staged.select("year", "month").distinct()
+    _overwrite_months(staged, hours_path)
+    _overwrite_months(sums.unionByName(touched, allowMissingColumns=True), out_path)
 
 
 def start_hourly_load_stream(

@@ -261,3 +261,14 @@ def test_stream_month_without_usable_readings_is_emptied(spark, scratch_dir):
     for number, rows in enumerate([first, [(3, 7, "North", may, None, "R", later)]]):
         process_batch(spark, spark.createDataFrame(rows, schema), number, zones, out)
     assert [(r.ts, r.demand_mw) for r in read_hourly_output(spark, out).collect()] == [(june, 6.0)]
+
+
+def test_stream_stages_only_merged_channel_hours(spark, scratch_dir):
+    schema = "reading_id long, channel_id long, area string, ts timestamp_ntz, demand_mw double, quality string, loaded_at timestamp_ntz"
+    zones = spark.createDataFrame([(1, "A", "M", "C", "P")], "zone_id int, zone string, market string, country string, province string")
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, 1, "a ", day, 5.0, "ok", day), (2, 1, "A", day, 7.0, "ok", day), (3, None, "A", day, 9.0, "ok", day), (4, 2, "B", day, 9.0, "ok", day)]
+    out = f"{scratch_dir}/one-copy"
+    process_batch(spark, spark.createDataFrame(rows, schema), 0, zones, out)
+    assert os.listdir(f"{out}/_staging/batch=0") == ["channel_hours"]
+    assert [tuple(r) for r in read_hourly_output(spark, out).collect()] == [("A", 1, day, 7.0, 1)]
