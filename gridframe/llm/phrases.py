@@ -14,6 +14,7 @@ let rare pairs through, at the cost of some work, but never stops a frequent one
 from __future__ import annotations
 
 import string
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -83,39 +84,61 @@ def number_words(batches):
         yield finish(lang)
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; the first one does."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
+
+
 def count_phrases(sequence: np.ndarray, longest: int):
     """(phrases, counts) for one word, two words and so on up to ``longest``.
 
-    ``phrases`` has a row of words for each phrase.  None holds ``CUT``.
+    ``phrases`` has a row of words for each phrase.  None holds ``CUT``.  Places and words
+    are kept in four bytes each, since several lists as long as the sequence are held at once.
     """
-    words, text = np.unique(np.append(sequence, CUT), return_inverse=True)
-    order, reach = text, 1
+    text = np.append(sequence, np.int32(CUT)) - np.int32(CUT)
+    seen = np.zeros(text.max() + 1, bool)
+    seen[text] = True
+    words = np.flatnonzero(seen).astype(np.int32) + np.int32(CUT)
+    text = (np.cumsum(seen, dtype=np.int32) - np.int32(1))[text]
+    rank, reach, order = text, 1, None
     while reach < longest:  # ranks by the words that follow, twice as many each time
-        order = np.unique(order * len(text) + np.roll(order, -reach), return_inverse=True)[1]
+        key = rank.astype(np.int64)
+        key *= len(text)
+        key += np.roll(rank, -reach)
+        order = np.argsort(key, kind="stable").astype(np.int32)
         reach *= 2
-    order = np.argsort(order, kind="stable")
+        if reach < longest:
+            rank = np.empty_like(text)
+            rank[order] = np.cumsum(changes(key[order]), dtype=np.int32) - np.int32(1)
+        del key
+    if order is None:
+        order = np.argsort(text, kind="stable").astype(np.int32)
+    del rank
     first, last = text[order], text[order - 1]
+    del order, text
     # Sorting the places by the word before them leads to that word's places, in the same order.
-    before = np.argsort(last, kind="stable")
-    interval, phrases = first, np.arange(len(words))[:, None]
-    start = np.flatnonzero(np.diff(first, prepend=-1))
+    before = np.argsort(last, kind="stable").astype(np.int32)
+    del last
+    interval, phrases = first, np.arange(len(words), dtype=np.int32)[:, None]
+    start = np.flatnonzero(changes(first))
     for size in range(1, longest + 1):
         if size > 1:
             inner = interval[before]
-            new = (np.diff(first, prepend=-1) != 0) | (np.diff(inner, prepend=-1) != 0)
-            start, interval = np.flatnonzero(new), np.cumsum(new) - 1
+            new = changes(first) | changes(inner)
+            start, interval = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - np.int32(1)
             phrases = np.column_stack([first[start], phrases[inner[start]]])
+            del inner, new
         whole = (phrases > 0).all(axis=1)
-        yield words[phrases[whole]], np.diff(start, append=len(text))[whole]
+        yield words[phrases[whole]], np.diff(start, append=len(first))[whole]
 
 
-def phrase_table(sequence: np.ndarray, longest: int) -> pa.Table:
-    """(phrase, n) of the phrases of three words and more."""
-    found = list(count_phrases(sequence, longest))[2:]
-    sizes = np.concatenate([np.full(len(p), p.shape[1]) for p, _ in found])
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    phrases = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([p.ravel() for p, _ in found]).astype(np.int32)))
-    return pa.table({"phrase": phrases, "n": np.concatenate([n for _, n in found])})
+def phrase_tables(sequence: np.ndarray, longest: int):
+    """Tables (phrase, n) of the phrases of three words, four words and so on."""
+    for phrases, n in islice(count_phrases(sequence, longest), 2, None):
+        offsets = np.arange(len(phrases) + 1, dtype=np.int32) * np.int32(phrases.shape[1])
+        yield pa.table({"phrase": pa.ListArray.from_arrays(pa.array(offsets), pa.array(phrases.ravel())), "n": n})
 
 
 def place(pairs: np.ndarray, bits: int) -> np.ndarray:
@@ -203,7 +226,8 @@ def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, least: int,
 
         def count_longer(batches):
             for sequence in each_sequence(batches):
-                yield from phrase_table(cut_rare_pairs(sequence, frequent.value), longest).to_batches(1 << 16)
+                for table in phrase_tables(cut_rare_pairs(sequence, frequent.value), longest):
+                    yield from table.to_batches(1 << 16)
 
         longer = sequences.mapInArrow(count_longer, "phrase array<int>, n long")
         phrases = phrases.unionByName(longer.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))

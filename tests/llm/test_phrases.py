@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -68,3 +69,13 @@ def test_counts_of_one_sequence():
     for size, (found, counts) in enumerate(phrases.count_phrases(sequence, 5), 1):
         runs = [tuple(sequence[i : i + size].tolist()) for i in range(len(sequence) - size + 1)]
         assert dict(zip(map(tuple, found.tolist()), counts.tolist())) == Counter(r for r in runs if -1 not in r)
+
+
+def test_counting_takes_little_memory_for_each_word():
+    sequence = np.random.default_rng(3).integers(-1, 300, 200_000).astype(np.int32)
+    tracemalloc.start()
+    for found, counts in phrases.count_phrases(sequence, 2):
+        assert found.dtype == np.int32 and counts.sum() <= len(sequence)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(sequence)
