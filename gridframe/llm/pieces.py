@@ -198,11 +198,13 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "row", "mark")), *columns], ["id", "row", "mark", "codes", "gaps"])
 
     def rare(batches):
+        kinds = pa.int64(), pa.int64(), pa.int32(), pa.string()
         for batch in batches:
-            out = [(r, m, k, w) for r, m, t in zip(*(batch.column(c).to_pylist() for c in ("row", "mark", "text"))) for w, k in look_up(t)[2].items()]
-            columns = list(zip(*out)) or [()] * 4
-            kinds = pa.int64(), pa.int64(), pa.int32(), pa.string()
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["row", "mark", "number", "word"])
+            for i in range(0, len(batch), 256):
+                part = batch.slice(i, 256)
+                out = [(r, m, k, w) for r, m, t in zip(*(part.column(c).to_pylist() for c in ("row", "mark", "text"))) for w, k in look_up(t)[2].items()]
+                columns = list(zip(*out)) or [()] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["row", "mark", "number", "word"])
 
     # Rare fragments come to their documents as ids, and documents as ids with gaps: texts are never shuffled.
     others = texts.select("row", "mark", "text").mapInArrow(rare, "row long, mark long, number int, word string").join(
