@@ -17,19 +17,16 @@ def smaller_type(text: np.ndarray) -> np.ndarray:
 
 def words_at(text: np.ndarray) -> np.ndarray:
     """At each place its eight bytes as one number, first byte highest; zeros past the end."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    key = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        key = key << np.uint64(8) | padded[i : i + len(text)]
-    return key
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    return np.ndarray(len(text), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
-def rank(*keys: np.ndarray) -> np.ndarray:
-    """Dense ranks by the keys in turn."""
-    order = np.lexsort(keys[::-1])
+def rank(key: np.ndarray) -> np.ndarray:
+    """Dense ranks by the key."""
+    order = np.argsort(key)
+    inner = key[order]
     new = np.zeros(len(order), bool)
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
+    np.not_equal(inner[1:], inner[:-1], out=new[1:])
     out = np.empty(len(order), np.int64)
     out[order] = np.cumsum(new)
     return out
@@ -50,15 +47,15 @@ def sorted_leftmost(lms: np.ndarray, key: np.ndarray, depth: int) -> np.ndarray:
             break
         left = np.minimum(size[open_] - done, 8).astype(np.uint64)
         fill = np.where(left < 8, np.uint64(2**64 - 1) >> (left % np.uint64(8) * np.uint64(8)), np.uint64(0))
-        part = np.full(len(lms), np.uint64(2**64 - 1)) if len(open_) < len(lms) else np.empty(len(lms), np.uint64)
+        part = np.full(len(lms), np.uint64(2**64 - 1))
         at = lms[open_] + done
         part[open_] = np.where(at < len(key), key[np.minimum(at, len(key) - 1)], np.uint64(0)) | fill
-        names = rank(names, part)
+        names = rank(names * len(lms) + rank(part)) if done else rank(part)
         done += 8
     reach = 1
-    while reach * 2 <= depth and names.max() < len(lms) - 1:
-        after = np.concatenate([names[reach:], np.full(min(reach, len(lms)), -1)])[: len(lms)]
-        names = rank(names, after)
+    while reach < len(lms) and names.max() < len(lms) - 1 and (lms[reach:] - lms[:-reach]).min() < depth:
+        after = np.concatenate([names[reach:] + 1, np.zeros(reach, np.int64)])
+        names = rank(names * (len(lms) + 1) + after)
         reach *= 2
     return lms[np.argsort(names, kind="stable")]
 
@@ -119,12 +116,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(text: np.ndarray, array: np.ndarray, most: int) -> np.ndarray:
     """By place in the text, the bytes a suffix shares with the one before it in order,
     in whole steps of eight and at most ``most``, a multiple of eight."""
-    key, out = words_at(text), np.zeros(len(text), np.int64)
+    key, out = np.append(words_at(text), np.zeros(most, np.uint64)), np.zeros(len(text), np.int64)
     a, b = array[:-1], array[1:]
+    inside = (len(text) - np.maximum(a, b)) // 8 * 8
     for done in range(0, most, 8):
-        inside = np.maximum(a, b) + done + 8 <= len(text)
-        a, b = a[inside], b[inside]
-        same = key[a + done] == key[b + done]
+        same = np.flatnonzero(key[a + done] == key[b + done])
         a, b = a[same], b[same]
         out[b] = done + 8
+    out[array[1:]] = np.minimum(out[array[1:]], inside)
     return out

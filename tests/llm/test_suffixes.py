@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from gridframe.llm import suffixes
 from gridframe.llm.suffixes import common_prefixes, suffix_array
 
 
@@ -22,3 +23,10 @@ def test_suffix_arrays():
         for a, b in zip(array, array[1:]):
             same = next((i for i in range(24) if text[a + i : a + i + 1] != text[b + i : b + i + 1] or max(a, b) + i >= len(text)), 24)
             assert shared[b] == same // 8 * 8
+
+
+def test_ranking_ends_once_the_depth_is_covered(monkeypatch):
+    calls, rank = [], suffixes.rank
+    monkeypatch.setattr(suffixes, "rank", lambda *keys: calls.append(1) or rank(*keys))
+    suffix_array(np.frombuffer(b"abcdefgh" * 2000, np.uint8), 2000)
+    assert len(calls) <= 3 + 8  # eight doublings of eight bytes pass 2000
