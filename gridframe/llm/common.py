@@ -60,6 +60,18 @@ def noted(folders: list[str]) -> Iterator[None]:
         NOTES.pop()
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run meanwhile hand Python so many rows at a time, for tables whose rows are large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` with the shared folder set; for narrow tables."""
     checkpoint_dir(df.sparkSession)

@@ -6,8 +6,8 @@ every phrase is an interval of places, and the words before an interval's places
 all phrases that are longer by one word.  Their counts are summed over the shards.
 
 A frequent phrase holds only frequent words and pairs.  So words are counted
-first and pairs next, and sequences are cut at whatever is too rare.  Words reach
-their shards by a join.  Pairs travel to every task as a filter of set size, which may
+first and pairs next, and sequences are cut at whatever is too rare.  Each word is
+counted with a list of its shards, through which its number gets back to them.  Pairs travel to every task as a filter of set size, which may
 let rare pairs through, at the cost of some work, but never stops a frequent one.
 """
 
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridframe.llm.common import discard, read, saved
+from gridframe.llm.common import batches_of, discard, read, saved
 from gridframe.operators.reshape import file_positions
 
 #: No phrase crosses one of these characters.
@@ -30,6 +30,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + BREAKS, string.ascii_lowercase.encode() + b" " + b"\n" * len(BREAKS))
 #: Words that a task holds in unfinished shards; bytes of text cut into words at once, at least.
 SHARD_WORDS, TOGETHER = 6_000_000, 1 << 20
+#: Words of all sequences for each share of the longer phrases, whose counts one task adds up.
+SHARE_WORDS = 1_000_000
 #: Bits of the pair filter, at most: 128 MB.
 FILTER_BITS = 1 << 30
 #: Stands in sequences for a break and for words and links that are too rare.
@@ -134,11 +136,38 @@ def count_phrases(sequence: np.ndarray, longest: int):
         yield words[phrases[whole]], np.diff(start, append=len(first))[whole]
 
 
-def phrase_tables(sequence: np.ndarray, longest: int):
-    """Tables (phrase, n) of the phrases of three words, four words and so on."""
+def phrase_shares(sequence: np.ndarray, longest: int, shares: int):
+    """Phrases of three words, four words and so on, dealt by their words: rows (share, size, phrases, counts)."""
     for phrases, n in islice(count_phrases(sequence, longest), 2, None):
-        offsets = np.arange(len(phrases) + 1, dtype=np.int32) * np.int32(phrases.shape[1])
-        yield pa.table({"phrase": pa.ListArray.from_arrays(pa.array(offsets), pa.array(phrases.ravel())), "n": n})
+        mixed = np.zeros(len(phrases), np.uint64)
+        for word in phrases.T:
+            mixed = (mixed ^ word.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+        share = (mixed % np.uint64(shares)).astype(np.int32)
+        order = np.argsort(share, kind="stable")
+        start = np.flatnonzero(changes(share[order])).tolist()
+        phrases, n, ends = phrases[order], n[order].astype(np.int64), [*start[1:], len(order)]
+        for i in range(0, len(start), 1 << 12):
+            parts = list(zip(start, ends))[i : i + (1 << 12)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(share[order[start[i : i + (1 << 12)]]]), pa.array([phrases.shape[1]] * len(parts), pa.int32()),
+                *(pa.array([column[a:b].tobytes() for a, b in parts], pa.binary()) for column in (phrases, n))], ["share", "size", "phrases", "counts"])
+
+
+def add_counts(rows: pa.Table, least: int) -> pa.Table:
+    """(phrase, n) of the phrases of one share and size that occur ``least`` times."""
+    size = rows["size"][0].as_py()
+    phrases = np.frombuffer(b"".join(rows["phrases"].to_pylist()), np.int32).reshape(-1, size)
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int64)
+    order = np.lexsort(phrases.T)
+    phrases = phrases[order]
+    new = np.ones(len(order), bool)
+    np.any(phrases[1:] != phrases[:-1], axis=1, out=new[1:])
+    start = np.flatnonzero(new)
+    n = np.add.reduceat(counts[order], start)
+    found = phrases[start[n >= least]]
+    offsets = np.arange(len(found) + 1, dtype=np.int32) * np.int32(size)
+    return pa.table({"phrase": pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel())), "n": n[n >= least]})
 
 
 def place(pairs: np.ndarray, bits: int) -> np.ndarray:
@@ -164,10 +193,23 @@ def pair_filter(pairs: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def deal_numbers(batches):
+    """For each shard in a batch of words (id, at) a row (of, places, ids): the words' places there and their numbers."""
+    for batch in batches:
+        at = batch.column("at")
+        shard, place = (at.flatten().field(name).to_numpy() for name in ("shard", "place"))
+        order = np.argsort(shard, kind="stable")
+        start = np.flatnonzero(changes(shard[order]))
+        columns = place, np.repeat(batch.column("id").to_numpy(), at.value_lengths().to_numpy())
+        packed = [pa.array([part.tobytes() for part in np.split(c[order], start[1:])][: len(start)], pa.binary()) for c in columns]
+        yield pa.RecordBatch.from_arrays([pa.array(shard[order][start]), *packed], ["of", "places", "ids"])
+
+
 def keep_frequent_words(shard: pa.Table, words: pa.Table) -> pa.Table:
     """The shard's sequence in the numbers that frequent words have in all shards."""
-    ids = np.full(1 + max(words["place"].to_numpy(), default=0), CUT, np.int32)
-    ids[words["place"].to_numpy()] = words["id"].to_numpy()
+    places, numbers = (np.frombuffer(b"".join(words[name].to_pylist()), np.int32) for name in ("places", "ids"))
+    ids = np.full(1 + places.max(initial=0), CUT, np.int32)
+    ids[places] = numbers
     sequence = np.frombuffer(shard["sequence"][0].as_py(), np.int32) - 2
     sequence = np.where((sequence >= 0) & (sequence < len(ids)), ids[np.clip(sequence, 0, len(ids) - 1)], np.int32(CUT))
     sequence = sequence[(sequence != CUT) | (np.roll(sequence, 1) != CUT)]
@@ -198,12 +240,15 @@ def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, least: int,
     shards = saved(texts.mapInArrow(number_words, "shard long, lang string, sequence binary, words array<binary>, counts array<long>"), "numbered-texts")
     langs = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("words"))
     places = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "one")).select("shard", "lang", "place", "one.*")
-    words = places.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("n")).where(F.col("n") >= least)
+    words = places.groupBy("lang", F.col("words").alias("word")).agg(
+        F.sum("counts").alias("n"), F.collect_list(F.struct("shard", "place")).alias("at")).where(F.col("n") >= least)
     counted = saved(words, "frequent-words")
-    words = saved(file_positions(counted, "id").withColumn("id", F.col("id").cast("int")), "numbered-words")
-    known = places.join(words.select("lang", F.col("word").alias("words"), "id"), ["lang", "words"]).select(F.col("shard").alias("of"), "place", "id")
-    sequences = saved(shards.select("shard", "sequence").groupBy("shard").cogroup(known.groupBy("of")).applyInArrow(
-        keep_frequent_words, "shard long, sequence binary"), "frequent-sequences").select("sequence")
+    numbered = file_positions(counted, "id").withColumn("id", F.col("id").cast("int"))
+    words = saved(numbered.select("id", "lang", "word", "n"), "numbered-words")
+    known = numbered.select("id", "at").mapInArrow(deal_numbers, "of long, places binary, ids binary")
+    with batches_of(docs.sparkSession, 1000):  # a word may be in every shard
+        sequences = saved(shards.select("shard", "sequence").groupBy("shard").cogroup(known.groupBy("of")).applyInArrow(
+            keep_frequent_words, "shard long, sequence binary"), "frequent-sequences").select("sequence")
     sequences = sequences.where(F.octet_length("sequence") > 0)
     langs = saved(langs, "languages")
     discard(shards, counted)
@@ -218,20 +263,26 @@ def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, least: int,
             *_, (pairs, n) = count_phrases(sequence, 2)
             yield from pa.table({"pair": joined(pairs[:, 0], pairs[:, 1]), "n": n}).to_batches(1 << 16)
 
-    pairs = saved(sequences.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-pairs")
+    pairs = sequences.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    with batches_of(docs.sparkSession, 1):
+        pairs = saved(pairs, "frequent-pairs")
     both = F.array(F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
     phrases = words.select(F.array("id").alias("phrase"), "n").unionByName(pairs.select(both.alias("phrase"), "n"))
     if longest > 2:
         frequent = docs.sparkSession.sparkContext.broadcast(pair_filter(pairs))
 
+        size = sequences.agg(F.sum(F.octet_length("sequence"))).first()[0] or 0
+        shares = 1 + size // 4 // SHARE_WORDS
+
         def count_longer(batches):
             for sequence in each_sequence(batches):
-                for table in phrase_tables(cut_rare_pairs(sequence, frequent.value), longest):
-                    yield from table.to_batches(1 << 16)
+                yield from phrase_shares(cut_rare_pairs(sequence, frequent.value), longest, shares)
 
-        longer = sequences.mapInArrow(count_longer, "phrase array<int>, n long")
-        phrases = phrases.unionByName(longer.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    return langs, words.select("id", "lang", "word"), saved(phrases, "frequent-phrases")
+        longer = sequences.mapInArrow(count_longer, "share int, size int, phrases binary, counts binary").groupBy("share", "size").applyInArrow(
+            lambda rows: add_counts(rows, least), "phrase array<int>, n long")
+        phrases = phrases.unionByName(longer)
+    with batches_of(docs.sparkSession, 1):
+        return langs, words.select("id", "lang", "word"), saved(phrases, "frequent-phrases")
 
 
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100, longest: int = 5,

@@ -6,9 +6,11 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridframe.llm import phrases
+from gridframe.llm.common import batches_of
 
 ROWS = "lang string, text string, n string, phrase int, shard int"
 
@@ -79,3 +81,35 @@ def test_counting_takes_little_memory_for_each_word():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 40 * len(sequence)
+
+
+def test_batches_of_large_rows(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [len(batch)]})
+
+    found = lambda: [r.rows for r in spark.range(0, 5, 1, 1).mapInArrow(sizes, "rows long").collect()]
+    with batches_of(spark, 1):
+        assert found() == [1] * 5
+    assert found() == [5]
+
+
+def test_numbers_of_words_reach_each_shard_in_one_row():
+    at = [[{"shard": 7, "place": 0}, {"shard": 2, "place": 5}], [{"shard": 7, "place": 3}]]
+    batch = pa.RecordBatch.from_arrays([pa.array([40, 41], pa.int32()), pa.array(at, pa.list_(pa.struct({"shard": pa.int64(), "place": pa.int32()})))], ["id", "at"])
+    (dealt,) = phrases.deal_numbers([batch])
+    unpacked = [(r["of"], *(np.frombuffer(r[c], np.int32).tolist() for c in ("places", "ids"))) for r in dealt.to_pylist()]
+    assert unpacked == [(2, [5], [40]), (7, [0, 3], [40, 41])]
+    assert [b.num_rows for b in phrases.deal_numbers([batch.slice(0, 0)])] == [0]
+
+
+def test_longer_phrases_travel_in_few_rows():
+    sequence = np.random.default_rng(5).integers(-1, 6, 20_000).astype(np.int32)
+    shares = pa.Table.from_batches(phrases.phrase_shares(sequence, 5, 7))
+    assert len(shares) == 3 * 7
+    doubled, found = pa.concat_tables([shares, shares]), {}
+    for key in {(r["share"], r["size"]) for r in shares.to_pylist()}:
+        rows = doubled.filter(pa.array([(r["share"], r["size"]) == key for r in doubled.to_pylist()]))
+        found |= {tuple(r["phrase"]): r["n"] for r in phrases.add_counts(rows, 10).to_pylist()}
+    runs = Counter(tuple(sequence[i : i + k].tolist()) for k in (3, 4, 5) for i in range(len(sequence) - k + 1))
+    assert found == {r: 2 * n for r, n in runs.items() if -1 not in r and 2 * n >= 10}
