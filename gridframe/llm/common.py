@@ -61,17 +61,21 @@ def noted(folders: list[str]) -> Iterator[None]:
 
 
 @contextmanager
-def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Jobs run meanwhile hand Python so many rows at a time, for tables whose rows are large."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Jobs run meanwhile with another value of one setting."""
     before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
+    spark.conf.set(name, str(value))
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def batches_of(spark: SparkSession, rows: int):
+    """Jobs run meanwhile hand Python so many rows at a time, for tables whose rows are large."""
+    return setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` with the shared folder set; for narrow tables."""
     checkpoint_dir(df.sparkSession)

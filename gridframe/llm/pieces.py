@@ -16,16 +16,16 @@ from __future__ import annotations
 import heapq
 import os
 from array import array
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.llm.common import discard, read, saved
+from gridframe.llm.common import discard, read, saved, setting
 
 SPACE = "▁"
 #: Stands for a U+2581 that the text itself holds, which is written as bytes.
@@ -33,9 +33,26 @@ OWN_SPACE = "\uffff"
 #: Characters of a fragment in the lattice, at most; its places are the bits of a long.
 LONGEST = 48
 #: Fragments that every task holds, at most.
-FREQUENT = 300_000
+FREQUENT = 1_000_000
 #: Fragments of one task; the matches of more wouldn't fit its memory and spill.
 TASK_WORDS = 30_000
+#: Bytes of text whose fragments are looked up at once, and of text cut at once; a longer text stands alone.
+LOOKED_UP, CUT = 1 << 23, 1 << 20
+#: Fragments that are replaced by their ids at once.
+FILLED = 1 << 20
+#: Stands in the lattice for the id of a character without a piece.
+NO_PIECE = (1 << 28) - 1
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int):
+    """``batch`` in parts whose rows' ``sizes`` add up to about ``most``."""
+    part = np.cumsum(sizes, dtype=np.int64) // most
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if b > a)
+
+
+def text_slices(batch: pa.RecordBatch, most: int):
+    return slices(batch, pc.binary_length(batch.column("text")).to_numpy(), most)
 
 
 class Pieces:
@@ -47,14 +64,12 @@ class Pieces:
         self.table = [(model.id_to_piece(i), i, model.get_score(i)) for i in every
                       if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.text = {i: p.replace(SPACE, " ").encode() for p, i, _ in self.table}
-        self.text |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        text = {i: p.replace(SPACE, " ").encode() for p, i, _ in self.table} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.text = pa.array([text.get(i, b"") for i in every], pa.binary())
         self.id = {p: i for p, i, _ in self.table}
         self.rank = {p: rank for rank, (p, _, _) in enumerate(sorted(self.table, key=lambda row: -row[2]))}
-        #: Ids are kept in as few bytes as the model allows; the greatest number marks a gap.
-        self.code = np.dtype(">u2" if model.get_piece_size() < 2**16 else ">u4")
-        self.no_id = np.iinfo(self.code).max
-        self.gap = np.array(self.no_id, self.code).tobytes()
+        #: Ids are kept in as few bytes as the model allows.
+        self.code = np.dtype(">u2" if model.get_piece_size() <= 2**16 else ">u4")
         self.longest = max(len(p) for p, _, _ in self.table)
         pairs = {p[i : i + 2] for p, _, _ in self.table for i in range(len(p) - 1)}
         linked = sorted(set("".join(pairs)))
@@ -64,15 +79,27 @@ class Pieces:
         for a, b in pairs:
             self.apart[self.kind[ord(a)], self.kind[ord(b)]] = False
 
-    def fragments(self, text: str | None) -> list[str]:
-        """Parts that no piece crosses; joined they give the text with its spaces marked."""
-        if not text:
-            return []
-        text = SPACE + text.replace(SPACE, OWN_SPACE).replace(" ", SPACE)
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    def fragments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Parts that no piece crosses, of all texts in turn, and their number in each text.
+
+        Joined they give the texts with their spaces marked.
+        """
+        marked = [SPACE + t.replace(SPACE, OWN_SPACE).replace(" ", SPACE) if t else "" for t in texts.to_pylist()]
+        ends = np.cumsum([len(t) for t in marked], dtype=np.int64)
+        whole = "".join(marked)
+        codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
         kinds = self.kind[np.minimum(codes, len(self.kind) - 1)]
-        cuts = [0, *(np.flatnonzero(self.apart[kinds[:-1], kinds[1:]]) + 1).tolist(), len(codes)]
-        return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+        cut = np.ones(len(codes) + 1, bool)
+        cut[1:-1] = self.apart[kinds[:-1], kinds[1:]]
+        cut[ends] = True
+        cuts = np.flatnonzero(cut)
+        width = np.ones(len(codes) + 1, np.uint8)
+        width[0] = 0
+        for longer in (0x80, 0x800, 0x10000):
+            width[1:] += codes >= longer
+        places = np.cumsum(width, dtype=np.int32)[cuts]
+        found = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(places), pa.py_buffer(whole.encode()))
+        return found, np.diff(np.searchsorted(cuts, ends), prepend=0)
 
     def fold(self, chain: str) -> bytes:
         """Codes of a chain too long for a row's lattice: neighbours join by rank, the leftmost first.
@@ -107,8 +134,12 @@ class Pieces:
             start = end[start]
         return np.array(ids, self.code).tobytes()
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.text[i] for i in ids]).decode()[1:]
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The UTF-8 texts whose ids end at ``ends``."""
+        found = self.text.take(pa.array(ids))
+        places, data = np.frombuffer(found.buffers()[1], np.int32), memoryview(found.buffers()[2] or b"")
+        ends = places[ends].tolist()
+        return [bytes(data[a + 1 : b]) for a, b in zip([0, *ends], ends)]
 
 
 def lattice(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
@@ -118,33 +149,43 @@ def lattice(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
     broadcast: the model's size bounds it.  Rows stay partitioned by word.
     """
     spark = vocabulary.sparkSession
-    table = F.broadcast(spark.createDataFrame(pieces.table, "piece string, id int, score double"))
+    # An edge is one long: the piece's rank (23 bits), its start and size (6 bits each) and its id.
+    order = {score: rank for rank, score in enumerate(sorted({s for _, _, s in pieces.table}, reverse=True))}
+    known = [(p, order[s] << 40 | len(p) << 28 | i) for p, i, s in pieces.table if len(p) <= LONGEST]
+    table = F.broadcast(spark.createDataFrame(known, "piece string, edge long"))
     length = F.char_length("word")
     start = F.explode(F.sequence(F.lit(0), length - 1)).alias("start")
     size = F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), length - F.col("start")))).alias("size")
     parts = vocabulary.select("word", "n", start).select("word", "n", "start", size)
     parts = parts.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
-    edges = parts.join(table, "piece", "left").where("id is not null or size = 1")
-    raw = F.encode(F.when(F.col("piece") == OWN_SPACE, SPACE).otherwise(F.col("piece")), "utf-8")
-    ids = F.array(*map(F.lit, pieces.bytes))
-    spelled = F.transform(F.sequence(F.lit(1), F.octet_length(raw)),
-                          lambda i: F.get(ids, F.conv(F.hex(F.substring(raw, i, F.lit(1))), 16, 10).cast("int")))
+    edges = parts.join(table, "piece", "left").where("edge is not null or size = 1")
+    edge = F.coalesce("edge", F.lit(((1 << 23) - 1) << 40 | 1 << 28 | NO_PIECE)) + F.shiftleft(F.col("start").cast("long"), 34)
+    joined = edges.groupBy("word", "n").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
     # Bit i of a long stands for the place before character i.
-    edge = F.struct((-F.col("score")).alias("rank"), (F.col("start") + F.col("size")).alias("end"), "size",
-                    F.expr("shiftleft(1L, start) | shiftleft(1L, start + size)").alias("ends"),
-                    F.expr("shiftleft(1L, start + size) - shiftleft(2L, start)").alias("inside"),
-                    F.when(F.col("id").isNull(), spelled).otherwise(F.array("id")).alias("ids"))
-    joined = edges.groupBy("word", "n").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    start, size = "cast(e >> 34 & 63 as int)", "cast(e >> 28 & 63 as int)"
+
+    def spans(parts: int) -> str:
+        """Does the edge run from cut to cut over so many parts?"""
+        return (f"(cuts >> {start} & 1) = 1 and (cuts >> {start} + {size} & 1) = 1 "
+                f"and bit_count(cuts >> {start} & (2L << {size}) - 1) = {parts + 1}")
 
-    def spans(cuts, e, parts: int):
-        """Does ``e`` run from cut to cut over so many parts?"""
-        return (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inside"])) == parts - 1)
+    cuts = F.expr(f"aggregate(edges, (2L << char_length(word)) - 1, (cuts, e) -> "
+                  f"if({spans(2)}, cuts & ~((1L << {size}) - 2 << {start}), cuts))")
+    path = F.expr(f"sort_array(transform(filter(edges, e -> {spans(1)}), e -> (e >> 34 & 63) << 28 | e & {NO_PIECE}))")
+    found = joined.select("word", "n", "edges", cuts.alias("cuts")).select("word", "n", path.alias("path"))
+    ids = F.array(*map(F.lit, pieces.bytes))
+
+    def spelled(place):
+        char = F.substring("word", F.shiftright(place, 28).cast("int") + 1, F.lit(1))
+        raw = F.encode(F.when(char == OWN_SPACE, SPACE).otherwise(char), "utf-8")
+        return F.transform(F.sequence(F.lit(1), F.octet_length(raw)),
+                           lambda i: F.get(ids, F.conv(F.hex(F.substring(raw, i, F.lit(1))), 16, 10).cast("int")))
 
-    cuts = F.aggregate("edges", F.expr("shiftleft(2L, char_length(word)) - 1"), lambda cuts, e: F.when(
-        spans(cuts, e, 2), cuts.bitwiseAND(F.bitwise_not(e["inside"]))).otherwise(cuts))
-    found = joined.select("word", "n", "edges", cuts.alias("cuts"))
-    path = F.array_sort(F.transform(F.filter("edges", lambda e: spans(F.col("cuts"), e, 1)), lambda e: F.struct(e["end"], e["ids"])))
-    return found.select("word", "n", F.flatten(path["ids"]).alias("ids"))
+    piece = lambda place: place.bitwiseAND(F.lit(NO_PIECE)).cast("int")
+    plain = F.transform("path", piece)
+    mixed = F.flatten(F.transform("path", lambda p: F.when(piece(p) == NO_PIECE, spelled(p)).otherwise(F.array(piece(p)))))
+    return found.select("word", "n", F.when(F.exists("path", lambda p: piece(p) == NO_PIECE), mixed).otherwise(plain).alias("ids"))
 
 
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
@@ -157,78 +198,99 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("row"), F.xxhash64(text).alias("mark"), text.alias("text"))
 
-    def count(batches):
-        seen: Counter[str] = Counter()
+    def fragmented(batches):
+        """Parts of the batches with the fragments of all their texts, and the fragments' number in each text."""
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(w for w in pieces.fragments(text.as_py()) if len(w) <= LONGEST)
-                if len(seen) > 500_000:
-                    yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+            for part in text_slices(batch, LOOKED_UP):
+                found, sizes = zip(*(pieces.fragments(some.column("text")) for some in text_slices(part, CUT)))
+                yield part, pa.chunked_array(found), np.concatenate(sizes)
+
+    def count(batches):
+        for _, found, _ in fragmented(batches):
+            seen = pa.RecordBatch.from_struct_array(pc.value_counts(found)).rename_columns(["word", "n"])
+            yield seen.filter(pc.less_equal(pc.utf8_length(seen.column("word")), LONGEST))
 
     vocabulary = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counted = saved(vocabulary, "vocabulary")
     vocabulary = counted.repartition(1 + counted.count() // TASK_WORDS, "word")
     codes = F.unhex(F.array_join(F.transform("ids", lambda i: F.lpad(F.hex(i), 2 * pieces.code.itemsize, "0")), ""))
-    known = saved(lattice(vocabulary, pieces).select("word", "n", codes.alias("codes")), "words")
+    # A task's words are few enough to gather their edges without sorting them first.
+    with setting(docs.sparkSession, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", 4 * TASK_WORDS):
+        known = saved(lattice(vocabulary, pieces).select("word", "n", codes.alias("codes")), "words")
     discard(counted)
-    common = {r.word: bytes(r.codes) for r in known.orderBy(F.desc("n"), "word").limit(frequent).toLocalIterator()}
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
-    def look_up(text: str) -> tuple[bytes, bytes, dict[str, int]]:
-        """The text's ids with a gap for each rare fragment, the fragments' numbers in order, and the fragments."""
-        common, rare, order, found = shared.value, {}, [], []
-        for word in pieces.fragments(text):
-            codes = common.get(word)
-            if codes is None and len(word) > LONGEST:
-                codes = pieces.fold(word)
-            elif codes is None:
-                order.append(rare.setdefault(word, len(rare)))
-                codes = pieces.gap
-            found.append(codes)
-        return b"".join(found), np.array(order, np.uint32).tobytes(), rare
+    taken, rarest = 0, 0
+    for row in known.groupBy("n").count().orderBy(F.desc("n")).limit(frequent + 1).toLocalIterator():
+        taken += row["count"]
+        if taken > frequent:
+            rarest = row["n"]
+            break
+    common = known.where(F.col("n") > rarest).toArrow().sort_by([("n", "descending")])
+    n_common = len(common)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (common["word"].cast(pa.string()).combine_chunks(), common["codes"].cast(pa.binary()).combine_chunks()))
+
+    def look_up(batches):
+        """Parts of the batches with their fragments as numbers, the fragments' number in each text, and each text's rare ones.
+
+        Common fragments have their places in the shared list; a text's rare ones are numbered after those.
+        """
+        for part, found, sizes in fragmented(batches):
+            at = pc.index_in(found, value_set=shared.value[0])
+            words = found.filter(at.is_null()).to_pylist()
+            at = at.fill_null(-1).to_numpy().astype(np.int32)
+            gaps = np.flatnonzero(at < 0)
+            rare: list[dict[str, int]] = [{} for _ in range(len(part))]
+            texts = np.searchsorted(np.cumsum(sizes), gaps, side="right").tolist()
+            at[gaps] = [n_common + rare[t].setdefault(w, len(rare[t])) for t, w in zip(texts, words)]
+            yield part, at, sizes, rare
 
     def outline(batches):
-        for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
-                found = [look_up(t)[:2] for t in part.column("text").to_pylist()]
-                columns = [pa.array(c, pa.binary()) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "row", "mark")), *columns], ["id", "row", "mark", "codes", "gaps"])
+        kind = pa.list_(pa.struct([("number", pa.int32()), ("codes", pa.binary())]))
+        for part, at, sizes, rare in look_up(batches):
+            # Bytes of equal weight stand together, which packs them best.
+            packed = [pa.compress(a.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for a in np.split(at, np.cumsum(sizes)[:-1])]
+            chains = [[{"number": k, "codes": pieces.fold(w)} for w, k in words.items() if len(w) > LONGEST] for words in rare]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "row", "mark")), pa.array(sizes, pa.int32()), pa.array(packed, pa.binary()),
+                                              pa.array(chains, kind)], ["id", "row", "mark", "size", "numbers", "chains"])
 
     def rare(batches):
-        kinds = pa.int64(), pa.int64(), pa.int32(), pa.string()
-        for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
-                out = [(r, m, k, w) for r, m, t in zip(*(part.column(c).to_pylist() for c in ("row", "mark", "text"))) for w, k in look_up(t)[2].items()]
-                columns = list(zip(*out)) or [()] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["row", "mark", "number", "word"])
-
-    # Rare fragments come to their documents as ids, and documents as ids with gaps: texts are never shuffled.
+        for part, _, _, rare in look_up(batches):
+            found = [(t, k, w) for t, words in enumerate(rare) for w, k in words.items() if len(w) <= LONGEST]
+            text, number, word = zip(*found) if found else ((), (), ())
+            text = pa.array(text, pa.int32())
+            yield pa.RecordBatch.from_arrays([part.column("row").take(text), part.column("mark").take(text), pa.array(number, pa.int32()),
+                                              pa.array(word, pa.string())], ["row", "mark", "number", "word"])
+
+    # Rare fragments come to their documents as ids, and documents as numbers of fragments: texts are never shuffled.
     others = texts.select("row", "mark", "text").mapInArrow(rare, "row long, mark long, number int, word string").join(
-        known.select("word", "codes"), "word").select("row", "mark", "number", "codes").repartition("row", "mark")
+        known.where(F.col("n") <= rarest).select("word", "codes"), "word").select("row", "mark", "number", "codes").repartition("row", "mark")
     others = others.groupBy("row", "mark").agg(F.collect_set(F.struct("number", "codes")).alias("rare"))
 
     def fill(batches):
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
-                ids, exact = [], []
-                for mark, codes, gaps, more in zip(*(part.column(c).to_pylist() for c in ("mark", "codes", "gaps", "rare"))):
-                    words = {r["number"]: np.frombuffer(r["codes"], pieces.code) for r in more or []}
-                    codes = np.frombuffer(codes, pieces.code)
-                    first, *rest = np.split(codes, np.flatnonzero(codes == pieces.no_id))
-                    between = (x for k, after in zip(np.frombuffer(gaps, np.uint32).tolist(), rest) for x in (words[k], after[1:]))
-                    found = np.concatenate([first, *between]).astype(np.int32)
-                    ids.append(found)
-                    exact.append(xxhash.xxh64_intdigest(pieces.decode(found.tolist()), 42) == mark % 2**64)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], ["id", "ids", "exact"])
+            for part in slices(batch, batch.column("size").to_numpy(), FILLED):
+                sizes = part.column("size").to_numpy()
+                packed = zip(part.column("numbers").to_pylist(), sizes.tolist())
+                planes = [np.frombuffer(pa.decompress(p, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n) for p, n in packed]
+                at = np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(np.int32).ravel()
+                # The rare fragments of all these texts follow the common ones.
+                lists = [part.column(c) for c in ("rare", "chains")]
+                lengths = [c.value_lengths().fill_null(0).to_numpy() for c in lists]
+                first = np.cumsum(sum(lengths)) - sum(lengths)
+                places = np.concatenate([np.repeat(first, n) + c.flatten().field("number").to_numpy() for c, n in zip(lists, lengths)])
+                more = pa.concat_arrays([c.flatten().field("codes") for c in lists]).take(pa.array(np.argsort(places)))
+                at = at + np.where(at < n_common, 0, np.repeat(first, sizes))
+                found = pa.concat_arrays([shared.value[1], more]).take(pa.array(at))
+                ends = np.frombuffer(found.buffers()[1], np.int32)[np.cumsum(sizes)] // pieces.code.itemsize
+                ids = np.frombuffer(found.buffers()[2] or b"", pieces.code, count=ends[-1]).astype(np.int32)
+                exact = [xxhash.xxh64_intdigest(t, 42) == mark % 2**64 for t, mark in zip(pieces.decode(ids, ends), part.column("mark").to_pylist())]
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([part.column("id"), lists, pa.array(exact, pa.bool_())], ["id", "ids", "exact"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    outlines = texts.mapInArrow(outline, f"id {kind}, row long, mark long, codes binary, gaps binary")
-    return outlines.join(others, ["row", "mark"], "left").select("id", "mark", "codes", "gaps", "rare").mapInArrow(
+    outlines = texts.mapInArrow(
+        outline, f"id {kind}, row long, mark long, size int, numbers binary, chains array<struct<number: int, codes: binary>>")
+    return outlines.join(others, ["row", "mark"], "left").select("id", "mark", "size", "numbers", "chains", "rare").mapInArrow(
         fill, f"id {kind}, ids array<int>, exact boolean")
 
 

@@ -3,9 +3,11 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 
-from gridframe.llm.pieces import SPACE, encode
+from gridframe.llm.pieces import OWN_SPACE, SPACE, Pieces, encode
 
 
 def test_documents(spark, root):
@@ -38,3 +40,16 @@ def test_long_chains_have_the_ids_of_the_library(spark):
     got = encode(table, model, frequent=5).orderBy("id").collect()
     assert all(r.exact for r in got)
     assert [r.ids for r in got] == [library.encode(t) for t in texts]
+
+
+def test_many_texts_are_cut_and_decoded_at_once():
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, pieces = sentencepiece.SentencePieceProcessor(model_file=model), Pieces(model)
+    texts = ["", "two words", "漢字🙂 é", "", f"own {SPACE}", " ", ""]
+    found, sizes = pieces.fragments(pa.array(texts))
+    ends = np.cumsum(sizes)
+    joined = ["".join(found[a:b].to_pylist()) for a, b in zip([0, *ends], ends)]
+    assert joined == [t and SPACE + t.replace(SPACE, OWN_SPACE).replace(" ", SPACE) for t in texts]
+    assert found.to_pylist()[:2] == ["▁two", "▁words"] and len(found) == ends[-1]
+    ids = [library.encode(t) for t in texts if SPACE not in t]
+    assert pieces.decode(np.concatenate(ids).astype(np.int32), np.cumsum([len(i) for i in ids])) == [t.encode() for t in texts if SPACE not in t]
