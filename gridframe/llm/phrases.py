@@ -28,8 +28,10 @@ from gridframe.operators.reshape import file_positions
 #: No phrase crosses one of these characters.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + BREAKS, string.ascii_lowercase.encode() + b" " + b"\n" * len(BREAKS))
-#: Words that a task holds in unfinished shards; bytes of text cut into words at once, at least.
-SHARD_WORDS, TOGETHER = 6_000_000, 1 << 20
+#: Words that a task holds in unfinished shards, at most; counting a shard's phrases takes about 90 bytes a word.
+SHARD_WORDS = 2_000_000
+#: Bytes of text cut into words at once, at least.
+TOGETHER = 1 << 20
 #: Words of all sequences for each share of the longer phrases, whose counts one task adds up.
 SHARE_WORDS = 1_000_000
 #: Bits of the pair filter, at most: 128 MB.

@@ -83,6 +83,15 @@ def test_counting_takes_little_memory_for_each_word():
     assert peak < 40 * len(sequence)
 
 
+def test_phrases_of_a_whole_shard_fit_beside_another():
+    sequence = np.random.default_rng(4).integers(-1, 30, phrases.SHARD_WORDS).astype(np.int32)
+    tracemalloc.start()
+    assert sum(len(shares) for shares in phrases.phrase_shares(sequence, 5, 100)) == 300
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 350 << 20
+
+
 def test_batches_of_large_rows(spark):
     def sizes(batches):
         for batch in batches:
