@@ -65,19 +65,20 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: D
             "zone": F.when(usable, F.col("zone")), "zone_id": F.when(usable, F.col("zone_id")), "usable": usable,
         }).select(*MERGED_COLUMNS)
         if _exists(spark, hours_path, committed=False):
-            months = batch.selectExpr(*MONTH).distinct()
-            old = spark.read.parquet(hours_path).join(F.broadcast(months), ["year", "month"], "left_semi")
+            # Collected, so that the scan opens the folders of these months alone; a join would read the whole history.
+            months = [12 * r.year + r.month for r in batch.selectExpr(*MONTH).distinct().collect() if r.year is not None]
+            old = spark.read.parquet(hours_path).where((12 * F.col("year") + F.col("month")).isin(months))
             marked = old.select(*MERGED_COLUMNS).unionByName(marked)
         merged = latest_readings(marked).selectExpr("*", *MONTH)
         merged.write.mode("overwrite").parquet(f"{stage}/channel_hours")
     staged = spark.read.parquet(f"{stage}/channel_hours")
-    sums = staged.where("usable").groupBy("zone", "zone_id", "ts", "year", "month").agg(
-        F.sum("demand_mw").alias("demand_mw"), F.count(F.lit(1)).cast("int").alias("channels"))
-    # Only months with rows are overwritten.  A row without a zone stands for each touched month, so that
-    # one whose last usable reading was revised away loses its old hours.
-    touched = staged.select("year", "month").distinct()
+    # Only months with rows are overwritten.  A month's unusable readings add up to one row without a zone,
+    # so that a month whose last usable reading was revised away loses its old hours.
+    usable = [F.when(F.col("usable"), F.col(c)).alias(c) for c in ("zone", "zone_id", "ts", "demand_mw")]
+    sums = staged.select("year", "month", *usable).groupBy("zone", "zone_id", "ts", "year", "month").agg(
+        F.sum("demand_mw").alias("demand_mw"), F.count("ts").cast("int").alias("channels"))
     _overwrite_months(staged, hours_path)
-    _overwrite_months(sums.unionByName(touched, allowMissingColumns=True), out_path)
+    _overwrite_months(sums, out_path)
 
 
 def start_hourly_load_stream(

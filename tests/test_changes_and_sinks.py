@@ -263,6 +263,22 @@ def test_stream_month_without_usable_readings_is_emptied(spark, scratch_dir):
     assert [(r.ts, r.demand_mw) for r in read_hourly_output(spark, out).collect()] == [(june, 6.0)]
 
 
+def test_stream_batch_reads_only_the_months_it_touches(spark, scratch_dir):
+    schema = "reading_id long, channel_id long, area string, ts timestamp_ntz, demand_mw double, quality string, loaded_at timestamp_ntz"
+    zones = spark.createDataFrame([(1, "A", "M", "C", "P")], "zone_id int, zone string, market string, country string, province string")
+    may, june = dt.datetime(2024, 5, 1), dt.datetime(2024, 6, 1)
+    out = f"{scratch_dir}/months"
+    first = [(1, 1, "A", may, 5.0, "ok", may), (2, 2, "A", may, 1.0, "ok", may), (3, 1, "A", june, 6.0, "ok", june), (4, 1, "A", None, 6.0, "ok", june)]
+    process_batch(spark, spark.createDataFrame(first, schema), 0, zones, out)
+    for path in glob.glob(f"{out}/channel_hours/year=2024/month=6/*.parquet"):
+        with open(path, "w") as f:
+            f.write("made up for this test: a file that can't be read")
+    later = [(5, 1, "A", may, 7.0, "ok", june), (6, 2, "B", may, 9.0, "ok", june), (7, 2, "A", None, 9.0, "ok", june)]
+    for number, rows in enumerate([later, [(8, 1, "A", None, 9.0, "ok", june)]], 1):
+        process_batch(spark, spark.createDataFrame(rows, schema), number, zones, out)
+    assert sorted(tuple(r) for r in read_hourly_output(spark, out).collect()) == [("A", 1, may, 7.0, 1), ("A", 1, june, 6.0, 1)]
+
+
 def test_stream_stages_only_merged_channel_hours(spark, scratch_dir):
     schema = "reading_id long, channel_id long, area string, ts timestamp_ntz, demand_mw double, quality string, loaded_at timestamp_ntz"
     zones = spark.createDataFrame([(1, "A", "M", "C", "P")], "zone_id int, zone string, market string, country string, province string")
