load_quality_report: only reading and hour keys are shuffled

Symptom: The report shuffled nearly every reading twice, each time with the area text, load time and all counters, and sorted it around each shuffle.
Evidence: For 4.6 million readings (0.08 GB) it wrote 219 MB of shuffle; the three stages that sort and aggregate those rows took nearly all of its 333 CPU seconds a GB.
Fix: Counts and areas add up per channel, year and area before any shuffle; distinct readings and hours are counted from three columns of a second scan.
Effect: at 1 GB of input CPU 645 -> 465 s, shuffle 2.62 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.10 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 537 -> 705 MB; at 6 GB of input CPU 2919 -> 1542 s, shuffle 18.12 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 6.57 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 537 -> 705 MB; with hot keys, at 1 GB of input CPU 622 -> 397 s, shuffle 2.56 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.09 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 537 -> 671 MB.

@@ -71,30 +71,31 @@ def load_quality_report(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Per channel and year: rows, copies, revisions, blank and negative
     values, hours present and missing, and rows with no zone.
 
-    Counting distinct readings and hours is done as a chain of groupings
-    (reading, hour, channel-year) rather than with several distinct
-    aggregates at once.  Each grouping combines map-side before its shuffle,
-    so copies of one reading, revisions of one hour and the hours of one
-    channel collapse where they are read: a hot channel or a reading copied
-    many times moves as a few rows, never as one oversized partition."""
+    Only the distinct readings and hours must be told apart across tasks, so
+    their keys alone are shuffled.  Everything else, the area's text among it,
+    adds up per channel, year and area where it is read, which leaves a few
+    rows to match with zones.  Each grouping combines map-side before its
+    shuffle: a hot channel or a reading copied many times moves as a few rows,
+    never as one oversized partition."""
     z = bounded_broadcast(zones.select(text_key("zone").alias("_zkey")).distinct()).withColumn("_zone", F.lit(True))
-    r = readings.join(z, text_key("area") == F.col("_zkey"), "left").withColumn("year", F.year("ts").cast("int"))
-    per_reading = r.groupBy("channel_id", "year", "ts", "reading_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("demand_mw").isNull(), 1).otherwise(0)).alias("nulls"),
-        F.sum(F.when(F.col("demand_mw") < 0, 1).otherwise(0)).alias("negs"),
-        F.sum(F.when(F.col("_zone").isNull(), 1).otherwise(0)).alias("unm"),
-        F.max(F.when(F.col("area").isNotNull(), F.struct("loaded_at", "reading_id", clean_text("area").alias("a")))).alias("last"),
-    )
-    per_hour = per_reading.groupBy("channel_id", "year", "ts").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("ids"), F.sum("nulls").alias("nulls"),
-        F.sum("negs").alias("negs"), F.sum("unm").alias("unm"), F.max("last").alias("last"),
-    )
-    out = per_hour.groupBy("channel_id", "year").agg(
-        F.max("last").alias("last"),
-        F.sum("n").alias("rows"), F.sum("ids").alias("_ids"), F.count(F.lit(1)).alias("hours"),
-        F.sum("nulls").alias("null_values"), F.sum("negs").alias("negative_values"),
-        F.sum("unm").alias("unmatched"), F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+    year = F.year("ts").cast("int").alias("year")
+    per_area = readings.groupBy("channel_id", year, "area").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("demand_mw").isNull()).alias("null_values"),
+        F.count_if(F.col("demand_mw") < 0).alias("negative_values"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        F.max(F.struct("loaded_at", "reading_id")).alias("_loaded"),
+    ).join(z, text_key("area") == F.col("_zkey"), "left").withColumns({
+        "unmatched": F.when(F.col("_zone").isNull(), F.col("rows")).otherwise(0),
+        "last": F.when(F.col("area").isNotNull(), F.struct("_loaded", clean_text("area").alias("a"))),
+    }).drop("area", "_loaded", "_zkey", "_zone")
+    per_hour = readings.select("channel_id", "ts", "reading_id").distinct().groupBy("channel_id", "ts").agg(
+        F.count(F.lit(1)).alias("_ids"))
+    per_year = per_hour.groupBy("channel_id", year).agg(F.sum("_ids").alias("_ids"), F.count(F.lit(1)).alias("hours"))
+    sums = ["rows", "null_values", "negative_values", "unmatched", "_ids", "hours"]
+    out = per_area.unionByName(per_year, allowMissingColumns=True).groupBy("channel_id", "year").agg(
+        *(F.sum(c).alias(c) for c in sums),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.max("last").alias("last"),
     )
     # Subtracted as they stand: through the session's time zone, clock changes would add or lose hours.
     between = F.col("_last") - F.col("_first")
