@@ -51,14 +51,18 @@ def zone_price_summary(prices: DataFrame) -> DataFrame:
 
 
 def group_report(output: DataFrame) -> DataFrame:
-    """Capacity and output per run, period, technology and zone of the group name."""
+    """Capacity and output per run, period, technology and zone of the group name.
+
+    Rows are summed per name first, so that names are shuffled and split once for each period,
+    and counting the rows left counts the distinct names."""
+    period = ["run_id", "time_period", "report_year", "report_month"]
+    by_name = output.groupBy(*period, "name").agg(
+        F.sum("capacity_mw").alias("capacity_mw"), F.sum("output_mwh").alias("output_mwh"))
     tech, zone = split_group_name("name")
-    g = output.withColumns({"technology": tech, "_zone": zone})
-    return g.groupBy("run_id", "time_period", "report_year", "report_month", "technology",
-                     F.col("_zone").alias("zone")).agg(
+    return by_name.groupBy(*period, tech.alias("technology"), zone.alias("zone")).agg(
         F.sum("capacity_mw").alias("capacity_mw"),
         F.coalesce(F.sum("output_mwh"), F.lit(0.0)).alias("output_mwh"),
-        F.count_distinct("name").alias("groups"),
+        F.count("name").alias("groups"),
     )
 
 

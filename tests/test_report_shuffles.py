@@ -1,4 +1,4 @@
-"""What the load quality report shuffles, and its results on odd rows."""
+"""What the load quality and group reports shuffle, and their results on odd rows."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import datetime as dt
 import re
 
 from gridframe.plans.checks import load_quality_report
+from gridframe.plans.reports import group_report
 
 READING = "reading_id long, channel_id long, area string, ts timestamp_ntz, demand_mw double, quality string, loaded_at timestamp_ntz"
+OUTPUT = "run_id long, name string, time_period string, report_year int, report_month int, capacity_mw double, output_mwh double"
 
 
 def _shuffles(df) -> list[str]:
@@ -38,3 +40,16 @@ def test_quality_report_on_odd_rows(spark):
         (7, 2024, "NORTH", 6, 1, 2, 1, 1, 3, 3, 2), (None, None, None, 2, 0, 1, 1, 0, 1, None, 2),
         (8, 2024, "b", 2, 1, 0, 0, 0, 1, 0, 2), (8, 2023, "c", 1, 0, 0, 0, 0, 1, 0, 1),
     }
+
+
+def test_group_report_shuffles_names_without_their_parts(spark):
+    shuffles = _shuffles(group_report(spark.createDataFrame([], OUTPUT)))
+    assert shuffles and not [s for s in shuffles if "name#" in s and "technology#" in s]
+
+
+def test_group_report_on_odd_names(spark):
+    # Made up for this test: repeated, missing and broken names; the parts of a name can't tell all line breaks apart.
+    names = ["Coal_North", "Coal_North", "Coal_North\n", "Coal", "", None, None, "_", "Gas_A\nB", "Gas_A\nC"]
+    rows = [(1, n, "Annual", 2030, None, 1.0, None if n is None else 2.0) for n in names]
+    got = {(r.technology, r.zone, r.capacity_mw, r.output_mwh, r.groups) for r in group_report(spark.createDataFrame(rows, OUTPUT)).collect()}
+    assert got == {("Coal", "North", 3.0, 6.0, 2), ("Coal", None, 1.0, 2.0, 1), ("", None, 1.0, 2.0, 1), (None, None, 2.0, 0.0, 0), ("", "", 3.0, 6.0, 3)}
